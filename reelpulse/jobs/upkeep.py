@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelpulse import schemas
 from reelpulse.functions.measures import summed_totals
 from reelpulse.operators.catalog import compare_editions, one_row_per_movie, titles
 from reelpulse.operators.serving import append_outcomes
@@ -13,10 +14,7 @@ from reelpulse.scratch import materialize
 from reelpulse.sinks import UpsertTable
 from reelpulse.sinks.parquet import AppendTable, KeyedTable
 
-_DAILY_TOTALS = (
-    "day date, movie_id bigint, rating_count bigint, rated_count bigint, rating_sum bigint, "
-    "last_delivery_no int"
-)
+_DAILY_TOTALS = f"{schemas.DAILY_TOTALS}, last_delivery_no int"
 
 
 def merge_edition(catalog: KeyedTable, edition: DataFrame) -> DataFrame:
@@ -28,10 +26,7 @@ def merge_edition(catalog: KeyedTable, edition: DataFrame) -> DataFrame:
 
 def daily_totals_table(spark: SparkSession, path: str) -> KeyedTable:
     """The table of totals per day and movie, in which deliveries add up."""
-
-    def add_up(parts: GroupedData) -> DataFrame:
-        return parts.agg(*summed_totals(), F.max("last_delivery_no").alias("last_delivery_no"))
-
+    add_up = (*summed_totals(), F.max("last_delivery_no").alias("last_delivery_no"))
     return KeyedTable(spark, path, _DAILY_TOTALS, ("day", "movie_id"), add_up)
 
 

@@ -20,6 +20,16 @@ def find_alerts(ratings: DataFrame, rule: AlertRule) -> DataFrame:
     return windows_of(_alerting_runs(ratings, rule))
 
 
+def alerts_ending_between(
+    daily: DataFrame, rule: AlertRule, after: int | None, until: int
+) -> DataFrame:
+    """From daily totals, the alerts whose windows end in a range of days counted from 1970."""
+    needed = daily.where(F.col("movie_id").isNotNull() & (F.unix_date("day") < until))
+    alerts = windows_of(window_runs(needed, [rule.window_days]).where(meets(rule)))
+    end = F.unix_date(utc_day("window_end"))
+    return alerts.where(end <= until if after is None else end.between(after + 1, until))
+
+
 def with_catalog_entries(alerts: DataFrame, catalog: DataFrame) -> DataFrame:
     """One row per alert and catalog entry of its movie, with that entry's title and year."""
     return alerts.join(catalog, "movie_id").select(
@@ -67,36 +77,35 @@ def ratings_behind_alerts(ratings: DataFrame, rule: AlertRule) -> DataFrame:
     )
 
 
-def alert_volumes(ratings: DataFrame, catalog: DataFrame, rules: Sequence[AlertRule]) -> DataFrame:
-    """For each rule, how many alerts it would raise and on how many listed movies.
+def alert_volumes(
+    ratings: DataFrame,
+    catalog: DataFrame,
+    window_lengths: Sequence[int],
+    min_counts: Sequence[int],
+    min_means: Sequence[float],
+) -> DataFrame:
+    """For every combination of settings, how many alerts it would raise and on how many movies.
 
-    All rules are judged in one pass, and a rule that raises nothing still gets its row.
+    All are judged in one pass, and a combination that raises nothing still gets its row.
     """
-    runs = window_runs(daily_totals(ratings), [rule.window_days for rule in rules])
-    rule_by_column = {f"rule_{index}": rule for index, rule in enumerate(rules)}
-    length, windows = F.col("window_days"), F.col("window_count")
-    alerts_per_movie = [
-        F.sum(F.when((length == rule.window_days) & meets(rule), windows)).alias(column)
-        for column, rule in rule_by_column.items()
-    ]
-    volumes = [
-        F.struct(
-            F.lit(rule.window_days).alias("window_days"),
-            F.lit(rule.min_count).alias("min_count"),
-            F.lit(rule.min_mean).alias("min_mean"),
-            F.coalesce(F.sum(column), F.lit(0)).alias("alert_count"),
-            F.count(column).alias("movie_count"),
-        )
-        for column, rule in rule_by_column.items()
-    ]
-    return (
-        runs.where(F.col("rating_count") >= min(rule.min_count for rule in rules))
-        .groupBy("movie_id")
-        .agg(*alerts_per_movie)
-        .join(catalog.select("movie_id").distinct(), "movie_id", "semi")
-        .agg(F.array(*volumes).alias("volumes"))
-        .select(F.inline("volumes"))
+    choices = {"window_days": window_lengths, "min_count": min_counts, "min_mean": min_means}
+    each = {name: F.explode(F.lit(sorted(set(values)))) for name, values in choices.items()}
+    volumes = (
+        window_runs(daily_totals(ratings), window_lengths)
+        .withColumn("min_count", each["min_count"])
+        .where(F.col("rating_count") >= F.col("min_count"))
+        .withColumn("min_mean", each["min_mean"])
+        .where(F.col("rating_mean") >= F.col("min_mean"))
+        .groupBy("movie_id", *choices)
+        .agg(F.sum("window_count").alias("alerts"))
+        .join(catalog.select("movie_id").distinct(), "movie_id")
+        .groupBy(*choices)
+        .agg(F.sum("alerts").alias("alert_count"), F.count("*").alias("movie_count"))
+    )
+    combinations = ratings.sparkSession.range(1, numPartitions=1).select(
+        *(values.alias(name) for name, values in each.items())
     )
+    return combinations.join(volumes, list(choices), "left").fillna(0)
 
 
 def volume_spikes(

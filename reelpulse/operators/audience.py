@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelpulse.functions.days import utc_day, utc_month
+from reelpulse.functions.fields import non_empty
 from reelpulse.functions.measures import mean_of_totals, summed_totals, totals
 from reelpulse.operators.catalog import with_title
 from reelpulse.operators.records import by_known_users, with_time_and
@@ -16,24 +17,23 @@ from reelpulse.settings import STARS
 
 def monthly_audience(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per listed movie and calendar month: its ratings, its raters and its first-time raters."""
-    dated = with_time_and(ratings, "movie_id").withColumn("month", utc_month("event_time"))
-    volumes = dated.groupBy("month", "movie_id").agg(
-        F.count("*").alias("rating_count"), F.avg("rating").alias("rating_mean")
-    )
-    # The calendar bounds each set, and the ratings are shuffled once for both counts.
-    raters = (
-        by_known_users(dated)
-        .groupBy("movie_id", "user_id")
-        .agg(F.sort_array(F.collect_set("month")).alias("months"))
-        .select("movie_id", F.posexplode("months").alias("earlier_months", "month"))
+    month, user = utc_month("event_time").alias("month"), non_empty("user_id").alias("user_id")
+    # After the first aggregation, a movie and user have at most one row per calendar month.
+    first_month = F.min("month").over(Window.partitionBy("movie_id", "user_id"))
+    audience = (
+        with_time_and(ratings, "movie_id")
+        .groupBy(month, "movie_id", user)
+        .agg(*totals())
+        .withColumn("new_user", F.when(F.col("month") == first_month, F.col("user_id")))
         .groupBy("month", "movie_id")
         .agg(
-            F.count("*").alias("user_count"),
-            F.count_if(F.col("earlier_months") == 0).alias("new_user_count"),
+            *summed_totals(),
+            F.count("user_id").alias("user_count"),
+            F.count("new_user").alias("new_user_count"),
         )
     )
-    audience = volumes.join(raters, ["month", "movie_id"], "left")
-    return with_title(audience.fillna({"user_count": 0, "new_user_count": 0}), catalog)
+    measures = ("rating_count", mean_of_totals(), "user_count", "new_user_count")
+    return with_title(audience.select("month", "movie_id", *measures), catalog)
 
 
 def user_profiles(ratings: DataFrame) -> DataFrame:

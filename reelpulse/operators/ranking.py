@@ -27,17 +27,20 @@ def top_rows_per_group(
     return rows.withColumn("position", position).where(F.col("position") <= limit)
 
 
-def numbered(rows: DataFrame, name: str, order: Sequence[Column | str] = ()) -> DataFrame:
-    """All rows, numbered from 0 without gaps in the column `name`, in `order` if there is one.
+def index_in_task() -> Column:
+    """A row's number from 0 within its task: the low 33 bits of Spark's increasing id."""
+    return F.monotonically_increasing_id() % 2**33
 
-    Every task numbers its own rows, and a table with one row per task shifts them into place.
+
+def numbered(rows: DataFrame, name: str, order: Sequence[Column | str]) -> DataFrame:
+    """All rows, numbered in `order` from 0 without gaps in the column `name`.
+
+    Every task numbers its own range of rows, and a table with one row per task shifts the numbers
+    into place.
     """
-    arranged = rows.orderBy(*order) if order else rows
-    places = {"_task": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
-    placed = materialize(arranged.withColumns(places))
-    tasks = placed.groupBy("_task").agg(F.count("*").alias("size"), F.min("_id").alias("first_id"))
-    rows_before = F.sum("size").over(Window.orderBy("_task")) - F.col("size")
-    shifts = tasks.select("_task", (rows_before - F.col("first_id")).alias("_shift"))
-    return placed.join(F.broadcast(shifts), "_task").select(
-        *rows.columns, (F.col("_id") + F.col("_shift")).alias(name)
-    )
+    places = {"_task": F.spark_partition_id(), name: index_in_task()}
+    placed = materialize(rows.orderBy(*order).withColumns(places))
+    rows_before = F.sum("count").over(Window.orderBy("_task")) - F.col("count")
+    shifts = placed.groupBy("_task").count().select("_task", rows_before.alias("_shift"))
+    shifted = placed.join(F.broadcast(shifts), "_task")
+    return shifted.select(*rows.columns, (F.col(name) + F.col("_shift")).alias(name))

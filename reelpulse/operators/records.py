@@ -30,13 +30,14 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """
     fields = F.split("value", ",", len(RATING_COLUMNS) + 1)
     day, movie, user, rating = (F.get("fields", index) for index in range(len(RATING_COLUMNS)))
-    typed = {
-        "event_time": midnight(date_field(day)),
-        "movie_id": integer_field(movie, "bigint"),
-        "user_id": user,
-        "rating": integer_field(rating, "int"),
-    }
-    return lines.withColumn("fields", fields).withColumns(typed).drop("fields")
+    typed = F.struct(
+        midnight(date_field(day)).alias("event_time"),
+        integer_field(movie, "bigint").alias("movie_id"),
+        user.alias("user_id"),
+        integer_field(rating, "int").alias("rating"),
+    )
+    # Plain columns would be copied into every later filter, and each line parsed again there.
+    return lines.withColumn("fields", fields).select(*lines.columns, F.inline(F.array(typed)))
 
 
 def parse_records(records: DataFrame) -> DataFrame:

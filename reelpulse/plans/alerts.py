@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from functools import partial
-from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -68,9 +67,8 @@ def alert_lines_quoted(
 
 def alert_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many alerts, on how many movies, each window length and pair of thresholds would give."""
-    rules = [AlertRule(*settings) for settings in product(WINDOW_LENGTHS, MIN_COUNTS, MIN_MEANS)]
-    ratings = read_table(spark, data_dir, "ratings")
-    return alerts.alert_volumes(ratings, read_stored_catalog(spark, data_dir), rules)
+    ratings, catalog = read_table(spark, data_dir, "ratings"), read_stored_catalog(spark, data_dir)
+    return alerts.alert_volumes(ratings, catalog, WINDOW_LENGTHS, MIN_COUNTS, MIN_MEANS)
 
 
 def window_count_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,7 +125,7 @@ def provisional_alerts(
     """The warnings raised on open windows when the archive is replayed, and whether each held."""
     events = Workspace(spark).append_table("warning_events", live.WARNING_EVENTS)
     deliveries = Deliveries(read_table(spark, data_dir, "ratings").drop("user_id"))
-    deliveries.play(live.start_warnings(deliveries.runner, deliveries.stream(), rule, events))
+    deliveries.replay(partial(live.start_warnings, rule=rule, events=events))
     return live.standing_warnings(events.read())
 
 

@@ -29,3 +29,7 @@ SELECT 'summary' AS output, * FROM ({SUMMARY_JOB_EARLY})
 UNION ALL BY NAME
 SELECT 'alert' AS output, value FROM ({ALERT_JOB_FREQUENT})
 """
+
+FEED_TO_DATABASE_REPORT = f"""
+SELECT * REPLACE (movie_id::VARCHAR AS movie_id) FROM {sql.report(f"({SUMMARY_JOB_EARLY})")}
+"""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reelpulse import schemas
@@ -49,13 +51,12 @@ def alerts_late_drop(
     """The alerts of a replay by delivery, in which a late rating counts in its open windows only."""
     table = Workspace(spark).append_table("alerts", schemas.ALERTS)
     deliveries = Deliveries(read_table(spark, data_dir, "ratings").drop("user_id"))
-    deliveries.play(start_alerts(deliveries.runner, deliveries.stream(), rule, table.append))
+    deliveries.replay(partial(start_alerts, rule=rule, deliver=table.append))
     return table.read()
 
 
 def _replay_summary(spark: SparkSession, data_dir: str, mode: Mode) -> DataFrame:
     table = Workspace(spark).keyed_table("totals", schemas.WINDOW_TOTALS)
     deliveries = Deliveries(read_table(spark, data_dir, "ratings").drop("user_id"))
-    ratings = deliveries.stream()
-    deliveries.play(start_summary(deliveries.runner, ratings, table, mode, every_seconds=0))
+    deliveries.replay(partial(start_summary, table=table, mode=mode, every_seconds=0))
     return table.read()

@@ -58,13 +58,10 @@ def daily_totals_merge(spark: SparkSession, data_dir: str, work_dir: str | None
 
 def summary_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every revision that the early summary emits when the archive is replayed by delivery."""
-    work = Workspace(spark)
-    changelog = work.append_table("changelog", summary.CHANGELOG)
+    changelog = Workspace(spark).append_table("changelog", summary.CHANGELOG)
     deliveries = Deliveries(read_table(spark, data_dir, "ratings").drop("user_id"))
     catalog = partial(read_stored_catalog, spark, data_dir)
-    deliveries.play(
-        summary.start_summary_changelog(deliveries.runner, deliveries.stream(), changelog, catalog)
-    )
+    deliveries.replay(partial(summary.start_changelog, changelog=changelog, catalog=catalog))
     return changelog.read()
 
 
@@ -79,10 +76,7 @@ def summary_catalog_switch(
         is_old = deliveries.current <= last_with_stored_catalog
         return (read_stored_catalog if is_old else movie_catalog_load)(spark, data_dir)
 
-    ratings = deliveries.stream()
-    deliveries.play(
-        summary.start_summary(deliveries.runner, ratings, table, catalog=catalog, every_seconds=0)
-    )
+    deliveries.replay(partial(summary.start_summary, table=table, catalog=catalog, every_seconds=0))
     return table.read()
 
 

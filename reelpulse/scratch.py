@@ -1,7 +1,6 @@
 """Intermediate tables in the cluster's shared checkpoint folder.
 
-A written table cuts lineage, outlives any executor and has a known size. Scratch folders are the
-only thing the library ever removes.
+A written table cuts lineage, outlives any executor and has a known size.
 """
 
 from __future__ import annotations
@@ -17,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelpulse import storage
 from reelpulse.session import is_local
 
-_scoped: ContextVar[list[storage.TemporaryFolder] | None] = ContextVar("scoped", default=None)
+_scoped: ContextVar[list[storage.OwnFolder] | None] = ContextVar("scoped", default=None)
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -32,7 +31,9 @@ def shared_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty shared folder that lasts until its scope, or else the application, ends."""
-    folder = storage.TemporaryFolder(spark, shared_root(spark))
+    folder = storage.OwnFolder(spark, shared_root(spark), "reelpulse-")
+    storage.make_folder(spark, folder.path)
+    folder.remove_on_exit()
     scoped = _scoped.get()
     if scoped is not None:
         scoped.append(folder)
@@ -42,7 +43,7 @@ def scratch_folder(spark: SparkSession) -> str:
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove the scratch folders made inside the block, so that endless jobs don't pile them up."""
-    folders: list[storage.TemporaryFolder] = []
+    folders: list[storage.OwnFolder] = []
     token = _scoped.set(folders)
     try:
         yield

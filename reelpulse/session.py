@@ -1,29 +1,50 @@
-"""A Spark session set up for the rating jobs.
+"""The Spark session and its settings.
 
-Results depend on none of these settings, nor on the session's time zone or ANSI mode, so the
-library also runs on a session that it did not build.
+Results depend neither on the session's time zone nor on its ANSI mode, and jobs bring the few
+settings they need themselves, so the library runs on any classic session.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from threading import RLock
 
 from pyspark.sql import SparkSession
 
-DEFAULTS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.ui.enabled": "false",
-}
+_settings_lock = RLock()
 
 
 def build_session(
     name: str = "reelpulse", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Get or create a session. Without `master`, the one given to `spark-submit` applies."""
-    builder = SparkSession.builder.appName(name).config(map={**DEFAULTS, **(settings or {})})
+    """Get or create a session in UTC. Without `master`, the one given to `spark-submit` applies."""
+    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
+    builder = SparkSession.builder.appName(name).config(map={**defaults, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside this one process."""
     return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+@contextmanager
+def session_settings(
+    spark: SparkSession, required: Mapping[str, str], preferred: Mapping[str, str] | None = None
+) -> Iterator[None]:
+    """Change settings inside the block. The `preferred` ones yield to what the user has set."""
+    with _settings_lock:
+        before = {key: spark.conf.get(key, None) for key in {**(preferred or {}), **required}}
+        changes = {key: value for key, value in (preferred or {}).items() if before[key] is None}
+        changes.update(required)
+        try:
+            for key, value in changes.items():
+                spark.conf.set(key, value)
+            yield
+        finally:
+            for key in changes:
+                if before[key] is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, before[key])

@@ -6,10 +6,11 @@ import math
 from dataclasses import dataclass
 from enum import StrEnum
 
-# The standard summary: its window, the wait for late ratings, its refresh and its report.
+# The standard summary: its window, the wait for late ratings, its refresh, table and report.
 SUMMARY_WINDOW_DAYS = 30
 WATERMARK_DELAY_DAYS = 1
 SUMMARY_TRIGGER_SECONDS = 20
+SERVING_TABLE_NAME = "movie_ratings"
 REPORT_ROWS = 50
 
 # The longest title, in characters, that a strict serving table accepts.

@@ -9,11 +9,11 @@ has one writing job at a time.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -43,44 +43,65 @@ class _BatchedTable:
         self._path = path.rstrip("/")
         self._markers = f"{self._path}/_commits"
         self._schema = StructType.fromDDL(schema)
+        self._own_folders: dict[_Commit, storage.OwnFolder] = {}
 
     @property
     def revision(self) -> int:
         """The number of the newest stored batch, 0 for a new table."""
-        newest = storage.last_name(self._spark, f"{self._markers}/*")
-        return int(newest.partition("_")[0]) if newest else 0
+        return next((int(commit.revision) for commit in self._newest_first()), 0)
+
+    def replace(self, rows: DataFrame, batch: str | None = None) -> None:
+        """Make these rows the whole table. Readers see either the old rows or the new."""
+        self._write(rows, _SNAPSHOT, batch)
 
     def superseded_folders(self) -> list[str]:
-        """The folders that a newer snapshot has made redundant. Removing them is left to you."""
-        commits = self._commits()
-        return [self._folder(commit) for commit in commits[: _last_snapshot(commits)]]
+        """The folders that a newer snapshot has made redundant."""
+        return [self._folder(commit) for commit in self._superseded_commits()]
+
+    def discard_superseded(self) -> None:
+        """Remove the superseded batches that this object wrote. Nobody may be reading them.
 
-    def _commits(self) -> list[_Commit]:
-        names = storage.list_names(self._spark, self._markers)
-        return [_Commit(*name.split("_")) for name in names]
+        Their names are forgotten too, except for the newest, which a stream may still replay.
+        """
+        replayable = next((commit for commit in self._newest_first() if commit.batch), None)
+        for commit in self._superseded_commits():
+            if commit in self._own_folders and commit != replayable:
+                self._own_folders.pop(commit).remove()
+
+    def _newest_first(self, pattern: str = "*") -> Iterator[_Commit]:
+        for marker in storage.names_descending(self._spark, self._markers, pattern):
+            yield _Commit(*marker.split("_"))
+
+    def _live_commits(self) -> list[_Commit]:
+        return _back_to_snapshot(self._newest_first())
+
+    def _superseded_commits(self) -> list[_Commit]:
+        commits = self._newest_first()
+        _back_to_snapshot(commits)
+        return list(commits)
 
     def _folder(self, commit: _Commit) -> str:
         return f"{self._path}/attempt={commit.attempt}"
 
     def _write(self, rows: DataFrame, kind: str, batch: str | None) -> None:
         label = quote(batch or "", safe="").replace("_", "%5F")
-        if label and storage.last_name(self._spark, f"{self._markers}/*_{label}"):
+        if label and any(self._newest_first(f"*_{label}")):
             # A replayed micro-batch must still run, or the stream's state would not advance.
             rows.write.format("noop").mode("append").save()
         else:
             self._commit(rows, self.revision + 1, kind, label)
 
     def _commit(self, rows: DataFrame, revision: int, kind: str, label: str = "") -> None:
-        commit = _Commit(f"{revision:012d}", kind, uuid.uuid4().hex, label)
-        folder = self._folder(commit)
-        typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self._schema))
-        typed.withColumn("revision", F.lit(revision)).write.partitionBy("revision").parquet(folder)
-        if kind == _SNAPSHOT or storage.exists(self._spark, f"{folder}/revision={revision}"):
-            storage.make_marker(self._spark, f"{self._markers}/{'_'.join(commit)}")
-
-    def _live_commits(self) -> list[_Commit]:
-        commits = self._commits()
-        return commits[_last_snapshot(commits) :]
+        folder = storage.OwnFolder(self._spark, self._path, "attempt=")
+        typed = rows.select(self._schema.names).to(self._schema)
+        writer = typed.withColumn("revision", F.lit(revision)).write
+        writer.partitionBy("revision").parquet(folder.path)
+        if kind == _SNAPSHOT or storage.exists(self._spark, f"{folder.path}/revision={revision}"):
+            commit = _Commit(f"{revision:012d}", kind, folder.token, label)
+            folder.mark(f"{self._markers}/{'_'.join(commit)}")
+            self._own_folders[commit] = folder
+        else:
+            folder.remove()
 
     def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
         """The stored rows of these commits, each with its `revision`."""
@@ -92,22 +113,23 @@ class _BatchedTable:
 
 
 class AppendTable(_BatchedTable):
-    """A table that only grows."""
+    """A table without a key."""
 
     def append(self, rows: DataFrame, batch: str | None = None) -> None:
         """Add rows, unless a batch of this name is already stored."""
         self._write(rows, _CHANGES, batch)
 
     def read(self) -> DataFrame:
-        """All rows stored so far."""
+        """The rows as they are now. Later writes do not change the returned DataFrame."""
         return self._scan(self._live_commits()).drop("revision")
 
 
 class KeyedTable(_BatchedTable):
     """A table with one row per key, merged from its batches when it is read.
 
-    By default the newest row of a key wins. `merge` replaces that rule with an aggregation of the
-    key's rows, such as a sum. It must keep the columns and accept rows that it has merged before.
+    By default the newest row of a key wins, and each batch must be unique by key. `merge` replaces
+    that rule with aggregates, such as sums, that combine any rows of a key into one. Each is named
+    after the column it fills, or is a struct of several columns.
     """
 
     def __init__(
@@ -116,19 +138,15 @@ class KeyedTable(_BatchedTable):
         path: str,
         schema: str,
         keys: Sequence[str],
-        merge: Callable[[GroupedData], DataFrame] | None = None,
+        merge: Sequence[Column] = (),
     ) -> None:
         super().__init__(spark, path, schema)
         self._keys = list(keys)
-        self._merge = merge or self._keep_newest
+        self._merge = list(merge)
 
     def upsert(self, rows: DataFrame, batch: str | None = None) -> None:
-        """Merge in rows that are unique by key, unless a batch of this name is already stored."""
-        self._write(rows, _CHANGES, batch)
-
-    def replace(self, rows: DataFrame, batch: str | None = None) -> None:
-        """Make these rows the whole table. Readers see either the old rows or the new."""
-        self._write(rows, _SNAPSHOT, batch)
+        """Merge rows in, unless a batch of this name is already stored."""
+        self._write(self._one_per_key(rows) if self._merge else rows, _CHANGES, batch)
 
     def read(self) -> DataFrame:
         """The rows as they are now. Later writes do not change the returned DataFrame."""
@@ -147,8 +165,8 @@ class KeyedTable(_BatchedTable):
             .when(F.min("revision") <= revision, "replaced")
             .otherwise("inserted")
         )
-        actions = self._scan(commits).groupBy(*self._keys).agg(action.alias("action"))
-        return self._merged(commits).join(actions, self._keys).select(*self._schema.names, "action")
+        rows = self._one_per_key(self._scan(commits), action.alias("action"))
+        return rows.select(*self._schema.names, "action")
 
     def compact(self) -> None:
         """Merge the batches into one snapshot, for cheaper reads. The writer may keep running."""
@@ -158,15 +176,21 @@ class KeyedTable(_BatchedTable):
 
     def _merged(self, commits: Sequence[_Commit]) -> DataFrame:
         rows = self._scan(commits)
-        if len(commits) > 1:
-            rows = self._merge(rows.groupBy(*self._keys))
-        return rows.select(*self._schema.names)
+        return (self._one_per_key(rows) if len(commits) > 1 else rows).select(self._schema.names)
 
-    def _keep_newest(self, versions: GroupedData) -> DataFrame:
+    def _one_per_key(self, rows: DataFrame, *further: Column) -> DataFrame:
         values = [name for name in self._schema.names if name not in self._keys]
-        newest = versions.agg(F.max_by(F.struct(*values), "revision").alias("newest"))
-        return newest.select(*self._keys, "newest.*")
-
-
-def _last_snapshot(commits: Sequence[_Commit]) -> int:
-    return max((at for at, commit in enumerate(commits) if commit.kind == _SNAPSHOT), default=0)
+        merge = self._merge or [F.max_by(F.struct(*values), "revision").alias("newest")]
+        merged = rows.groupBy(*self._keys).agg(*merge, *further)
+        structs = [field.name for field in merged.schema if isinstance(field.dataType, StructType)]
+        return merged.select("*", *(f"{name}.*" for name in structs))
+
+
+def _back_to_snapshot(newest_first: Iterator[_Commit]) -> list[_Commit]:
+    """Take commits up to and including the first snapshot, and return them oldest first."""
+    taken = []
+    for commit in newest_first:
+        taken.append(commit)
+        if commit.kind == _SNAPSHOT:
+            break
+    return taken[::-1]

@@ -6,6 +6,7 @@ Both kinds are read as `schemas.FEED_RECORDS` and take the text columns `value`
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelpulse import schemas, storage
-from reelpulse.operators.ranking import numbered
+from reelpulse.operators.ranking import index_in_task, numbered
 from reelpulse.scratch import scratch_scope
 from reelpulse.sources.tables import stream_parquet
 
@@ -117,9 +118,9 @@ def to_kafka_rows(records: DataFrame, order: Sequence[str] = ()) -> DataFrame:
 class FolderFeed:
     """A feed in a Parquet folder, for archived topics and for sites without a broker.
 
-    It reads records of any partitions, and appends to partition 0, so a hot key needs no task of
-    its own to stay in order. Only one job may append at a time. `options` go to Spark's file
-    stream, for example `maxFilesPerTrigger`.
+    Ordered records all go to partition 0, numbered by many tasks together, so a hot key needs no
+    task of its own. Other records go to one partition per writing task. Only one job may append at
+    a time. `options` go to Spark's file stream, for example `maxFilesPerTrigger`.
     """
 
     path: str
@@ -143,19 +144,24 @@ class FolderFeed:
         if start == "earliest":
             return records
         if start == "latest":
-            note = f"{checkpoint_root}/feed-end-at-start"
+            note = f"{checkpoint_root}/feed-ends/{uuid.uuid5(uuid.NAMESPACE_URL, self.path)}"
             end = int(storage.remember(spark, note, lambda: str(self._newest_micros(spark))))
             return records.where(F.col("appended_at") > F.timestamp_micros(F.lit(end)))
         return records.where(F.col("appended_at") >= F.lit(start))
 
     def append(self, records: DataFrame, order: Sequence[str] = ()) -> None:
         spark = records.sparkSession
-        partition = self.create(spark).read(spark).where(F.col("partition_no") == 0)
-        next_offset = partition.agg(F.coalesce(F.max("record_offset") + 1, F.lit(0))).first()[0]
+        ends = (
+            self.create(spark)
+            .read(spark)
+            .groupBy("partition_no")
+            .agg((F.max("record_offset") + 1).alias("next_offset"))
+        )
         with scratch_scope():
-            _encoded(numbered(records, "sequence_no", order)).select(
-                F.lit(0).cast("bigint").alias("partition_no"),
-                (F.col("sequence_no") + next_offset).alias("record_offset"),
+            placed = _placed(_encoded(records), order)
+            placed.join(F.broadcast(ends), "partition_no", "left").select(
+                F.col("partition_no").cast("bigint"),
+                (F.coalesce("next_offset", F.lit(0)) + F.col("index")).alias("record_offset"),
                 F.current_timestamp().alias("appended_at"),
                 F.col("key").alias("record_key"),
                 F.col("value").alias("record_value"),
@@ -166,6 +172,13 @@ class FolderFeed:
         return self.read(spark).agg(newest).first()[0]
 
 
+def _placed(records: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Give each record a `partition_no` and its `index` among the new records there."""
+    if order:
+        return numbered(records, "index", order).withColumn("partition_no", F.lit(0))
+    return records.withColumns({"partition_no": F.spark_partition_id(), "index": index_in_task()})
+
+
 def _encoded(records: DataFrame) -> DataFrame:
     key = F.col("key") if "key" in records.columns else F.lit(None)
     return records.withColumns({"key": key.cast("binary"), "value": F.col("value").cast("binary")})

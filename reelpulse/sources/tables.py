@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelpulse import schemas
+from reelpulse.storage import as_pattern, exists
 
 TABLE_SCHEMAS = {
     "ratings": f"{schemas.RATINGS}, delivery_no int",
@@ -37,9 +38,12 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_parquet(spark: SparkSession, path: str, schema: str, **options: str) -> DataFrame:
     """Stream one Parquet file, or the files that appear in a folder."""
+    if not exists(spark, path):
+        raise FileNotFoundError(f"nothing to stream at {path}")
     # Spark streams a single file only through a pattern, so the last letter becomes one.
     path = path.rstrip("/")
-    return spark.readStream.schema(schema).options(**options).parquet(f"{path[:-1]}[{path[-1]}]")
+    pattern = f"{as_pattern(path[:-1])}[{as_pattern(path[-1])}]"
+    return spark.readStream.schema(schema).options(**options).parquet(pattern)
 
 
 def read_stored_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -20,20 +21,21 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder, or none if it is missing."""
-    return [entry.getPath().getName() for entry in _matches(spark, f"{folder}/*")]
+def names_descending(spark: SparkSession, folder: str, pattern: str = "*") -> Iterator[str]:
+    """The names in a folder that match a pattern, greatest first, fetched as they are needed."""
+    file_system, location = _locate(spark, f"{as_pattern(folder)}/{pattern}")
+    for entry in reversed(file_system.globStatus(location) or []):
+        yield entry.getPath().getName()
 
 
-def last_name(spark: SparkSession, pattern: str) -> str | None:
-    """The greatest name that matches a path pattern. The other matches are not fetched."""
-    entries = _matches(spark, pattern)
-    return entries[-1].getPath().getName() if entries else None
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a folder, or none if it is missing."""
+    return sorted(names_descending(spark, folder))
 
 
-def _matches(spark: SparkSession, pattern: str) -> Sequence[JavaObject]:
-    file_system, location = _locate(spark, pattern)
-    return file_system.globStatus(location) or []
+def as_pattern(path: str) -> str:
+    """The path pattern that matches this path only."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:
@@ -49,12 +51,6 @@ def make_folder(spark: SparkSession, folder: str) -> None:
         raise OSError(f"cannot create {folder}")
 
 
-def make_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file. Unlike a file with content, it can never be seen half written."""
-    file_system, location = _locate(spark, path)
-    file_system.create(location, False).close()
-
-
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a new path on the same file system."""
     file_system, location = _locate(spark, source)
@@ -68,20 +64,38 @@ def remember(spark: SparkSession, folder: str, first_value: Callable[[], str]) -
     if noted:
         return noted[0]
     value = first_value()
-    make_marker(spark, f"{folder}/{value}")
+    _make_marker(spark, f"{folder}/{value}")
     return value
 
 
-class TemporaryFolder:
-    """A new folder with a random name, removed by `remove` or when the application ends."""
+class OwnFolder:
+    """A folder with a random name that this run has chosen. Nothing else is ever removed."""
 
-    def __init__(self, spark: SparkSession, parent: str) -> None:
-        self.path = f"{parent.rstrip('/')}/reelpulse-{uuid.uuid4().hex}"
-        make_folder(spark, self.path)
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        self.token = uuid.uuid4().hex
+        self.path = f"{parent.rstrip('/')}/{prefix}{self.token}"
+        self._spark = spark
         self._file_system, self._location = _locate(spark, self.path)
+        self._markers: list[str] = []
+
+    def mark(self, path: str) -> None:
+        """Create a marker that stands for this folder and is removed with it."""
+        _make_marker(self._spark, path)
+        self._markers.append(path)
+
+    def remove_on_exit(self) -> None:
+        """Remove the folder, which must exist, when the application ends."""
         self._file_system.deleteOnExit(self._location)
 
     def remove(self) -> None:
         """Remove the folder now."""
+        for marker in self._markers:
+            self._file_system.delete(_locate(self._spark, marker)[1], False)
         self._file_system.delete(self._location, True)
         self._file_system.cancelDeleteOnExit(self._location)
+
+
+def _make_marker(spark: SparkSession, path: str) -> None:
+    """Create a new, empty file. Unlike a file with content, it can never be seen half written."""
+    file_system, location = _locate(spark, path)
+    file_system.create(location, False).close()

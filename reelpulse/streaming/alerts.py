@@ -11,14 +11,14 @@ from reelpulse.functions.days import utc_day
 from reelpulse.functions.fields import non_empty
 from reelpulse.functions.lines import alert_line
 from reelpulse.functions.measures import mean_of_totals, meets, summed_totals, totals
-from reelpulse.operators.alerts import with_catalog_entries
+from reelpulse.operators.alerts import alerts_ending_between, with_catalog_entries
 from reelpulse.operators.catalog import with_title
 from reelpulse.operators.records import with_time_and
 from reelpulse.operators.sliding import streaming_sliding_stats
 from reelpulse.settings import WATERMARK_DELAY_DAYS, AlertRule
 from reelpulse.sinks.parquet import AppendTable
 from reelpulse.sources.feeds import Feed
-from reelpulse.streaming.runner import BatchWriter, StreamRunner
+from reelpulse.streaming.runner import BatchWriter, StreamRunner, unless_empty
 from reelpulse.streaming.summary import CatalogSource
 
 USER_BURSTS = (
@@ -26,6 +26,11 @@ USER_BURSTS = (
 )
 WARNING_EVENTS = f"{schemas.ALERTS}, delivery_no int, event string"
 
+# `judged_until` is the day, counted from 1970, on which the last judged window ended.
+_OPEN_DAYS = f"{schemas.DAILY_TOTALS}, judged_until int"
+# Within one day of event time, small batches are folded together this often.
+_BATCHES_PER_FOLD = 50
+
 _WINDOW_AND_MOVIE = ["window_start", "window_end", "movie_id"]
 
 
@@ -39,11 +44,58 @@ def start_alerts(
 ) -> StreamingQuery:
     """Judge every window once, when it closes, and deliver those that meet the rule.
 
-    The thresholds may change between runs. Another window length starts from a new checkpoint.
+    A window closes when the greatest event time is `delay_days` past its end. A late rating still
+    counts in those of its windows that are open. The thresholds may change between runs, whereas
+    another window length starts from a new checkpoint.
     """
+    start = start_windowed_alerts if rule.window_days == 1 else start_rolled_up_alerts
+    return start(runner, ratings, rule, deliver, delay_days)
+
+
+def start_windowed_alerts(
+    runner: StreamRunner, ratings: DataFrame, rule: AlertRule, deliver: BatchWriter, delay_days: int
+) -> StreamingQuery:
+    """`start_alerts` with state per movie and window, of which a rating updates `window_days`."""
     timed = ratings.withWatermark("event_time", f"{delay_days} days")
     alerts = streaming_sliding_stats(timed, rule.window_days).where(meets(rule))
-    return runner.for_each_batch(f"alerts-{rule.window_days}d", alerts, "append", deliver)
+    name = f"alerts-{rule.window_days}d"
+    return runner.for_each_batch(name, alerts, "append", unless_empty(deliver))
+
+
+def start_rolled_up_alerts(
+    runner: StreamRunner, ratings: DataFrame, rule: AlertRule, deliver: BatchWriter, delay_days: int
+) -> StreamingQuery:
+    """`start_alerts` at a cost that does not grow with the length of the window.
+
+    A batch only adds its daily totals to a table in the checkpoint. When event time reaches a new
+    day, the windows that this closes are rolled up from the table, which is then cut down to the
+    days that open windows still cover. Chaining a daily and a sliding aggregation would not do,
+    as the first would drop the late ratings that the second has to count.
+    """
+    name = f"rolled-up-alerts-{rule.window_days}d"
+    open_days = AppendTable(ratings.sparkSession, f"{runner.folder(name)}/open-days", _OPEN_DAYS)
+
+    def take_in(rows: DataFrame, batch: str) -> None:
+        # Ratings without a movie stay in, because they too advance event time.
+        arrived = rows.groupBy(utc_day("event_time").alias("day"), "movie_id").agg(*totals())
+        open_days.append(arrived.withColumn("judged_until", F.lit(None)), batch)
+        days = open_days.read()
+        judged_until, closed_until = days.agg(
+            F.max("judged_until"),
+            F.greatest(F.max("judged_until"), F.unix_date(F.max("day")) - delay_days),
+        ).first()
+        if closed_until != judged_until:
+            deliver(alerts_ending_between(days, rule, judged_until, closed_until), batch)
+        elif closed_until is None or open_days.revision % _BATCHES_PER_FOLD:
+            return
+        still_open = days.where(F.unix_date("day") + rule.window_days > closed_until)
+        folded = still_open.groupBy("day", "movie_id").agg(*summed_totals())
+        open_days.replace(folded.withColumn("judged_until", F.lit(closed_until)))
+        open_days.discard_superseded()
+
+    dated = ratings.where(F.col("event_time").isNotNull())
+    needed = dated.select("event_time", "movie_id", "rating")
+    return runner.for_each_batch(name, needed, "append", take_in)
 
 
 def lines_to_feed(feed: Feed, catalog: CatalogSource, *, quoted: bool = False) -> BatchWriter:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -28,7 +28,6 @@ ARCHIVE = f"{SOUND_RATINGS}, catalogued boolean, title string"
 DELIVERED_LINES = f"{_POSITION}, value string"
 FILE_RATINGS = f"file_name string, {schemas.RATINGS}"
 
-_USER_AND_MOVIE = ("user_id", "movie_id")
 _CURRENT_RATINGS = (
     "user_id string, movie_id bigint, event_time timestamp, delivery_no int, rating int, "
     "version_count bigint"
@@ -82,7 +81,11 @@ def start_line_delivery(runner: StreamRunner, records: DataFrame, path: str) ->
 
 def current_ratings_table(spark: SparkSession, path: str) -> KeyedTable:
     """The table of each user's newest rating of each movie, whatever order they arrive in."""
-    return KeyedTable(spark, path, _CURRENT_RATINGS, _USER_AND_MOVIE, _newest_rating)
+    merge = (
+        F.max(F.struct("event_time", "delivery_no", "rating")).alias("newest"),
+        F.sum("version_count").alias("version_count"),
+    )
+    return KeyedTable(spark, path, _CURRENT_RATINGS, ("user_id", "movie_id"), merge)
 
 
 def start_current_ratings(
@@ -91,18 +94,8 @@ def start_current_ratings(
     """Keep a `current_ratings_table` up to date.
 
     There are nearly as many pairs of user and movie as ratings, so they are not held in stream
-    state as well. The table's own merge rule decides between batches.
+    state as well. The table's own merge rule decides between them.
     """
     complete = by_known_users(ratings).dropna(subset=["event_time", "rating"])
-
-    def write(rows: DataFrame, batch: str) -> None:
-        versions = rows.withColumn("version_count", F.lit(1)).groupBy(*_USER_AND_MOVIE)
-        table.upsert(_newest_rating(versions), batch)
-
-    return runner.for_each_batch("current-ratings", complete, "append", write)
-
-
-def _newest_rating(versions: GroupedData) -> DataFrame:
-    newest = F.max(F.struct("event_time", "delivery_no", "rating")).alias("newest")
-    merged = versions.agg(newest, F.sum("version_count").alias("version_count"))
-    return merged.select(*_USER_AND_MOVIE, "newest.*", "version_count")
+    versions = complete.withColumn("version_count", F.lit(1))
+    return runner.for_each_batch("current-ratings", versions, "append", table.upsert)

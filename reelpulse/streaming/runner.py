@@ -3,22 +3,48 @@
 from __future__ import annotations
 
 import logging
+import time
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from reelpulse import storage
 from reelpulse.scratch import scratch_scope
+from reelpulse.session import is_local, session_settings
 
 logger = logging.getLogger(__name__)
 
 # Takes a micro-batch and its name. A batch that is replayed after a failure has the same name.
 BatchWriter = Callable[[DataFrame, str], None]
 
+# One watermark both closes windows and drops late rows. Spark would otherwise drop by the previous
+# batch's, and whether a rating counts would depend on idle moments between batches.
+_REQUIRED = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
+
+# Sets and sketches in the state are small. By default Spark sorts its input from 128 of them on.
+_PREFERRED = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "131072"}
+
+# On a cluster, state may outgrow the executors' memory.
+_PREFERRED_ON_CLUSTER = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+# On a local disk, the default manager starts several processes for every checkpoint file.
+_PREFERRED_LOCALLY = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 _POLL_SECONDS = 1
+_REPORT_SECONDS = 30
 
 
 @dataclass(frozen=True)
@@ -26,15 +52,21 @@ class StreamRunner:
     """Starts queries that keep their progress and state in a folder each under `checkpoint_root`.
 
     With `until_caught_up`, a query takes in what is there and stops; otherwise it runs on.
+    `after_batch` is called when a batch has been written, before the query looks for more input.
     """
 
     checkpoint_root: str
     until_caught_up: bool = False
+    after_batch: Callable[[], None] | None = None
 
     def __post_init__(self) -> None:
         if not self.checkpoint_root:
             raise ValueError("streaming jobs need a checkpoint folder")
 
+    def folder(self, name: str) -> str:
+        """The checkpoint folder of the query with this name."""
+        return f"{self.checkpoint_root}/{name}"
+
     def for_each_batch(
         self,
         name: str,
@@ -44,30 +76,52 @@ class StreamRunner:
         every_seconds: int = 0,
     ) -> StreamingQuery:
         """Pass each micro-batch to `write`, back to back unless `every_seconds` is given."""
-        identity = self._identity(name, stream)
+        identity = self._identity(stream.sparkSession, name)
 
         def write_named(batch: DataFrame, batch_id: int) -> None:
             with scratch_scope():
                 write(batch, f"{identity}-{batch_id}")
+            if self.after_batch:
+                self.after_batch()
 
         writer = stream.writeStream.outputMode(output_mode).foreachBatch(write_named)
-        return self._configured(writer.queryName(identity), name, every_seconds).start()
+        return self._start(stream.sparkSession, name, writer, every_seconds)
 
     def to_parquet(self, name: str, stream: DataFrame, path: str) -> StreamingQuery:
         """Append a stream to a Parquet folder, exactly once."""
-        writer = stream.writeStream.format("parquet").queryName(self._identity(name, stream))
-        return self._configured(writer, name, every_seconds=0).start(path)
+        writer = stream.writeStream.format("parquet").option("path", path)
+        return self._start(stream.sparkSession, name, writer, every_seconds=0)
 
-    def _configured(self, writer: DataStreamWriter, name: str, every_seconds: int) -> DataStreamWriter:
-        writer = writer.option("checkpointLocation", f"{self.checkpoint_root}/{name}")
+    def _start(
+        self, spark: SparkSession, name: str, writer: DataStreamWriter, every_seconds: int
+    ) -> StreamingQuery:
         if self.until_caught_up:
-            return writer.trigger(availableNow=True)
-        return writer.trigger(processingTime=f"{every_seconds} seconds")
+            writer = writer.trigger(availableNow=True)
+        else:
+            writer = writer.trigger(processingTime=f"{every_seconds} seconds")
+        writer = writer.queryName(self._identity(spark, name))
+        # A query copies the session's settings when it starts.
+        with session_settings(spark, _REQUIRED, _preferred_settings(spark)):
+            return writer.start(checkpointLocation=self.folder(name))
+
+    def _identity(self, spark: SparkSession, name: str) -> str:
+        """A name that lasts as long as the checkpoint, since a new one reuses the batch numbers."""
+        note = f"{self.folder(name)}/identity"
+        return storage.remember(spark, note, lambda: f"{name}-{uuid.uuid4().hex[:12]}")
+
 
-    def _identity(self, name: str, stream: DataFrame) -> str:
-        """A name that lasts as long as the checkpoint. A new one counts its batches from 0 again."""
-        note = f"{self.checkpoint_root}/{name}/identity"
-        return storage.remember(stream.sparkSession, note, lambda: f"{name}-{uuid.uuid4().hex[:12]}")
+def unless_empty(write: BatchWriter) -> BatchWriter:
+    """Skip empty batches, which are nearly all batches of a query that waits for windows to end."""
+
+    def write_if_any(rows: DataFrame, batch: str) -> None:
+        rows.persist()
+        try:
+            if rows.count():
+                write(rows, batch)
+        finally:
+            rows.unpersist()
+
+    return write_if_any
 
 
 def late_input(query: StreamingQuery) -> dict[int, int]:
@@ -93,26 +147,39 @@ def supervise(queries: Sequence[StreamingQuery], *, wait_for_all: bool) -> None:
 
     A failure is raised at once. However the wait ends, no query is left running.
     """
-    reported: set[tuple[str, int]] = set()
+    reported_until = {query.id: -1 for query in queries}
+    reported_at = time.monotonic()
     try:
         while True:
             running = [query for query in queries if query.isActive]
             for query in queries:
-                _report_late_input(query, reported)
                 if (failure := query.exception()) is not None:
                     raise failure
             if not running or (len(running) < len(queries) and not wait_for_all):
                 return
             running[0].awaitTermination(_POLL_SECONDS)
+            if time.monotonic() - reported_at >= _REPORT_SECONDS:
+                _report_late_input(queries, reported_until)
+                reported_at = time.monotonic()
     finally:
         for query in queries:
             query.stop()
+        _report_late_input(queries, reported_until)
+
+
+def _report_late_input(queries: Sequence[StreamingQuery], reported_until: dict[str, int]) -> None:
+    for query in queries:
+        for batch_id, groups in late_input(query).items():
+            if batch_id > reported_until[query.id]:
+                reported_until[query.id] = batch_id
+                logger.warning(
+                    "%s dropped %d groups of late ratings in batch %d", query.name, groups, batch_id
+                )
 
 
-def _report_late_input(query: StreamingQuery, reported: set[tuple[str, int]]) -> None:
-    for batch_id, groups in late_input(query).items():
-        if (query.id, batch_id) not in reported:
-            reported.add((query.id, batch_id))
-            logger.warning(
-                "%s dropped late ratings for %d groups in batch %d", query.name, groups, batch_id
-            )
+def _preferred_settings(spark: SparkSession) -> dict[str, str]:
+    if not is_local(spark):
+        return _PREFERRED | _PREFERRED_ON_CLUSTER
+    # Every shuffle partition keeps a state store, and adaptive execution never merges them.
+    one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    return _PREFERRED | _PREFERRED_LOCALLY | one_per_core

@@ -18,7 +18,7 @@ from reelpulse.operators.summary import per_movie_and_window, window_totals
 from reelpulse.settings import SUMMARY_TRIGGER_SECONDS, WATERMARK_DELAY_DAYS, Mode
 from reelpulse.sinks import UpsertTable
 from reelpulse.sinks.parquet import AppendTable, KeyedTable
-from reelpulse.streaming.runner import StreamRunner
+from reelpulse.streaming.runner import StreamRunner, unless_empty
 
 # Gives the current catalog. It is asked for every batch, so a job takes up a new edition by itself.
 CatalogSource = Callable[[], DataFrame]
@@ -54,12 +54,13 @@ def start_summary(
     def write(totals: DataFrame, batch: str) -> None:
         table.upsert(with_title(totals, catalog()) if catalog else totals, batch)
 
-    output_mode = "append" if mode is Mode.FINAL else "update"
-    totals = window_totals(ratings)
-    return runner.for_each_batch(f"summary-{mode}", totals, output_mode, write, every_seconds)
+    name, totals = f"summary-{mode}", window_totals(ratings)
+    if mode is Mode.FINAL:
+        return runner.for_each_batch(name, totals, "append", unless_empty(write), every_seconds)
+    return runner.for_each_batch(name, totals, "update", write, every_seconds)
 
 
-def start_summary_changelog(
+def start_changelog(
     runner: StreamRunner, ratings: DataFrame, changelog: AppendTable, catalog: CatalogSource
 ) -> StreamingQuery:
     """Append every revision of the early totals, marked with the `delivery_no` that caused it."""
