@@ -35,6 +35,17 @@ LEFT JOIN (SELECT movie_id, avg(rating) AS mean FROM training GROUP BY movie_id)
 WHERE event_time >= TIMESTAMP '2023-11-01'
 """
 
+# `rating_prediction` without its prediction.
+PREDICTION_TARGETS = f"""
+SELECT user_id, movie_id, count(*) AS test_count, avg(rating) AS actual_mean
+FROM ({PREDICTION_TEST_ROWS}) GROUP BY ALL
+"""
+
+# The rows of `learned_anomaly_scores`.
+SCORED_DAYS = f"""
+SELECT event_time::DATE AS day, movie_id, count(*) AS rating_count FROM {DATED_ARCHIVE} GROUP BY ALL
+"""
+
 # `rating_volume_forecast` without its forecast.
 FORECAST_TARGETS = f"""
 WITH r AS (

@@ -73,7 +73,11 @@ def start_changelog(
 
 
 def start_distinct_summary(
-    runner: StreamRunner, ratings: DataFrame, table: UpsertTable
+    runner: StreamRunner,
+    ratings: DataFrame,
+    table: UpsertTable,
+    *,
+    every_seconds: int = SUMMARY_TRIGGER_SECONDS,
 ) -> StreamingQuery:
     """Upsert 30-day counts and sums in which equal ratings count once.
 
@@ -84,19 +88,19 @@ def start_distinct_summary(
     totals = per_movie_and_window(
         distinct, F.count("*").alias("rating_count"), F.sum("rating").alias("rating_sum")
     )
-    return runner.for_each_batch(
-        "distinct-summary", totals, "update", table.upsert, SUMMARY_TRIGGER_SECONDS
-    )
+    return runner.for_each_batch("distinct-summary", totals, "update", table.upsert, every_seconds)
 
 
 def start_estimated_summary(
-    runner: StreamRunner, ratings: DataFrame, table: UpsertTable
+    runner: StreamRunner,
+    ratings: DataFrame,
+    table: UpsertTable,
+    *,
+    every_seconds: int = SUMMARY_TRIGGER_SECONDS,
 ) -> StreamingQuery:
     """Upsert 30-day counts with estimated distinct ratings and raters, from bounded sketches."""
     totals = estimated_window_totals(ratings)
-    return runner.for_each_batch(
-        "estimated-summary", totals, "update", table.upsert, SUMMARY_TRIGGER_SECONDS
-    )
+    return runner.for_each_batch("estimated-summary", totals, "update", table.upsert, every_seconds)
 
 
 def start_leaderboard(
@@ -107,6 +111,7 @@ def start_leaderboard(
     *,
     size: int = 50,
     min_count: int = 70,
+    every_seconds: int = SUMMARY_TRIGGER_SECONDS,
 ) -> StreamingQuery:
     """After every batch, replace `table` with the all-time best-rated listed movies."""
     per_movie = (
@@ -120,4 +125,4 @@ def start_leaderboard(
     def write(contenders: DataFrame, batch: str) -> None:
         table.replace(top_rows(with_title(contenders, catalog()), order, size), batch)
 
-    return runner.for_each_batch("leaderboard", per_movie, "complete", write, SUMMARY_TRIGGER_SECONDS)
+    return runner.for_each_batch("leaderboard", per_movie, "complete", write, every_seconds)

@@ -130,7 +130,7 @@ def write_odd_tables(folder: Path) -> str:
     # The newest line has no movie, yet it decides which windows close.
     feed_lines.append("2023-12-27,,u1,3")
     files = {
-        "b.csv": ["﻿date,movie,user,rating", *feed_lines[:300], "2023-06-03,3,never sent,1"],
+        "b.csv": ["\N{BYTE ORDER MARK}date", *feed_lines[:300], "2023-06-03,3,never sent,1"],
         "a.csv": ["", *feed_lines[280:]],
         "_only a header+%.gz": ["date,movie,user,rating"],
         "ü/no header.txt": _BROKEN_LINES[::-1],
