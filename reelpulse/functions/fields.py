@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 _INTEGER = r"\A\s*[+-]?\d+\s*\z"
 _DATE = r"\A\d{4}-\d\d-\d\d\z"
-_TIME = r"\A\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 
 
 def utf8_text(payload: str) -> Column:
@@ -29,11 +28,6 @@ def date_field(text: Column) -> Column:
     return F.when(text.rlike(_DATE), text.try_cast("date"))
 
 
-def utc_time_field(text: Column) -> Column:
-    """A real UTC time written exactly as `yyyy-MM-dd HH:mm:ss`."""
-    return F.when(text.rlike(_TIME), F.concat(text, F.lit("Z")).try_cast("timestamp"))
-
-
 def non_empty(text: Column | str) -> Column:
     """The text, or null if it has no characters."""
     return F.nullif(text, F.lit(""))

@@ -1 +1 @@
-"""Batch jobs that change a feed or a stored table. Each can be run again after a failure."""
+"""Batch jobs that change a feed or a stored table."""

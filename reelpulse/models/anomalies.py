@@ -55,14 +55,16 @@ def anomaly_scores(ratings: DataFrame) -> DataFrame:
         "expected_count", F.col("movie_total") * day_share
     )
     for _ in range(_REFITS):
-        fitted = fitted.withColumn("expected_count", F.sum(usual_count).over(whole_movie) * day_share)
+        usual_total = F.sum(usual_count).over(whole_movie)
+        fitted = fitted.withColumn("expected_count", usual_total * day_share)
 
     # The normal mix leaves out the day that is being judged.
     usual_stars = [each * usual_count / count for each in stars]
+    priors = [_MIX_PRIOR * total / sum(all_stars) for total in all_stars]
     fitted = fitted.withColumns(
         {
-            f"usual_{star}": F.sum(usual).over(whole_movie) - usual + _MIX_PRIOR * n / sum(all_stars)
-            for star, usual, n in zip(STARS, usual_stars, all_stars)
+            f"usual_{star}": F.sum(usual).over(whole_movie) - usual + prior
+            for star, usual, prior in zip(STARS, usual_stars, priors)
         }
     )
     evidence = [F.col(f"usual_{star}") for star in STARS]

@@ -15,12 +15,12 @@ from reelpulse.settings import STARS
 
 
 def predict_later_ratings(
-    ratings: DataFrame, cutoff: datetime, *, sweeps: int = 2, taste_count: int = 0
+    ratings: DataFrame, cutoff: datetime, *, sweeps: int = 1, taste_count: int = 0
 ) -> tuple[DataFrame, HeldOutError]:
     """Fit on the ratings before `cutoff`, and predict each user and movie rated from then on.
 
-    The error is compared with that of predicting the movie's earlier mean. Offsets alone give
-    most of the gain; tastes add a little more, but need about six sweeps to settle.
+    The error is compared with that of predicting the movie's earlier mean. One sweep of offsets
+    gives most of the gain; tastes add a little more, but need about six sweeps to settle.
     """
     rows = usable_ratings(ratings)
     training = rows.where(F.col("event_time") < F.lit(cutoff))
@@ -37,7 +37,8 @@ def predict_later_ratings(
     on_scale = F.greatest(F.lit(STARS[0]), F.least(F.lit(STARS[-1]), "prediction"))
     predicted = materialize(model.predict(tests).withColumn("predicted_rating", on_scale))
 
-    movie_means = training.groupBy("movie_id").agg(F.avg("rating").alias("movie_mean"))
+    movie_mean = (F.col("rating_sum") / F.col("rating_count")).alias("movie_mean")
+    movie_means = model.movies.select("movie_id", movie_mean)
     errors = lookup(predicted, movie_means, ["movie_id"], "left").agg(
         _root_mean_squared_error(F.col("predicted_rating")),
         _root_mean_squared_error(F.coalesce("movie_mean", F.lit(model.mean))),

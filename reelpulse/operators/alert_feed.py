@@ -6,22 +6,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelpulse.functions.days import utc_month
-from reelpulse.functions.fields import utc_time_field
 
 # start,end,title,count,mean. A title may hold commas, so the other fields are found from the ends.
-_ALERT_LINE = r"(?s)\A([^,]*),([^,]*),(.*),(\d{1,18}),(\d+\.\d+)\z"
+_TIME = r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d"
+_ALERT_LINE = rf"(?s)\A{_TIME},{_TIME},.*,\d{{1,18}},\d+\.\d+\z"
+_TIME_WIDTH = len("yyyy-MM-dd HH:mm:ss,")
 
 
 def distinct_alerts(lines: DataFrame) -> DataFrame:
     """One typed row per distinct valid line in `value`, with its number of `copies`."""
-    distinct = lines.groupBy("value").agg(F.count("*").alias("copies"))
-    return distinct.where(_is_valid()).select(
+    measures = F.substring_index("value", ",", -2)
+    title_length = F.length("value") - 2 * _TIME_WIDTH - F.length(measures) - 1
+    distinct = lines.where(_is_valid()).groupBy("value").agg(F.count("*").alias("copies"))
+    return distinct.select(
         "value",
-        utc_time_field(_field(1)).alias("window_start"),
-        utc_time_field(_field(2)).alias("window_end"),
-        _field(3).alias("title"),
-        _field(4).try_cast("bigint").alias("rating_count"),
-        _field(5).try_cast("double").alias("rating_mean"),
+        _time(0).alias("window_start"),
+        _time(1).alias("window_end"),
+        F.substring("value", 2 * _TIME_WIDTH + 1, title_length).alias("title"),
+        F.substring_index(measures, ",", 1).try_cast("bigint").alias("rating_count"),
+        F.substring_index(measures, ",", -1).try_cast("double").alias("rating_mean"),
         "copies",
     )
 
@@ -42,10 +45,11 @@ def monthly_digest(alerts: DataFrame) -> DataFrame:
     )
 
 
-def _field(number: int) -> Column:
-    return F.regexp_extract("value", _ALERT_LINE, number)
+def _time(index: int) -> Column:
+    text = F.substring("value", index * _TIME_WIDTH + 1, _TIME_WIDTH - 1)
+    return F.concat(text, F.lit("Z")).try_cast("timestamp")
 
 
 def _is_valid() -> Column:
-    # A line of another layout gives empty fields, which are no times either.
-    return utc_time_field(_field(1)).isNotNull() & utc_time_field(_field(2)).isNotNull()
+    has_real_times = _time(0).isNotNull() & _time(1).isNotNull()
+    return F.when(F.col("value").rlike(_ALERT_LINE), has_real_times).otherwise(False)

@@ -11,7 +11,7 @@ from reelpulse.functions.days import midnight, utc_day
 from reelpulse.functions.measures import mean_of_totals, meets
 from reelpulse.operators.lookup import lookup
 from reelpulse.operators.records import RATING_COLUMNS, with_time_and
-from reelpulse.operators.sliding import daily_totals, window_runs, windows_of
+from reelpulse.operators.sliding import daily_totals, rolled_up_runs, window_runs, windows_of
 from reelpulse.settings import AlertRule
 
 
@@ -25,7 +25,7 @@ def alerts_ending_between(
 ) -> DataFrame:
     """From daily totals, the alerts whose windows end in a range of days counted from 1970."""
     needed = daily.where(F.col("movie_id").isNotNull() & (F.unix_date("day") < until))
-    alerts = windows_of(window_runs(needed, [rule.window_days]).where(meets(rule)))
+    alerts = windows_of(rolled_up_runs(needed, [rule.window_days]).where(meets(rule)))
     end = F.unix_date(utc_day("window_end"))
     return alerts.where(end <= until if after is None else end.between(after + 1, until))
 
@@ -91,7 +91,7 @@ def alert_volumes(
     choices = {"window_days": window_lengths, "min_count": min_counts, "min_mean": min_means}
     each = {name: F.explode(F.lit(sorted(set(values)))) for name, values in choices.items()}
     volumes = (
-        window_runs(daily_totals(ratings), window_lengths)
+        window_runs(ratings, window_lengths)
         .withColumn("min_count", each["min_count"])
         .where(F.col("rating_count") >= F.col("min_count"))
         .withColumn("min_mean", each["min_mean"])
@@ -125,4 +125,4 @@ def volume_spikes(
 
 
 def _alerting_runs(ratings: DataFrame, rule: AlertRule) -> DataFrame:
-    return window_runs(daily_totals(ratings), [rule.window_days]).where(meets(rule))
+    return window_runs(ratings, [rule.window_days]).where(meets(rule))

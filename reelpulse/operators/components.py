@@ -25,11 +25,11 @@ def component_labels(links: DataFrame) -> DataFrame:
         links = _proper(relabel(relabel(links, "left", leaders), "right", leaders))
     if not steps:
         return links.toDF("node", "label")
-    labels: DataFrame | ScratchTable = steps.pop()
+    labels = steps.pop().rows
     for leaders in reversed(steps):
         earlier = leaders.rows.toDF("member", "leader")
         labels = relabel(earlier, "leader", labels).toDF("node", "label")
-    return labels.rows if isinstance(labels, ScratchTable) else labels
+    return labels
 
 
 def relabel(rows: DataFrame, column: str, labels: DataFrame | ScratchTable) -> DataFrame:

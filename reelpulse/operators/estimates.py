@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reelpulse.functions.days import midnight, utc_day
 from reelpulse.functions.fields import non_empty
-from reelpulse.operators.sliding import daily_totals, window_runs
+from reelpulse.operators.sliding import window_runs
 from reelpulse.operators.summary import per_movie_and_window
 
 # HyperLogLog sketches have up to 2 ** bits bytes and are all but exact while they are small.
@@ -69,7 +69,7 @@ def window_count_percentiles(
     counts that add up to n have fewer than the square root of 2n distinct values.
     """
     histogram = (
-        window_runs(daily_totals(ratings), window_lengths)
+        window_runs(ratings, window_lengths)
         .groupBy("window_days", "rating_count")
         .agg(F.sum("window_count").alias("pairs"))
     )

@@ -27,6 +27,7 @@ from reelpulse.scratch import ScratchTable, materialize, store
 _MAX_HUBS = 8
 _MIN_BLOCKS = 4
 _HOT_BLOCK = -1
+_PAIR = ("movie_id", "other_movie_id")
 
 
 def similar_movies(
@@ -35,7 +36,7 @@ def similar_movies(
     min_shared: int = 3,
     *,
     hub_movies: int = 2_000,
-    pairs_per_task: int = 4_000_000,
+    pairs_per_task: int = 2_000_000,
 ) -> DataFrame:
     """For each movie, the `limit` others with the greatest Jaccard similarity of audiences.
 
@@ -50,9 +51,8 @@ def similar_movies(
         (F.when(F.col("user_id") == hub, 1 << bit).otherwise(0) for bit, hub in enumerate(hubs)),
         F.lit(0),
     )
-    movies = store(
-        views.groupBy("movie_id").agg(F.count("*").alias("audience"), F.bit_or(hub_bit).alias("hubs"))
-    )
+    facts = (F.count("*").alias("audience"), F.bit_or(hub_bit).alias("hubs"))
+    movies = store(views.groupBy("movie_id").agg(*facts))
 
     blocks = max(_MIN_BLOCKS, math.ceil(math.sqrt(other_pairs / pairs_per_task)))
     # A hot movie would fill half a block by itself, so there are fewer than two per block.
@@ -63,9 +63,10 @@ def similar_movies(
     if len(hubs) >= min_shared:
         overlaps = overlaps.unionByName(_linked_by_hubs(movies.rows, limit, min_shared))
 
-    pairs = overlaps.groupBy("movie_id", "other_movie_id").agg(F.sum("shared").alias("shared"))
-    neighbours = _with_similarity(pairs, movies).where(F.col("shared_users") >= min_shared)
-    best = top_rows_per_group(neighbours, "movie_id", [F.desc("similarity"), "other_movie_id"], limit)
+    pairs = overlaps.groupBy(*_PAIR).agg(F.sum("shared").alias("shared"))
+    neighbours = _neighbours(pairs, movies, min_shared)
+    order = [F.desc("similarity"), "other_movie_id"]
+    best = top_rows_per_group(neighbours, "movie_id", order, limit)
     return best.select("movie_id", "position", "other_movie_id", "shared_users", "similarity")
 
 
@@ -80,7 +81,7 @@ def _weigh_users(views: DataFrame, hub_movies: int) -> tuple[list[str], int, flo
 
 
 def _overlaps(views: DataFrame, blocks: int, hot_movies: Sequence[int], needed: int) -> DataFrame:
-    """Counts of `shared` users that add up to each overlap of at least `needed`, both ways."""
+    """Counts of `shared` users that add up to each overlap of at least `needed`, lower id first."""
 
     def multiply(tile: pa.Table) -> pa.Table:
         def unpacked(column: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -103,21 +104,25 @@ def _overlaps(views: DataFrame, blocks: int, hot_movies: Sequence[int], needed:
         one, other, shared = left_ids[rows], right_ids[columns], shared[wanted]
         if left_block == right_block:
             one, other, shared = (values[one < other] for values in (one, other, shared))
-        both_ways = [np.concatenate(parts) for parts in ((one, other), (other, one), (shared,) * 2)]
-        return pa.table(both_ways, names=["movie_id", "other_movie_id", "shared"])
+        columns = [np.minimum(one, other), np.maximum(one, other), shared]
+        return pa.table(columns, names=["movie_id", "other_movie_id", "shared"])
 
     block = F.when(F.col("movie_id").isin(list(hot_movies)), _HOT_BLOCK).otherwise(
         F.pmod(F.xxhash64("movie_id"), blocks)
     )
+    # The number of blocks grows with the busiest user, which bounds every list.
     lists = views.groupBy("user_id", block.alias("block")).agg(F.collect_list("movie_id"))
     left = lists.toDF("user_id", "left_block", "left_movies")
     right = lists.toDF("user_id", "right_block", "right_movies")
     within_block = (F.col("left_block") == F.col("right_block")) & (F.size("left_movies") > 1)
-    user_slice = F.when(F.col("left_block") == _HOT_BLOCK, F.pmod(F.xxhash64("user_id"), blocks))
+    slices = math.prod(
+        F.when(F.col(side) == _HOT_BLOCK, blocks).otherwise(1).cast("bigint")
+        for side in ("left_block", "right_block")
+    )
     return (
         left.join(right, "user_id")
         .where((F.col("left_block") < F.col("right_block")) | within_block)
-        .withColumn("user_slice", user_slice)
+        .withColumn("user_slice", F.pmod(F.xxhash64("user_id"), slices))
         .drop("user_id")
         .groupBy("left_block", "right_block", "user_slice")
         .applyInArrow(multiply, "movie_id bigint, other_movie_id bigint, shared bigint")
@@ -129,6 +134,7 @@ def _linked_by_hubs(movies: DataFrame, limit: int, min_shared: int) -> DataFrame
 
     Among movies with the same hubs, such a pair scores best with the smallest audience. So only
     the smallest few of each mask can be listed: `limit`, and one more in case it is the movie.
+    The number of masks is fixed, and with it the size of the broadcast.
     """
     linked = movies.where(F.bit_count("hubs") >= min_shared)
     smallest = top_rows_per_group(linked, "hubs", ["audience", "movie_id"], limit + 1)
@@ -141,20 +147,21 @@ def _linked_by_hubs(movies: DataFrame, limit: int, min_shared: int) -> DataFrame
     return (
         linked.join(F.broadcast(offers), "hubs")
         .where(F.col("movie_id") != F.col("other_movie_id"))
-        .select("movie_id", "other_movie_id", F.lit(0).alias("shared"))
+        .select(F.least(*_PAIR), F.greatest(*_PAIR), F.lit(0))
+        .toDF(*_PAIR, "shared")
     )
 
 
-def _with_similarity(pairs: DataFrame, movies: ScratchTable) -> DataFrame:
-    own = lookup(pairs, movies, ["movie_id"]).select(
-        F.struct("movie_id", "audience", "hubs").alias("own"),
-        F.col("other_movie_id").alias("movie_id"),
-        "shared",
-    )
-    shared = F.col("shared") + F.bit_count(F.col("own.hubs").bitwiseAND(F.col("hubs")))
-    return lookup(own, movies, ["movie_id"]).select(
-        "own.movie_id",
-        F.col("movie_id").alias("other_movie_id"),
+def _neighbours(pairs: DataFrame, movies: ScratchTable, min_shared: int) -> DataFrame:
+    """The pairs that share enough users once hubs are counted, in both directions."""
+    others = movies.select(*(F.col(name).alias(f"other_{name}") for name in movies.rows.columns))
+    described = lookup(lookup(pairs, movies, ["movie_id"]), others, ["other_movie_id"])
+    shared = F.col("shared") + F.bit_count(F.col("hubs").bitwiseAND(F.col("other_hubs")))
+    either = F.col("audience") + F.col("other_audience") - shared
+    one, other = _PAIR
+    swapped = F.struct(F.col(other).alias(one), F.col(one).alias(other))
+    return described.where(shared >= min_shared).select(
+        F.inline(F.array(F.struct(one, other), swapped)),
         shared.alias("shared_users"),
-        (shared / (F.col("own.audience") + F.col("audience") - shared)).alias("similarity"),
+        (shared / either).alias("similarity"),
     )

@@ -24,16 +24,31 @@ def daily_totals(ratings: DataFrame) -> DataFrame:
     return dated.groupBy(utc_day("event_time").alias("day"), "movie_id").agg(*totals())
 
 
-def window_runs(daily: DataFrame, lengths: Sequence[int]) -> DataFrame:
+def window_runs(ratings: DataFrame, lengths: Sequence[int]) -> DataFrame:
     """Runs of consecutive windows that hold the same ratings, for each length in days.
 
     A row stands for the `window_count` non-empty windows of `window_days` that start on the days
     from `first_start` to `last_start`. They share one `rating_count` and `rating_mean`.
     """
+    if not lengths or min(lengths) < 1:
+        raise ValueError(f"windows must be at least one day long, not {lengths}")
+    daily, longer = daily_totals(ratings), sorted(set(lengths) - {1})
+    if not longer:
+        return _single_days(daily)
+    # Both branches read this one shuffle, so the ratings are scanned once.
+    by_movie = daily.repartition("movie_id")
+    runs = rolled_up_runs(by_movie, longer)
+    return runs.unionByName(_single_days(by_movie)) if 1 in lengths else runs
+
+
+def rolled_up_runs(daily: DataFrame, lengths: Sequence[int]) -> DataFrame:
+    """`window_runs` from daily totals, of which a movie and day may have several parts."""
     enters = F.struct(F.date_sub("day", F.col("window_days") - 1).alias("start"), _sign(1))
     leaves = F.struct(F.date_add("day", 1).alias("start"), _sign(-1))
-    changes = daily.withColumn("window_days", F.explode(F.lit(sorted(set(lengths))))).select(
-        "*", F.inline(F.array(enters, leaves))
+    changes = (
+        daily.repartition("movie_id")
+        .withColumn("window_days", F.explode(F.lit(list(lengths))))
+        .select("*", F.inline(F.array(enters, leaves)))
     )
     in_order = Window.partitionBy("movie_id", "window_days").orderBy("start")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -44,7 +59,7 @@ def window_runs(daily: DataFrame, lengths: Sequence[int]) -> DataFrame:
         F.datediff(F.lead("start").over(in_order), "start").alias("window_count"),
         *(F.sum(F.col(name) * F.col("sign")).over(so_far).alias(name) for name in TOTALS),
     )
-    # Of two changes on one day, the first gives a run of no windows.
+    # Of several changes on one day, all but the last give a run of no windows.
     return running.where((F.col("window_count") > 0) & (F.col("rating_count") > 0)).select(
         "movie_id",
         "window_days",
@@ -70,7 +85,7 @@ def windows_of(runs: DataFrame) -> DataFrame:
 
 def sliding_stats(ratings: DataFrame, window_days: int) -> DataFrame:
     """The row count and mean rating of every movie in every window that holds any of its rows."""
-    return windows_of(window_runs(daily_totals(ratings), [window_days]))
+    return windows_of(window_runs(ratings, [window_days]))
 
 
 def streaming_sliding_stats(
@@ -89,5 +104,17 @@ def streaming_sliding_stats(
     return grouped.select(*bounds, "*").drop("window")
 
 
+def _single_days(daily: DataFrame) -> DataFrame:
+    return daily.select(
+        "movie_id",
+        F.lit(1).alias("window_days"),
+        F.col("day").alias("first_start"),
+        F.col("day").alias("last_start"),
+        F.lit(1).alias("window_count"),
+        "rating_count",
+        mean_of_totals(),
+    )
+
+
 def _sign(value: int) -> Column:
     return F.lit(value).alias("sign")

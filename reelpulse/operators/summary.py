@@ -26,11 +26,12 @@ def window_totals(ratings: DataFrame, *further_measures: Column) -> DataFrame:
     Streams cannot count distinct values, so there each group keeps the set of values it has seen.
     That set has the size of the rating scale plus any stray values, however many rows arrive.
     """
-    distinct = F.size(F.collect_set("rating")) if ratings.isStreaming else F.count_distinct("rating")
+    rating = F.col("rating")
+    distinct = F.size(F.collect_set(rating)) if ratings.isStreaming else F.count_distinct(rating)
     return per_movie_and_window(
         ratings,
         F.count("*").alias("rating_count"),
-        F.sum("rating").alias("rating_sum"),
+        F.sum(rating).alias("rating_sum"),
         distinct.cast("bigint").alias("unique_rating_count"),
         *further_measures,
     )

@@ -73,7 +73,8 @@ def alert_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def window_count_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Percentiles of the ratings per movie and window, as a guide to an alert's minimum count."""
-    return window_count_percentiles(read_table(spark, data_dir, "ratings"), WINDOW_LENGTHS, PERCENTS)
+    ratings = read_table(spark, data_dir, "ratings")
+    return window_count_percentiles(ratings, WINDOW_LENGTHS, PERCENTS)
 
 
 def alert_episodes(

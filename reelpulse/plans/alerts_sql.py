@@ -31,7 +31,8 @@ ALERT_THRESHOLD_SWEEP = f"""
 WITH s AS (SELECT * FROM ({_EVERY_LENGTH}) SEMI JOIN movies USING (movie_id)),
 rules AS (
     SELECT *, unnest([2, 3, 4]) AS min_mean
-    FROM (SELECT *, unnest([2, 20, 70]) AS min_count FROM (SELECT unnest([1, 7, 30]) AS window_days)))
+    FROM (SELECT *, unnest([2, 20, 70]) AS min_count
+          FROM (SELECT unnest([1, 7, 30]) AS window_days)))
 SELECT r.window_days, min_count, min_mean, count(movie_id) AS alert_count,
        count(DISTINCT movie_id) AS movie_count
 FROM rules r LEFT JOIN s

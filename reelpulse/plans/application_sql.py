@@ -15,7 +15,8 @@ SELECT * FROM {sql.titled(sql.window_totals(_SINCE_DEPLOYMENT), CATALOG_FILE)}
 
 _CLOSED_DAYS = sql.closed_window_stats(FEED_RATINGS, 1)
 ALERT_JOB_FREQUENT = f"""
-SELECT * FROM {sql.alert_lines(_CLOSED_DAYS, "rating_count >= 2 AND rating_mean >= 2", CATALOG_FILE)}
+SELECT *
+FROM {sql.alert_lines(_CLOSED_DAYS, "rating_count >= 2 AND rating_mean >= 2", CATALOG_FILE)}
 """
 
 _CLOSED_MONTHS = sql.closed_window_stats(FEED_RATINGS, 30)

@@ -52,7 +52,8 @@ HOSTILE_RATER_GROUPS = f"""
 WITH RECURSIVE took_part AS (
     SELECT DISTINCT user_id, attack
     FROM (SELECT *, movie_id || '/' || event_time::DATE AS attack FROM {DATED_ARCHIVE}
-          WINDOW w AS (PARTITION BY attack) QUALIFY count(*) OVER w >= 10 AND avg(rating) OVER w <= 2)
+          WINDOW w AS (PARTITION BY attack)
+          QUALIFY count(*) OVER w >= 10 AND avg(rating) OVER w <= 2)
     WHERE rating <= 2 AND user_id <> ''),
 linked AS (SELECT DISTINCT a.attack, b.attack AS other
            FROM took_part a JOIN took_part b USING (user_id)),

@@ -47,7 +47,7 @@ def feed_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each rating file, how many of its lines never reached the feed or reached it too often."""
+    """For each rating file, how many lines never reached the feed or reached it too often."""
     files = read_table(spark, data_dir, "rating_lines")
     return reconcile_files(files, read_table(spark, data_dir, "rating_records"))
 

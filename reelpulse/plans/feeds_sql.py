@@ -56,7 +56,8 @@ QUALIFY row_number() OVER (
 ALERT_FEED_READ = f"SELECT partition_no, record_offset, value FROM {feed_lines('alert_records')}"
 
 ALERT_FEED_PARSE = rf"""
-SELECT value, try_cast(f[1] AS TIMESTAMP) AS window_start, try_cast(f[2] AS TIMESTAMP) AS window_end,
+SELECT value,
+       try_cast(f[1] AS TIMESTAMP) AS window_start, try_cast(f[2] AS TIMESTAMP) AS window_end,
        array_to_string(f[3:-3], ',') AS title, try_cast(f[-2] AS BIGINT) AS rating_count,
        try_cast(f[-1] AS DOUBLE) AS rating_mean, copies
 FROM (SELECT value, string_split(value, ',') AS f, count(*) AS copies

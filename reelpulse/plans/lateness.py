@@ -36,7 +36,7 @@ def late_rating_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def summary_final_late_drop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The final 30-day totals of a replay by delivery, in which closed windows drop late ratings."""
+    """The final 30-day totals of a replay by delivery, where closed windows drop late ratings."""
     return _replay_summary(spark, data_dir, Mode.FINAL)
 
 
@@ -48,7 +48,7 @@ def summary_early_with_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
 def alerts_late_drop(
     spark: SparkSession, data_dir: str, *, rule: AlertRule = QUIET_ALERTS
 ) -> DataFrame:
-    """The alerts of a replay by delivery, in which a late rating counts in its open windows only."""
+    """The alerts of a replay by delivery, where a late rating counts in its open windows only."""
     table = Workspace(spark).append_table("alerts", schemas.ALERTS)
     deliveries = Deliveries(read_table(spark, data_dir, "ratings").drop("user_id"))
     deliveries.replay(partial(start_alerts, rule=rule, deliver=table.append))

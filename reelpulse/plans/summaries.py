@@ -44,7 +44,9 @@ def release_decade_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals_by_decade(ratings, read_stored_catalog(spark, data_dir))
 
 
-def daily_totals_merge(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def daily_totals_merge(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """The daily totals per movie, built up delivery by delivery.
 
     The last delivery is offered twice, as it would be by a retried load, and still counts once.
@@ -102,7 +104,9 @@ def summary_approx_distinct(
     return table.read()
 
 
-def stream_leaderboard(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def stream_leaderboard(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """The live list of the 50 best-rated movies that have at least 70 ratings."""
     work = Workspace(spark, work_dir)
     table = work.keyed_table("leaderboard", summary.LEADERBOARD, ["position"])

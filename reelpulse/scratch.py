@@ -11,7 +11,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from reelpulse import storage
 from reelpulse.session import is_local
@@ -31,13 +31,7 @@ def shared_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty shared folder that lasts until its scope, or else the application, ends."""
-    folder = storage.OwnFolder(spark, shared_root(spark), "reelpulse-")
-    storage.make_folder(spark, folder.path)
-    folder.remove_on_exit()
-    scoped = _scoped.get()
-    if scoped is not None:
-        scoped.append(folder)
-    return folder.path
+    return _new_folder(spark).path
 
 
 @contextmanager
@@ -58,22 +52,40 @@ class ScratchTable:
     """Rows that have been computed and written once."""
 
     rows: DataFrame
-    path: str
+    _folder: storage.OwnFolder
 
     @property
     def size_in_bytes(self) -> int:
         """The size of the table's files."""
-        return storage.size_in_bytes(self.rows.sparkSession, self.path)
+        return storage.size_in_bytes(self.rows.sparkSession, self._folder.path)
+
+    def select(self, *columns: Column | str) -> ScratchTable:
+        """The same table with fewer or regrouped columns, which its size still bounds."""
+        return ScratchTable(self.rows.select(*columns), self._folder)
+
+    def discard(self) -> None:
+        """Free the space now. Nothing that is still to be computed may depend on the rows."""
+        self._folder.remove()
 
 
 def store(rows: DataFrame) -> ScratchTable:
     """Compute `rows` now and keep them in a scratch folder."""
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return ScratchTable(spark.read.schema(rows.schema).parquet(path), path)
+    folder = _new_folder(spark)
+    rows.write.mode("append").parquet(folder.path)
+    return ScratchTable(spark.read.schema(rows.schema).parquet(folder.path), folder)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """The same rows, read back from a scratch folder."""
     return store(rows).rows
+
+
+def _new_folder(spark: SparkSession) -> storage.OwnFolder:
+    folder = storage.OwnFolder(spark, shared_root(spark), "reelpulse-")
+    storage.make_folder(spark, folder.path)
+    folder.remove_on_exit()
+    scoped = _scoped.get()
+    if scoped is not None:
+        scoped.append(folder)
+    return folder

@@ -8,7 +8,6 @@ has one writing job at a time.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 from urllib.parse import quote

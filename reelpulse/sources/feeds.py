@@ -151,6 +151,7 @@ class FolderFeed:
 
     def append(self, records: DataFrame, order: Sequence[str] = ()) -> None:
         spark = records.sparkSession
+        # One row per partition of the feed.
         ends = (
             self.create(spark)
             .read(spark)

@@ -30,7 +30,8 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
 def to_arrow(rows: DataFrame) -> pa.Table:
     """A Spark result with its times as UTC without a zone, as the SQL gives them."""
     table = rows.toArrow()
-    types = [pa.timestamp("us") if pa.types.is_timestamp(kind) else kind for kind in table.schema.types]
+    zoneless = pa.timestamp("us")
+    types = [zoneless if pa.types.is_timestamp(kind) else kind for kind in table.schema.types]
     return table.cast(pa.schema(zip(table.column_names, types)))
 
 

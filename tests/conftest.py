@@ -16,9 +16,7 @@ def spark():
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
-        "spark.sql.artifact.isolation.enabled": "false",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
-        "spark.sql.codegen.cache.maxEntries": "2000",
     }
     session = build_session("reelpulse-tests", "local[4]", settings)
     session.sparkContext.setLogLevel("ERROR")

@@ -172,7 +172,8 @@ def _events(dice: random.Random) -> list[tuple]:
         events += [(_START + timedelta(days=day), movie, user, stars) for user in crowd]
     events += [(_START + timedelta(days=50), 8, "copier", 1)] * 30
     events += [(_START + timedelta(days=100), 99, "u1", None)] * 25
-    return sorted(events, key=lambda event: event[0] + timedelta(days=dice.choice([0] * 8 + [1, 50])))
+    delays = [timedelta(days=days) for days in [0] * 8 + [1, 50]]
+    return sorted(events, key=lambda event: event[0] + dice.choice(delays))
 
 
 def _archive(dice: random.Random) -> list[tuple]:
@@ -186,7 +187,7 @@ def _archive(dice: random.Random) -> list[tuple]:
 
 
 def _line(time: datetime, *fields: object) -> str:
-    return ",".join([f"{time:%Y-%m-%d}", *("" if field is None else str(field) for field in fields)])
+    return ",".join("" if field is None else str(field) for field in (time.date(), *fields))
 
 
 def _records(dice: random.Random, values: list[str | None]) -> list[tuple]:
