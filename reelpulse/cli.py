@@ -106,11 +106,14 @@ def _run(arguments: Namespace) -> None:
         start_at=arguments.start_at,
         delay_days=arguments.delay_days,
         summary_every_seconds=arguments.every_seconds,
+        sound_only=arguments.sound_only,
         full_titles=arguments.full_titles,
         quoted_alerts=arguments.quoted_alerts,
     )
     if isinstance(job.serving_table, DatabaseTable):
         job.serving_table.create()
+    if isinstance(job.alert_feed, FolderFeed):
+        job.alert_feed.create(spark)
     job.run(spark)
 
 
@@ -121,7 +124,8 @@ def _publish(arguments: Namespace) -> None:
 
 def _report(arguments: Namespace) -> None:
     """Print the newest rows of the serving table."""
-    rows = _serving_table(_session(), arguments).read()
+    table = _serving_table(_session(), arguments)
+    rows = table.read_newest(arguments.rows) if isinstance(table, DatabaseTable) else table.read()
     for row in latest_windows(rows, arguments.rows).orderBy("position").collect():
         print(row.line)
 
@@ -129,7 +133,8 @@ def _report(arguments: Namespace) -> None:
 def _read_alerts(arguments: Namespace) -> None:
     """Deliver the lines of the alert feed to a Parquet table."""
     runner = StreamRunner(arguments.checkpoints, arguments.until_caught_up)
-    records = arguments.alert_feed.stream(_session(), arguments.start_at, runner.checkpoint_root)
+    notes_folder = runner.folder("alert-feed")
+    records = arguments.alert_feed.stream(_session(), arguments.start_at, notes_folder)
     finish(start_line_delivery(runner, records, arguments.output))
 
 
@@ -209,6 +214,7 @@ def _parser() -> ArgumentParser:
     command.add_argument("--min-mean", type=float, default=rule.min_mean)
     command.add_argument("--delay-days", type=int, default=settings.WATERMARK_DELAY_DAYS)
     command.add_argument("--every-seconds", type=int, default=settings.SUMMARY_TRIGGER_SECONDS)
+    command.add_argument("--sound-only", action="store_true", help="skip faulty and future records")
     command.add_argument("--full-titles", action="store_true", help="titles hold unquoted commas")
     command.add_argument("--quoted-alerts", action="store_true", help="write alerts as valid CSV")
 

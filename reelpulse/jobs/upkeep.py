@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelpulse import schemas
 from reelpulse.functions.measures import summed_totals
 from reelpulse.operators.catalog import compare_editions, one_row_per_movie, titles
 from reelpulse.operators.serving import append_outcomes
@@ -14,7 +13,10 @@ from reelpulse.scratch import materialize
 from reelpulse.sinks import UpsertTable
 from reelpulse.sinks.parquet import AppendTable, KeyedTable
 
-_DAILY_TOTALS = f"{schemas.DAILY_TOTALS}, last_delivery_no int"
+_DAILY_TOTALS = (
+    "day date, movie_id bigint, rating_count bigint, rated_count bigint, rating_sum bigint, "
+    "last_delivery_no int"
+)
 
 
 def merge_edition(catalog: KeyedTable, edition: DataFrame) -> DataFrame:

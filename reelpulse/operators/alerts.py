@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelpulse.functions.days import midnight, utc_day
-from reelpulse.functions.measures import mean_of_totals, meets
+from reelpulse.functions.measures import mean_of_totals, meets, summed_totals
 from reelpulse.operators.lookup import lookup
 from reelpulse.operators.records import RATING_COLUMNS, with_time_and
 from reelpulse.operators.sliding import daily_totals, rolled_up_runs, window_runs, windows_of
+from reelpulse.scratch import store
 from reelpulse.settings import AlertRule
 
 
@@ -20,14 +21,25 @@ def find_alerts(ratings: DataFrame, rule: AlertRule) -> DataFrame:
     return windows_of(_alerting_runs(ratings, rule))
 
 
-def alerts_ending_between(
-    daily: DataFrame, rule: AlertRule, after: int | None, until: int
-) -> DataFrame:
-    """From daily totals, the alerts whose windows end in a range of days counted from 1970."""
-    needed = daily.where(F.col("movie_id").isNotNull() & (F.unix_date("day") < until))
-    alerts = windows_of(rolled_up_runs(needed, [rule.window_days]).where(meets(rule)))
-    end = F.unix_date(utc_day("window_end"))
-    return alerts.where(end <= until if after is None else end.between(after + 1, until))
+def alerts_from_daily_totals(daily: DataFrame, rule: AlertRule) -> DataFrame:
+    """`find_alerts` for ratings that are already reduced to partial totals per day and movie."""
+    runs = rolled_up_runs(daily.where(F.col("movie_id").isNotNull()), [rule.window_days])
+    return windows_of(runs.where(meets(rule)))
+
+
+def user_bursts(daily: DataFrame, min_count: int) -> DataFrame:
+    """The users and days with at least `min_count` rows, from totals per day, user and movie."""
+    key = ["day", "user_id"]
+    counted = daily.where(F.col("user_id") != "").groupBy(*key).agg(*summed_totals())
+    bursts = store(counted.where(F.col("rating_count") >= min_count))
+    # Bursts are rare, so only their rows pay for the distinct count.
+    movies = (
+        lookup(daily, bursts.select(*key), key, "semi")
+        .groupBy(*key)
+        .agg(F.count_distinct("movie_id").alias("movie_count"))
+    )
+    window_end = midnight(F.date_add("day", 1)).alias("window_end")
+    return bursts.rows.join(movies, key).select("*", mean_of_totals(), window_end)
 
 
 def with_catalog_entries(alerts: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelpulse.scratch import ScratchTable, materialize, store
@@ -23,7 +22,7 @@ class Lookup:
     with the rows of each hot key salted over several tasks. Adaptive skew handling is not
     enough here, because Spark turns it off in stateful streams and next to aggregations.
 
-    One instance finds the hot keys only once, however often it joins.
+    Finding the hot keys takes one more pass over `rows`, which an instance makes only once.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
@@ -33,7 +32,7 @@ class Lookup:
     def join(self, table: DataFrame | ScratchTable, how: str = "inner") -> DataFrame:
         """Join the rows to `table`; `how` is `inner`, `left`, `semi` or `anti`."""
         stored = table if isinstance(table, ScratchTable) else store(table)
-        if stored.size_in_bytes <= _broadcast_threshold(self._rows.sparkSession):
+        if stored.fits_broadcast:
             return self._rows.join(F.broadcast(stored.rows), self._keys, how)
         # The task number separates even identical rows, and a retried task gets the same one.
         salt = F.spark_partition_id() % F.col("_slices")
@@ -66,9 +65,3 @@ def lookup(
 ) -> DataFrame:
     """Join once; see `Lookup`."""
     return Lookup(rows, keys).join(table, how)
-
-
-def _broadcast_threshold(spark: SparkSession) -> int:
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
-    return int(amount) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)

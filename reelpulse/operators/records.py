@@ -57,6 +57,11 @@ def fault() -> Column:
     )
 
 
+def without_faults(parsed: DataFrame) -> DataFrame:
+    """The sound records. In particular, none of them can close windows with a future date."""
+    return parsed.where(fault().isNull())
+
+
 def with_time_and(ratings: DataFrame, column: str) -> DataFrame:
     """The ratings that have both an event time and a value in `column`."""
     if ratings.isStreaming:

@@ -1,8 +1,9 @@
 """The movies whose audiences overlap most, found exactly.
 
 The overlaps are the product of the sparse user-by-movie matrix with itself. Movies are hashed
-into blocks, and each task multiplies two blocks, so users' pairs of movies are never shuffled and
-only counts that can matter leave a task. Both kinds of hot key get their own exact treatment:
+into blocks, and each task multiplies two blocks: it receives each user's list of movies in either,
+and passes on only the counts that can matter. The work is the sum of the squares of the users'
+numbers of movies, so both kinds of hot key get their own exact treatment:
 
 * Hot movies share a block whose products are split by user and added up afterwards.
 * Hubs, the few users who rate a large part of the catalog, stay out of the product. Each movie
@@ -104,8 +105,8 @@ def _overlaps(views: DataFrame, blocks: int, hot_movies: Sequence[int], needed:
         one, other, shared = left_ids[rows], right_ids[columns], shared[wanted]
         if left_block == right_block:
             one, other, shared = (values[one < other] for values in (one, other, shared))
-        columns = [np.minimum(one, other), np.maximum(one, other), shared]
-        return pa.table(columns, names=["movie_id", "other_movie_id", "shared"])
+        lower, higher = np.minimum(one, other), np.maximum(one, other)
+        return pa.table([lower, higher, shared], names=[*_PAIR, "shared"])
 
     block = F.when(F.col("movie_id").isin(list(hot_movies)), _HOT_BLOCK).otherwise(
         F.pmod(F.xxhash64("movie_id"), blocks)
@@ -154,6 +155,9 @@ def _linked_by_hubs(movies: DataFrame, limit: int, min_shared: int) -> DataFrame
 
 def _neighbours(pairs: DataFrame, movies: ScratchTable, min_shared: int) -> DataFrame:
     """The pairs that share enough users once hubs are counted, in both directions."""
+    if not movies.fits_broadcast:
+        # Salted lookups read their rows more than once.
+        pairs = materialize(pairs)
     others = movies.select(*(F.col(name).alias(f"other_{name}") for name in movies.rows.columns))
     described = lookup(lookup(pairs, movies, ["movie_id"]), others, ["other_movie_id"])
     shared = F.col("shared") + F.bit_count(F.col("hubs").bitwiseAND(F.col("other_hubs")))

@@ -108,7 +108,7 @@ def low_rating_alerts(
     table = work.append_table("low_rating_alerts", schemas.TITLED_ALERTS)
     deliver = live.titled_to_table(table, partial(read_stored_catalog, spark, data_dir))
     ratings = stream_table(spark, data_dir, "ratings")
-    finish(live.start_alerts(work.runner(), ratings, rule, deliver))
+    finish(live.start_alerts(work.runner, ratings, rule, deliver))
     return table.read()
 
 
@@ -116,7 +116,7 @@ def user_burst_alerts(spark: SparkSession, data_dir: str, work_dir: str | None =
     """The alerts that a stream raises for accounts that rate in bulk on one day."""
     work = Workspace(spark, work_dir)
     table = work.append_table("user_bursts", live.USER_BURSTS)
-    finish(live.start_user_bursts(work.runner(), stream_table(spark, data_dir, "ratings"), table))
+    finish(live.start_user_bursts(work.runner, stream_table(spark, data_dir, "ratings"), table))
     return table.read()
 
 

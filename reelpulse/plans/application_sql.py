@@ -8,6 +8,13 @@ SUMMARY_JOB_EARLY = f"SELECT * FROM {sql.titled(sql.window_totals(FEED_RATINGS),
 _CLOSED_TOTALS = sql.window_totals(FEED_RATINGS, closed_by=FEED_RATINGS)
 SUMMARY_JOB_FINAL = f"SELECT * FROM {sql.titled(_CLOSED_TOTALS, CATALOG_FILE)}"
 
+_SOUND = f"""(
+    SELECT * FROM {FEED_RATINGS}
+    WHERE event_time <= appended_at AND movie_id IS NOT NULL AND rating BETWEEN 1 AND 5)"""
+SUMMARY_FINAL_VALIDATED = f"""
+SELECT * FROM {sql.titled(sql.window_totals(_SOUND, closed_by=_SOUND), CATALOG_FILE)}
+"""
+
 _SINCE_DEPLOYMENT = f"(SELECT * FROM {FEED_RATINGS} WHERE appended_at >= TIMESTAMP '2023-07-01')"
 SUMMARY_FROM_FEED_END = f"""
 SELECT * FROM {sql.titled(sql.window_totals(_SINCE_DEPLOYMENT), CATALOG_FILE)}

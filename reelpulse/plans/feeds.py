@@ -30,7 +30,7 @@ def rating_records_quarantine(
     sound = work.append_table("sound_ratings", ingest.SOUND_RATINGS)
     quarantine = work.append_table("quarantine", ingest.QUARANTINE)
     records = stream_table(spark, data_dir, "rating_records")
-    finish(ingest.start_validation(work.runner(), records, sound, quarantine))
+    finish(ingest.start_validation(work.runner, records, sound, quarantine))
     return quarantine.read()
 
 
@@ -59,7 +59,7 @@ def stream_current_ratings(
     work = Workspace(spark, work_dir)
     table = ingest.current_ratings_table(spark, work.path("current_ratings"))
     ratings = stream_table(spark, data_dir, "ratings")
-    finish(ingest.start_current_ratings(work.runner(), ratings, table))
+    finish(ingest.start_current_ratings(work.runner, ratings, table))
     return table.read().drop("delivery_no")
 
 
@@ -67,7 +67,7 @@ def alert_feed_read(spark: SparkSession, data_dir: str, work_dir: str | None = N
     """Every record of the alert feed as a line of text. A second run delivers only new ones."""
     work = Workspace(spark, work_dir)
     records = stream_table(spark, data_dir, "alert_records")
-    finish(ingest.start_line_delivery(work.runner(), records, work.path("alert_lines")))
+    finish(ingest.start_line_delivery(work.runner, records, work.path("alert_lines")))
     return spark.read.schema(ingest.DELIVERED_LINES).parquet(work.path("alert_lines"))
 
 

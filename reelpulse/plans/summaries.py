@@ -89,7 +89,7 @@ def stream_dedup_summary(
     work = Workspace(spark, work_dir)
     table = work.keyed_table("distinct_totals", summary.DISTINCT_TOTALS)
     ratings = parse_records(stream_table(spark, data_dir, "rating_records"))
-    finish(summary.start_distinct_summary(work.runner(), ratings, table))
+    finish(summary.start_distinct_summary(work.runner, ratings, table))
     return table.read()
 
 
@@ -100,7 +100,7 @@ def summary_approx_distinct(
     work = Workspace(spark, work_dir)
     table = work.keyed_table("estimated_totals", summary.ESTIMATED_TOTALS)
     ratings = stream_table(spark, data_dir, "ratings")
-    finish(summary.start_estimated_summary(work.runner(), ratings, table))
+    finish(summary.start_estimated_summary(work.runner, ratings, table))
     return table.read()
 
 
@@ -112,5 +112,5 @@ def stream_leaderboard(
     table = work.keyed_table("leaderboard", summary.LEADERBOARD, ["position"])
     ratings = stream_table(spark, data_dir, "ratings")
     catalog = partial(read_stored_catalog, spark, data_dir)
-    finish(summary.start_leaderboard(work.runner(), ratings, table, catalog))
+    finish(summary.start_leaderboard(work.runner, ratings, table, catalog))
     return table.read()

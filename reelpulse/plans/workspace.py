@@ -4,29 +4,33 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from reelpulse import schemas
 from reelpulse.scratch import scratch_folder
 from reelpulse.sinks.parquet import AppendTable, KeyedTable
-from reelpulse.sources.feeds import FolderFeed
+from reelpulse.sources.feeds import Feed, FeedStart, FolderFeed
 from reelpulse.streaming.runner import StreamRunner
 
 
 class Workspace:
-    """Tables, feeds and checkpoints under `folder`, or under a scratch folder if there is none."""
+    """Tables, feeds and checkpoints under `folder`, or under a scratch folder if there is none.
+
+    Each plan needs a folder of its own. Streams of its `runner` catch up and then stop.
+    """
 
     def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
         self._spark = spark
         self._folder = folder or scratch_folder(spark)
+        self.runner = StreamRunner(self.path("checkpoints"), until_caught_up=True)
 
     def path(self, name: str) -> str:
         """Where something of this name is kept."""
         return f"{self._folder}/{name}"
 
-    def runner(self, *, until_caught_up: bool = True) -> StreamRunner:
-        """Starts streams that resume where they stopped in this workspace."""
-        return StreamRunner(self.path("checkpoints"), until_caught_up)
+    def stream(self, feed: Feed, start_at: FeedStart = "earliest") -> DataFrame:
+        """The records of a feed, from where this workspace first started on it."""
+        return feed.stream(self._spark, start_at, self.runner.folder("rating-feed"))
 
     def feed(self, name: str) -> FolderFeed:
         """A feed, empty at first."""

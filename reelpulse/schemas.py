@@ -21,10 +21,6 @@ SUMMARY = f"window_start bigint, movie_id bigint, title string, {_MEASURES}"
 # The summary as applications read it, with the movie id as decimal text.
 SERVING = f"window_start bigint, movie_id string, title string, {_MEASURES}"
 
-DAILY_TOTALS = (
-    "day date, movie_id bigint, rating_count bigint, rated_count bigint, rating_sum bigint"
-)
-
 _ALERT_KEY = "window_start timestamp, window_end timestamp, movie_id bigint"
 ALERTS = f"{_ALERT_KEY}, rating_count bigint, rating_mean double"
 TITLED_ALERTS = f"{_ALERT_KEY}, title string, rating_count bigint, rating_mean double"

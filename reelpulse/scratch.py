@@ -5,6 +5,7 @@ A written table cuts lineage, outlives any executor and has a known size.
 
 from __future__ import annotations
 
+import re
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -55,9 +56,13 @@ class ScratchTable:
     _folder: storage.OwnFolder
 
     @property
-    def size_in_bytes(self) -> int:
-        """The size of the table's files."""
-        return storage.size_in_bytes(self.rows.sparkSession, self._folder.path)
+    def fits_broadcast(self) -> bool:
+        """Whether the table's files are within the session's broadcast threshold."""
+        spark = self.rows.sparkSession
+        setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+        amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
+        threshold = int(amount) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
+        return storage.size_in_bytes(spark, self._folder.path) <= threshold
 
     def select(self, *columns: Column | str) -> ScratchTable:
         """The same table with fewer or regrouped columns, which its size still bounds."""

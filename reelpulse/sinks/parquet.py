@@ -41,7 +41,7 @@ class _BatchedTable:
         self._spark = spark
         self._path = path.rstrip("/")
         self._markers = f"{self._path}/_commits"
-        self._schema = StructType.fromDDL(schema)
+        self._schema = StructType.fromDDL(schema).toNullable()
         self._own_folders: dict[_Commit, storage.OwnFolder] = {}
 
     @property

@@ -6,8 +6,8 @@ Both kinds are read as `schemas.FEED_RECORDS` and take the text columns `value`
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
 from typing import Literal, Protocol
@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelpulse import schemas, storage
+from reelpulse.operators.lookup import lookup
 from reelpulse.operators.ranking import index_in_task, numbered
-from reelpulse.scratch import scratch_scope
+from reelpulse.scratch import materialize, scratch_scope
 from reelpulse.sources.tables import stream_parquet
 
 # Where a new stream begins: at either end of the feed, or with the records appended from a time on.
@@ -37,11 +38,11 @@ class Feed(Protocol):
     def read(self, spark: SparkSession) -> DataFrame:
         """All records that the feed holds now."""
 
-    def stream(self, spark: SparkSession, start: FeedStart, checkpoint_root: str) -> DataFrame:
-        """The records from `start` on. A restart under the same checkpoints keeps its position."""
+    def stream(self, spark: SparkSession, start: FeedStart, notes_folder: str) -> DataFrame:
+        """The records from `start` on. Given the same folder, a restart keeps that position."""
 
     def append(self, records: DataFrame, order: Sequence[str] = ()) -> None:
-        """Add records. Those of one key keep the order given by the columns in `order`."""
+        """Add records. Those of one key keep the order of the columns in `order`, if any."""
 
 
 @dataclass(frozen=True)
@@ -82,13 +83,14 @@ class KafkaFeed:
         reader = spark.read.format("kafka").options(**self.source_options("earliest"))
         return from_kafka_rows(reader.load())
 
-    def stream(self, spark: SparkSession, start: FeedStart, checkpoint_root: str) -> DataFrame:
+    def stream(self, spark: SparkSession, start: FeedStart, notes_folder: str) -> DataFrame:
         reader = spark.readStream.format("kafka").options(**self.source_options(start))
         return from_kafka_rows(reader.load())
 
     def append(self, records: DataFrame, order: Sequence[str] = ()) -> None:
-        writer = to_kafka_rows(records, order).write.format("kafka").mode("append")
-        writer.options(**self.sink_options()).save()
+        for wave in ordered_waves(records, order) if order else [records]:
+            writer = to_kafka_rows(wave).write.format("kafka").mode("append")
+            writer.options(**self.sink_options()).save()
 
 
 def from_kafka_rows(rows: DataFrame) -> DataFrame:
@@ -102,16 +104,31 @@ def from_kafka_rows(rows: DataFrame) -> DataFrame:
     )
 
 
-def to_kafka_rows(records: DataFrame, order: Sequence[str] = ()) -> DataFrame:
-    """Text records as the Kafka connector takes them.
+def to_kafka_rows(records: DataFrame) -> DataFrame:
+    """Text records as the Kafka connector takes them."""
+    return _encoded(records).select("key", "value")
+
+
+def ordered_waves(
+    records: DataFrame, order: Sequence[str], per_key: int = 10_000_000
+) -> Iterator[DataFrame]:
+    """Arrange keyed records so that sending one wave after another keeps each key in order.
 
-    Kafka keeps the order of a key only if one producer sends all of it, so an ordered write gives
-    each key to one task, which streams it from a sort that can spill. An unordered write is not
-    shuffled at all.
+    Kafka keeps a key's order only from one producer at a time, so within a wave each key has one
+    task. A hot key is cut into waves of `per_key` records, which bounds what that task has to sort
+    and what a retry sends again.
     """
-    if order:
-        records = records.repartition("key").sortWithinPartitions(*order)
-    return _encoded(records).select("key", "value")
+    largest = records.groupBy("key").count().agg(F.max("count")).first()[0] or 0
+    if largest <= per_key:
+        yield records.repartition("key").sortWithinPartitions(*order)
+        return
+    placed = numbered(records, "place", ["key", *order])
+    firsts = placed.groupBy("key").agg(F.min("place").alias("first_place"))
+    # Records without a key find no partner, but they sort first.
+    wave = F.floor((F.col("place") - F.coalesce("first_place", F.lit(0))) / per_key)
+    waves = materialize(lookup(placed, firsts, ["key"], "left").withColumn("wave", wave))
+    for number in range(math.ceil(largest / per_key)):
+        yield waves.where(F.col("wave") == number).repartition("key").sortWithinPartitions("place")
 
 
 @dataclass(frozen=True)
@@ -138,31 +155,23 @@ class FolderFeed:
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(schemas.FEED_RECORDS).parquet(self.path)
 
-    def stream(self, spark: SparkSession, start: FeedStart, checkpoint_root: str) -> DataFrame:
+    def stream(self, spark: SparkSession, start: FeedStart, notes_folder: str) -> DataFrame:
         check_start(start)
         records = stream_parquet(spark, self.path, schemas.FEED_RECORDS, **self.options)
         if start == "earliest":
             return records
         if start == "latest":
-            note = f"{checkpoint_root}/feed-ends/{uuid.uuid5(uuid.NAMESPACE_URL, self.path)}"
-            end = int(storage.remember(spark, note, lambda: str(self._newest_micros(spark))))
-            return records.where(F.col("appended_at") > F.timestamp_micros(F.lit(end)))
+            end = storage.remember(spark, notes_folder, lambda: str(self._newest_micros(spark)))
+            return records.where(F.col("appended_at") > F.timestamp_micros(F.lit(int(end))))
         return records.where(F.col("appended_at") >= F.lit(start))
 
     def append(self, records: DataFrame, order: Sequence[str] = ()) -> None:
         spark = records.sparkSession
-        # One row per partition of the feed.
-        ends = (
-            self.create(spark)
-            .read(spark)
-            .groupBy("partition_no")
-            .agg((F.max("record_offset") + 1).alias("next_offset"))
-        )
+        stored = self.create(spark).read(spark)
         with scratch_scope():
-            placed = _placed(_encoded(records), order)
-            placed.join(F.broadcast(ends), "partition_no", "left").select(
+            _with_positions(_encoded(records), stored, order).select(
                 F.col("partition_no").cast("bigint"),
-                (F.coalesce("next_offset", F.lit(0)) + F.col("index")).alias("record_offset"),
+                "record_offset",
                 F.current_timestamp().alias("appended_at"),
                 F.col("key").alias("record_key"),
                 F.col("value").alias("record_value"),
@@ -173,11 +182,18 @@ class FolderFeed:
         return self.read(spark).agg(newest).first()[0]
 
 
-def _placed(records: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Give each record a `partition_no` and its `index` among the new records there."""
+def _with_positions(records: DataFrame, stored: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Give new records a partition, and offsets that continue those of the stored records."""
+    next_offset = (F.max("record_offset") + 1).alias("next_offset")
     if order:
-        return numbered(records, "index", order).withColumn("partition_no", F.lit(0))
-    return records.withColumns({"partition_no": F.spark_partition_id(), "index": index_in_task()})
+        start = stored.where(F.col("partition_no") == 0).agg(next_offset).first()[0] or 0
+        position = {"partition_no": F.lit(0), "record_offset": F.col("index") + start}
+        return numbered(records, "index", order).withColumns(position)
+    placed = records.withColumns({"partition_no": F.spark_partition_id(), "index": index_in_task()})
+    # The broadcast has one row per partition of the feed.
+    ends = F.broadcast(stored.groupBy("partition_no").agg(next_offset))
+    offset = F.coalesce("next_offset", F.lit(0)) + F.col("index")
+    return placed.join(ends, "partition_no", "left").withColumn("record_offset", offset)
 
 
 def _encoded(records: DataFrame) -> DataFrame:

@@ -7,17 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelpulse import schemas
-from reelpulse.functions.days import utc_day
-from reelpulse.functions.fields import non_empty
 from reelpulse.functions.lines import alert_line
-from reelpulse.functions.measures import mean_of_totals, meets, summed_totals, totals
-from reelpulse.operators.alerts import alerts_ending_between, with_catalog_entries
+from reelpulse.functions.measures import meets
+from reelpulse.operators.alerts import alerts_from_daily_totals, user_bursts, with_catalog_entries
 from reelpulse.operators.catalog import with_title
-from reelpulse.operators.records import with_time_and
 from reelpulse.operators.sliding import streaming_sliding_stats
 from reelpulse.settings import WATERMARK_DELAY_DAYS, AlertRule
 from reelpulse.sinks.parquet import AppendTable
 from reelpulse.sources.feeds import Feed
+from reelpulse.streaming.open_days import start_from_daily_totals
 from reelpulse.streaming.runner import BatchWriter, StreamRunner, unless_empty
 from reelpulse.streaming.summary import CatalogSource
 
@@ -26,11 +24,6 @@ USER_BURSTS = (
 )
 WARNING_EVENTS = f"{schemas.ALERTS}, delivery_no int, event string"
 
-# `judged_until` is the day, counted from 1970, on which the last judged window ended.
-_OPEN_DAYS = f"{schemas.DAILY_TOTALS}, judged_until int"
-# Within one day of event time, small batches are folded together this often.
-_BATCHES_PER_FOLD = 50
-
 _WINDOW_AND_MOVIE = ["window_start", "window_end", "movie_id"]
 
 
@@ -67,35 +60,19 @@ def start_rolled_up_alerts(
 ) -> StreamingQuery:
     """`start_alerts` at a cost that does not grow with the length of the window.
 
-    A batch only adds its daily totals to a table in the checkpoint. When event time reaches a new
-    day, the windows that this closes are rolled up from the table, which is then cut down to the
-    days that open windows still cover. Chaining a daily and a sliding aggregation would not do,
-    as the first would drop the late ratings that the second has to count.
+    Chaining a daily and a sliding aggregation would not do, as the first would drop the late
+    ratings that the second has to count.
     """
-    name = f"rolled-up-alerts-{rule.window_days}d"
-    open_days = AppendTable(ratings.sparkSession, f"{runner.folder(name)}/open-days", _OPEN_DAYS)
-
-    def take_in(rows: DataFrame, batch: str) -> None:
-        # Ratings without a movie stay in, because they too advance event time.
-        arrived = rows.groupBy(utc_day("event_time").alias("day"), "movie_id").agg(*totals())
-        open_days.append(arrived.withColumn("judged_until", F.lit(None)), batch)
-        days = open_days.read()
-        judged_until, closed_until = days.agg(
-            F.max("judged_until"),
-            F.greatest(F.max("judged_until"), F.unix_date(F.max("day")) - delay_days),
-        ).first()
-        if closed_until != judged_until:
-            deliver(alerts_ending_between(days, rule, judged_until, closed_until), batch)
-        elif closed_until is None or open_days.revision % _BATCHES_PER_FOLD:
-            return
-        still_open = days.where(F.unix_date("day") + rule.window_days > closed_until)
-        folded = still_open.groupBy("day", "movie_id").agg(*summed_totals())
-        open_days.replace(folded.withColumn("judged_until", F.lit(closed_until)))
-        open_days.discard_superseded()
-
-    dated = ratings.where(F.col("event_time").isNotNull())
-    needed = dated.select("event_time", "movie_id", "rating")
-    return runner.for_each_batch(name, needed, "append", take_in)
+    return start_from_daily_totals(
+        runner,
+        f"rolled-up-alerts-{rule.window_days}d",
+        ratings,
+        keys=["movie_id"],
+        window_days=rule.window_days,
+        delay_days=delay_days,
+        roll_up=lambda daily: alerts_from_daily_totals(daily, rule),
+        deliver=deliver,
+    )
 
 
 def lines_to_feed(feed: Feed, catalog: CatalogSource, *, quoted: bool = False) -> BatchWriter:
@@ -123,26 +100,20 @@ def start_user_bursts(
 ) -> StreamingQuery:
     """When a day closes, append the users who rated at least `min_count` times on it.
 
-    State is kept per user and movie. A set of movies per user would grow without bound for the
+    Totals are kept per user and movie. A set of movies per user would grow without bound for the
     very accounts that this job looks for.
     """
-    timed = ratings.withWatermark("event_time", f"{delay_days} days")
-    per_user_and_movie = (
-        with_time_and(timed.withColumn("user_id", non_empty("user_id")), "user_id")
-        .groupBy(F.window("event_time", "1 day"), "user_id", "movie_id")
-        .agg(*totals())
+    return start_from_daily_totals(
+        runner,
+        "user-bursts",
+        ratings,
+        keys=["user_id", "movie_id"],
+        window_days=1,
+        delay_days=delay_days,
+        roll_up=lambda daily: user_bursts(daily, min_count),
+        deliver=table.append,
     )
 
-    def write(closed: DataFrame, batch: str) -> None:
-        bursts = (
-            closed.groupBy(utc_day("window.start").alias("day"), "user_id")
-            .agg(F.count("movie_id").alias("movie_count"), *summed_totals())
-            .where(F.col("rating_count") >= min_count)
-        )
-        table.append(bursts.select("*", mean_of_totals()), batch)
-
-    return runner.for_each_batch("user-bursts", per_user_and_movie, "append", write)
-
 
 def start_warnings(
     runner: StreamRunner, ratings: DataFrame, rule: AlertRule, events: AppendTable

@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from reelpulse.operators.records import parse_records
+from reelpulse.operators.records import parse_records, without_faults
 from reelpulse.settings import (
     FREQUENT_ALERTS,
     SUMMARY_TRIGGER_SECONDS,
@@ -43,6 +43,7 @@ class Application:
     start_at: FeedStart = "latest"
     delay_days: int = WATERMARK_DELAY_DAYS
     summary_every_seconds: int = SUMMARY_TRIGGER_SECONDS
+    sound_only: bool = False
     full_titles: bool = False
     quoted_alerts: bool = False
 
@@ -62,8 +63,10 @@ class Application:
         catalog = partial(read_catalog, spark, self.catalog_path, full_titles=self.full_titles)
         # A missing catalog should fail now and not in the first batch.
         catalog()
-        records = self.rating_feed.stream(spark, self.start_at, self.runner.checkpoint_root)
+        records = self.rating_feed.stream(spark, self.start_at, self.runner.folder("rating-feed"))
         ratings = parse_records(records)
+        if self.sound_only:
+            ratings = without_faults(ratings)
         with ExitStack() as on_failure:
             summary = start_summary(
                 self.runner,

@@ -112,6 +112,25 @@ def test_cluster_settings_keep_state_in_rocksdb_across_runs(spark, app, monkeypa
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
+def test_totals_wait_for_a_catalog_that_is_still_empty(spark, app, tmp_path):
+    (tmp_path / "catalog.csv").write_text("")
+    app.run(spark)
+    assert totals(app) == {}
+    (tmp_path / "catalog.csv").write_text("1,2003,Alpha\n")
+    app.rating_feed.append(lines(spark, *MARCH))
+    app.run(spark)
+    assert totals(app) == {W1: 15, W3: 3}
+
+
+def test_a_future_date_closes_no_window_if_only_sound_records_count(spark, app):
+    app = replace(app, mode="final", sound_only=True)
+    app.rating_feed.append(lines(spark, "9999-12-31,1,u1,5", "2024-01-05,1,u1,55"))
+    app.run(spark)
+    app.rating_feed.append(lines(spark, *MARCH))
+    app.run(spark)
+    assert (totals(app), alert_lines(spark, app)) == ({W1: 15}, [FIRST_ALERT, SECOND_ALERT])
+
+
 def test_each_mode_has_its_own_restart_state(spark, app, tmp_path):
     app.rating_feed.append(lines(spark, *MARCH))
     app.run(spark)

@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from reelpulse import schemas
 from reelpulse.operators.feed_audit import offset_gaps
-from reelpulse.sources.feeds import FolderFeed, KafkaFeed, from_kafka_rows, to_kafka_rows
+from reelpulse.sources.feeds import (
+    FolderFeed,
+    KafkaFeed,
+    from_kafka_rows,
+    ordered_waves,
+    to_kafka_rows,
+)
 from reelpulse.streaming.ingest import DELIVERED_LINES, start_line_delivery
 from reelpulse.streaming.runner import StreamRunner, finish
 from tests.builders import bag, lines, table, tuples, utc
@@ -15,7 +21,7 @@ from tests.builders import bag, lines, table, tuples, utc
 
 def deliver(spark, feed, start, folder):
     runner = StreamRunner(str(folder / "checkpoints"), until_caught_up=True)
-    records = feed.stream(spark, start, runner.checkpoint_root)
+    records = feed.stream(spark, start, runner.folder("feed"))
     finish(start_line_delivery(runner, records, str(folder / "lines")))
     delivered = spark.read.schema(DELIVERED_LINES).parquet(str(folder / "lines"))
     return sorted(value for (value,) in tuples(delivered.select("value")))
@@ -79,17 +85,21 @@ def test_kafka_rows_become_feed_records(spark):
     assert tuples(records) == [(2, 9, utc("2024-01-01"), None, b"v")]
 
 
-def test_one_producer_sends_each_kafka_key_in_order(spark):
-    records = spark.range(90, numPartitions=5).select(
-        (F.col("id") % 3).cast("string").alias("key"),
-        F.col("id").cast("string").alias("value"),
-        (-F.col("id")).alias("place"),
-    )
-    sent = tuples(to_kafka_rows(records, ["place"]).withColumn("task", F.spark_partition_id()))
-    for key in range(3):
-        own = [(int(value), task) for name, value, task in sent if int(name) == key]
-        assert [value for value, _ in own] == list(range(key, 90, 3))[::-1]
-        assert len({task for _, task in own}) == 1
+@pytest.mark.parametrize(("per_key", "wave_count"), [(100, 1), (25, 3)])
+def test_one_producer_at_a_time_sends_each_kafka_key_in_order(spark, per_key, wave_count):
+    keys = ["hot", "a", "hot", None, "hot", "hot"] * 15
+    rows = [(key, -index) for index, key in enumerate(keys)]
+    records = table(spark, "key string, turn int", rows).repartition(5)
+    waves = [
+        tuples(wave.select("key", "turn", F.spark_partition_id()))
+        for wave in ordered_waves(records, ["turn"], per_key)
+    ]
+    assert len(waves) == wave_count
+    for key in set(keys):
+        own = [[(turn, task) for name, turn, task in wave if name == key] for wave in waves]
+        assert all(len(part) <= per_key and len({task for _, task in part}) <= 1 for part in own)
+        sent = [turn for part in own for turn, _ in part]
+        assert sent == sorted(turn for name, turn in rows if name == key)
 
 
 def test_unkeyed_kafka_rows_are_utf8(spark):
