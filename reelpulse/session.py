@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
-from threading import RLock
 
 from pyspark.sql import SparkSession
 
@@ -22,8 +21,6 @@ _DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
-_settings_lock = RLock()
-
 
 def build_session(
     name: str = "reelpulse", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -43,17 +40,16 @@ def session_settings(
     spark: SparkSession, required: Mapping[str, str], preferred: Mapping[str, str] | None = None
 ) -> Iterator[None]:
     """Change settings inside the block. The `preferred` ones yield to what the user has set."""
-    with _settings_lock:
-        before = {key: spark.conf.get(key, None) for key in {**(preferred or {}), **required}}
-        changes = {key: value for key, value in (preferred or {}).items() if before[key] is None}
-        changes.update(required)
-        try:
-            for key, value in changes.items():
-                spark.conf.set(key, value)
-            yield
-        finally:
-            for key in changes:
-                if before[key] is None:
-                    spark.conf.unset(key)
-                else:
-                    spark.conf.set(key, before[key])
+    before = {key: spark.conf.get(key, None) for key in {**(preferred or {}), **required}}
+    changes = {key: value for key, value in (preferred or {}).items() if before[key] is None}
+    changes.update(required)
+    try:
+        for key, value in changes.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key in changes:
+            if before[key] is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, before[key])

@@ -39,17 +39,12 @@ def start_validation(
 ) -> StreamingQuery:
     """Put each rating record either into the table of sound ratings or into the quarantine."""
     judged = parse_records(records).withColumn("reason", fault())
-    is_sound = F.col("reason").isNull()
-    faulty_value = F.when(~is_sound, F.col("value")).alias("value")
-    needed = judged.select(*schemas.RECORD_POSITION, *RATING_COLUMNS, "reason", faulty_value)
+    needed = judged.select(*schemas.RECORD_POSITION, *RATING_COLUMNS, "reason", "value")
 
     def write(rows: DataFrame, batch: str) -> None:
-        rows.persist()
-        try:
-            sound.append(rows.where(is_sound), batch)
-            quarantine.append(rows.where(~is_sound), batch)
-        finally:
-            rows.unpersist()
+        # The batch is read twice rather than cached, since a first batch may be the whole feed.
+        sound.append(rows.where(F.col("reason").isNull()), batch)
+        quarantine.append(rows.where(F.col("reason").isNotNull()), batch)
 
     return runner.for_each_batch("validation", needed, "append", write)
 

@@ -7,6 +7,7 @@ import time
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -46,6 +47,8 @@ _PREFERRED_LOCALLY = {
 _POLL_SECONDS = 1
 _REPORT_SECONDS = 30
 
+_starting = Lock()
+
 
 @dataclass(frozen=True)
 class StreamRunner:
@@ -101,7 +104,7 @@ class StreamRunner:
             writer = writer.trigger(processingTime=f"{every_seconds} seconds")
         writer = writer.queryName(self._identity(spark, name))
         # A query copies the session's settings when it starts.
-        with session_settings(spark, _REQUIRED, _preferred_settings(spark)):
+        with _starting, session_settings(spark, _REQUIRED, _preferred_settings(spark)):
             return writer.start(checkpointLocation=self.folder(name))
 
     def _identity(self, spark: SparkSession, name: str) -> str:

@@ -15,6 +15,8 @@ def spark():
         # Far from UTC and with daylight saving, since no result may depend on the zone.
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.driver.memory": "4g",
+        # Some tests lose shuffle output far more often than a cluster would.
+        "spark.stage.maxConsecutiveAttempts": "100",
         "spark.ui.showConsoleProgress": "false",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
