@@ -35,8 +35,9 @@ from reelpulse.sinks import UpsertTable
 from reelpulse.sinks.database import Database, DatabaseTable
 from reelpulse.sinks.parquet import KeyedTable
 from reelpulse.sources.feeds import Feed, FeedStart, FolderFeed, KafkaFeed, check_start
+from reelpulse.sources.rating_files import stream_data_lines
 from reelpulse.streaming.application import Application
-from reelpulse.streaming.ingest import start_line_delivery
+from reelpulse.streaming.ingest import start_file_load, start_line_delivery
 from reelpulse.streaming.runner import StreamRunner, finish
 
 _PLAN_MODULES = (
@@ -87,7 +88,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("reelpulse").setLevel(logging.INFO)
     try:
         arguments.command(arguments)
-    except ValueError as error:
+    except (ValueError, FileNotFoundError) as error:
         parser.error(str(error))
 
 
@@ -100,7 +101,7 @@ def _run(arguments: Namespace) -> None:
         rating_feed=arguments.rating_feed,
         alert_feed=arguments.alert_feed,
         serving_table=_serving_table(spark, arguments),
-        runner=StreamRunner(arguments.checkpoints, arguments.until_caught_up),
+        runner=_runner(arguments),
         mode=arguments.mode,
         alert_rule=rule,
         start_at=arguments.start_at,
@@ -122,6 +123,12 @@ def _publish(arguments: Namespace) -> None:
     publish_files(_session(), arguments.files, arguments.rating_feed)
 
 
+def _load(arguments: Namespace) -> None:
+    """Watch a folder of rating files, and append each file once to a typed Parquet table."""
+    lines = stream_data_lines(_session(), arguments.files)
+    finish(start_file_load(_runner(arguments), lines, arguments.output))
+
+
 def _report(arguments: Namespace) -> None:
     """Print the newest rows of the serving table."""
     table = _serving_table(_session(), arguments)
@@ -132,7 +139,7 @@ def _report(arguments: Namespace) -> None:
 
 def _read_alerts(arguments: Namespace) -> None:
     """Deliver the lines of the alert feed to a Parquet table."""
-    runner = StreamRunner(arguments.checkpoints, arguments.until_caught_up)
+    runner = _runner(arguments)
     notes_folder = runner.folder("alert-feed")
     records = arguments.alert_feed.stream(_session(), arguments.start_at, notes_folder)
     finish(start_line_delivery(runner, records, arguments.output))
@@ -169,6 +176,10 @@ def _session() -> SparkSession:
     return SparkSession.getActiveSession() or build_session()
 
 
+def _runner(arguments: Namespace) -> StreamRunner:
+    return StreamRunner(arguments.checkpoints, arguments.until_caught_up)
+
+
 def _serving_table(spark: SparkSession, arguments: Namespace) -> UpsertTable:
     if not arguments.serving_table.startswith("jdbc:"):
         return KeyedTable(spark, arguments.serving_table, schemas.SUMMARY, schemas.SUMMARY_KEY)
@@ -191,8 +202,10 @@ def _parser() -> ArgumentParser:
 
     stream = ArgumentParser(add_help=False)
     stream.add_argument("--checkpoints", required=True, metavar="FOLDER", help="state for restarts")
-    stream.add_argument("--start-at", type=parse_start, default="latest", help=parse_start.__doc__)
-    stream.add_argument("--until-caught-up", action="store_true", help="stop at the feed's end")
+    stream.add_argument("--until-caught-up", action="store_true", help="stop at the input's end")
+
+    start = ArgumentParser(add_help=False)
+    start.add_argument("--start-at", type=parse_start, default="latest", help=parse_start.__doc__)
 
     parser = ArgumentParser(prog="reelpulse", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -204,7 +217,7 @@ def _parser() -> ArgumentParser:
         return command
 
     rule = settings.FREQUENT_ALERTS
-    command = add("run", _run, table, stream)
+    command = add("run", _run, table, stream, start)
     command.add_argument("--catalog", required=True, metavar="FILE")
     command.add_argument("--rating-feed", **feed)
     command.add_argument("--alert-feed", **feed)
@@ -222,9 +235,13 @@ def _parser() -> ArgumentParser:
     command.add_argument("--files", required=True, metavar="FOLDER")
     command.add_argument("--rating-feed", **feed)
 
+    command = add("load", _load, stream)
+    command.add_argument("--files", required=True, metavar="FOLDER")
+    command.add_argument("--output", required=True, metavar="FOLDER")
+
     add("report", _report, table).add_argument("--rows", type=int, default=settings.REPORT_ROWS)
 
-    command = add("read-alerts", _read_alerts, stream)
+    command = add("read-alerts", _read_alerts, stream, start)
     command.add_argument("--alert-feed", **feed)
     command.add_argument("--output", required=True, metavar="FOLDER")
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from reelpulse.settings import SUMMARY_WINDOW_DAYS
 
 SECONDS_PER_DAY = 86_400
+WINDOW_SECONDS = SUMMARY_WINDOW_DAYS * SECONDS_PER_DAY
 
 
 def utc_day(instant: Column | str) -> Column:

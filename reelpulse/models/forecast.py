@@ -13,13 +13,12 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelpulse.functions.days import SECONDS_PER_DAY, days_before, window_start
+from reelpulse.functions.days import WINDOW_SECONDS, days_before, window_start
 from reelpulse.models import HeldOutError
 from reelpulse.operators.records import with_time_and
 from reelpulse.scratch import materialize
-from reelpulse.settings import SUMMARY_WINDOW_DAYS, WATERMARK_DELAY_DAYS
+from reelpulse.settings import WATERMARK_DELAY_DAYS
 
-_WINDOW_SECONDS = SUMMARY_WINDOW_DAYS * SECONDS_PER_DAY
 _REWEIGHTINGS = 3
 
 
@@ -31,12 +30,12 @@ def forecast_newest_window(
     The error is compared with that of repeating the previous window's count.
     """
     oldest_open = window_start(days_before(F.max("event_time"), WATERMARK_DELAY_DAYS))
-    span = ratings.agg(window_start(F.min("event_time")), oldest_open - _WINDOW_SECONDS).first()
+    span = ratings.agg(window_start(F.min("event_time")), oldest_open - WINDOW_SECONDS).first()
     first, target = (start or 0 for start in span)
-    depth = min(max((target - first) // _WINDOW_SECONDS, 1), history_windows)
+    depth = min(max((target - first) // WINDOW_SECONDS, 1), history_windows)
 
     # Column `ago_k` counts the ratings k windows before the target.
-    ago = ((target - window_start("event_time")) / _WINDOW_SECONDS).cast("bigint")
+    ago = ((target - window_start("event_time")) / WINDOW_SECONDS).cast("bigint")
     history = materialize(
         with_time_and(ratings, "movie_id")
         .select("movie_id", ago.alias("ago"))

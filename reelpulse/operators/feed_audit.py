@@ -43,9 +43,11 @@ def reconcile_files(file_lines: DataFrame, records: DataFrame) -> DataFrame:
     headers = file_lines.groupBy("file_name").agg(
         F.min_by("line_text", "line_no").alias("value"), F.lit(-1).alias("copies")
     )
+    # Spark would add the null test to only one of this table's two uses, and so compute it twice.
     in_files = (
         file_lines.select("file_name", value, F.lit(1).alias("copies"))
         .unionByName(headers)
+        .where(F.col("value").isNotNull())
         .groupBy("file_name", "value")
         .agg(F.sum("copies").alias("copies"))
     )

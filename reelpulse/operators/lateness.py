@@ -12,9 +12,10 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelpulse.functions.days import days_before, window_end, window_start
+from reelpulse.functions.days import days_before, utc_day, window_end, window_start
 from reelpulse.operators.lookup import lookup
 from reelpulse.operators.records import with_time_and
+from reelpulse.scratch import materialize
 from reelpulse.settings import SUMMARY_WINDOW_DAYS, WATERMARK_DELAY_DAYS
 
 
@@ -39,12 +40,12 @@ def losses_by_delay(
 ) -> DataFrame:
     """How many dated ratings would be late, for every tumbling window length and delay in days."""
     # Windows end at midnight, so the ratings of one day and delivery are late together.
-    day_start = F.timestamp_seconds(window_start("event_time", 1)).alias("event_time")
-    days = (
-        _with_time_seen(ratings.where(F.col("event_time").isNotNull()), ratings)
-        .groupBy("seen_until", day_start)
-        .agg(F.count("*").alias("rows"))
+    arrivals = materialize(
+        ratings.groupBy("delivery_no", utc_day("event_time").alias("day")).agg(
+            F.count("event_time").alias("rows"), F.max("event_time").alias("event_time")
+        )
     )
+    days = _with_time_seen(arrivals, arrivals)
 
     def rows_where(condition: Column) -> Column:
         return F.coalesce(F.sum(F.when(condition, F.col("rows"))), F.lit(0))

@@ -20,6 +20,9 @@ TABLE_SCHEMAS = {
     "alert_records": schemas.FEED_RECORDS,
 }
 
+# By default a file stream silently skips new files that are a week older than the newest it saw.
+FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps a table."""
@@ -43,7 +46,7 @@ def stream_parquet(spark: SparkSession, path: str, schema: str, **options: str)
     # Spark streams a single file only through a pattern, so the last letter becomes one.
     path = path.rstrip("/")
     pattern = f"{as_pattern(path[:-1])}[{as_pattern(path[-1])}]"
-    return spark.readStream.schema(schema).options(**options).parquet(pattern)
+    return spark.readStream.schema(schema).options(**FILES_OF_ANY_AGE | options).parquet(pattern)
 
 
 def read_stored_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

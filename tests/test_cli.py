@@ -26,7 +26,9 @@ def test_from_files_to_the_report_and_the_alert_lines(spark, tmp_path, capsys):
         f"--serving-table @table --full-titles --quoted-alerts {resumable}"
     )
     command(f"read-alerts --alert-feed @alerts --output @lines {resumable}")
+    command("load --files @files --output @typed --checkpoints @checkpoints --until-caught-up")
 
+    assert spark.read.parquet(str(tmp_path / "typed")).count() == 3
     assert command("compact @table") == []
     assert command("report --serving-table @table") == [
         "2023-DECEMBER-19 - 2024-JANUARY-18 \t Alpha, Part Two(1) \t 2 \t 9 \t 2"

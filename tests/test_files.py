@@ -1,6 +1,7 @@
 """Rating files and the catalog file, as real text files."""
 
 import gzip
+import os
 
 import pytest
 
@@ -84,6 +85,8 @@ def test_a_watched_folder_loads_each_file_once_across_restarts(spark, folder, tm
     table_folder = str(tmp_path / "table")
     for run in range(2):
         (folder / f"new-{run}.csv").write_text("header\n2024-02-01,5,u5,5\n")
+        # Files can be moved in long after they were written.
+        os.utime(folder / f"new-{run}.csv", (1e9, 1e9))
         finish(start_file_load(runner, stream_data_lines(spark, str(folder)), table_folder))
     manifest = file_manifest(spark.read.parquet(table_folder))
     assert {row[0]: row[1:3] for row in tuples(manifest)} == {
