@@ -32,7 +32,13 @@ def shared_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty shared folder that lasts until its scope, or else the application, ends."""
-    return _new_folder(spark).path
+    folder = storage.OwnFolder(spark, shared_root(spark), "reelpulse-")
+    storage.make_folder(spark, folder.path)
+    folder.remove_on_exit()
+    scoped = _scoped.get()
+    if scoped is not None:
+        scoped.append(folder)
+    return folder.path
 
 
 @contextmanager
@@ -53,7 +59,7 @@ class ScratchTable:
     """Rows that have been computed and written once."""
 
     rows: DataFrame
-    _folder: storage.OwnFolder
+    path: str
 
     @property
     def fits_broadcast(self) -> bool:
@@ -62,35 +68,21 @@ class ScratchTable:
         setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
         amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
         threshold = int(amount) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
-        return storage.size_in_bytes(spark, self._folder.path) <= threshold
+        return storage.size_in_bytes(spark, self.path) <= threshold
 
     def select(self, *columns: Column | str) -> ScratchTable:
         """The same table with fewer or regrouped columns, which its size still bounds."""
-        return ScratchTable(self.rows.select(*columns), self._folder)
-
-    def discard(self) -> None:
-        """Free the space now. Nothing that is still to be computed may depend on the rows."""
-        self._folder.remove()
+        return ScratchTable(self.rows.select(*columns), self.path)
 
 
 def store(rows: DataFrame) -> ScratchTable:
     """Compute `rows` now and keep them in a scratch folder."""
     spark = rows.sparkSession
-    folder = _new_folder(spark)
-    rows.write.mode("append").parquet(folder.path)
-    return ScratchTable(spark.read.schema(rows.schema).parquet(folder.path), folder)
+    path = scratch_folder(spark)
+    rows.write.mode("append").parquet(path)
+    return ScratchTable(spark.read.schema(rows.schema).parquet(path), path)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """The same rows, read back from a scratch folder."""
     return store(rows).rows
-
-
-def _new_folder(spark: SparkSession) -> storage.OwnFolder:
-    folder = storage.OwnFolder(spark, shared_root(spark), "reelpulse-")
-    storage.make_folder(spark, folder.path)
-    folder.remove_on_exit()
-    scoped = _scoped.get()
-    if scoped is not None:
-        scoped.append(folder)
-    return folder
