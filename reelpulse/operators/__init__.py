@@ -1 +1,5 @@
-"""Transformations from DataFrames to DataFrames. They know no input or output locations."""
+"""Transformations from DataFrames to DataFrames.
+
+They know no input or output locations. Most are lazy; those that need a size or reuse a result
+compute it at once, into a scratch table.
+"""

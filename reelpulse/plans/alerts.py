@@ -11,7 +11,7 @@ from reelpulse.functions.lines import alert_line
 from reelpulse.operators import alerts
 from reelpulse.operators.estimates import window_count_percentiles
 from reelpulse.operators.sliding import sliding_stats
-from reelpulse.plans.workspace import Workspace
+from reelpulse.plans.workspace import Workspace, archive_deliveries
 from reelpulse.scratch import materialize
 from reelpulse.settings import (
     FREQUENT_ALERTS,
@@ -23,7 +23,6 @@ from reelpulse.settings import (
 from reelpulse.sinks.parquet import write_table
 from reelpulse.sources.tables import read_stored_catalog, read_table, stream_table
 from reelpulse.streaming import alerts as live
-from reelpulse.streaming.replay import Deliveries
 from reelpulse.streaming.runner import finish
 
 # The settings that the tuning plans try.
@@ -125,7 +124,7 @@ def provisional_alerts(
 ) -> DataFrame:
     """The warnings raised on open windows when the archive is replayed, and whether each held."""
     events = Workspace(spark).append_table("warning_events", live.WARNING_EVENTS)
-    deliveries = Deliveries(read_table(spark, data_dir, "ratings").drop("user_id"))
+    deliveries = archive_deliveries(spark, data_dir)
     deliveries.replay(partial(live.start_warnings, rule=rule, events=events))
     return live.standing_warnings(events.read())
 

@@ -8,11 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelpulse import schemas
 from reelpulse.operators.lateness import corrections, delivery_progress, losses_by_delay
-from reelpulse.plans.workspace import Workspace
+from reelpulse.plans.workspace import Workspace, archive_deliveries
 from reelpulse.settings import QUIET_ALERTS, SUMMARY_WINDOW_DAYS, AlertRule, Mode
 from reelpulse.sources.tables import read_table
 from reelpulse.streaming.alerts import start_alerts
-from reelpulse.streaming.replay import Deliveries
 from reelpulse.streaming.summary import start_summary
 
 # The windows of daily alerts and of summaries, and the delays that are tried for both, in days.
@@ -50,13 +49,13 @@ def alerts_late_drop(
 ) -> DataFrame:
     """The alerts of a replay by delivery, where a late rating counts in its open windows only."""
     table = Workspace(spark).append_table("alerts", schemas.ALERTS)
-    deliveries = Deliveries(read_table(spark, data_dir, "ratings").drop("user_id"))
+    deliveries = archive_deliveries(spark, data_dir)
     deliveries.replay(partial(start_alerts, rule=rule, deliver=table.append))
     return table.read()
 
 
 def _replay_summary(spark: SparkSession, data_dir: str, mode: Mode) -> DataFrame:
     table = Workspace(spark).keyed_table("totals", schemas.WINDOW_TOTALS)
-    deliveries = Deliveries(read_table(spark, data_dir, "ratings").drop("user_id"))
+    deliveries = archive_deliveries(spark, data_dir)
     deliveries.replay(partial(start_summary, table=table, mode=mode, every_seconds=0))
     return table.read()

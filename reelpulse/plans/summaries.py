@@ -11,10 +11,9 @@ from reelpulse.jobs.upkeep import daily_totals_table, merge_delivery
 from reelpulse.operators.records import parse_records
 from reelpulse.operators.summary import most_rated, rating_summary, totals_by_decade
 from reelpulse.plans.catalog import movie_catalog_load
-from reelpulse.plans.workspace import Workspace
+from reelpulse.plans.workspace import Workspace, archive_deliveries
 from reelpulse.sources.tables import read_stored_catalog, read_table, stream_table
 from reelpulse.streaming import summary
-from reelpulse.streaming.replay import Deliveries
 from reelpulse.streaming.runner import finish
 
 
@@ -52,7 +51,7 @@ def daily_totals_merge(
     The last delivery is offered twice, as it would be by a retried load, and still counts once.
     """
     table = daily_totals_table(spark, Workspace(spark, work_dir).path("daily_totals"))
-    deliveries = Deliveries(read_table(spark, data_dir, "ratings").drop("user_id"))
+    deliveries = archive_deliveries(spark, data_dir)
     for number in deliveries.numbers + deliveries.numbers[-1:]:
         merge_delivery(table, deliveries.read(number), number)
     return table.read()
@@ -61,7 +60,7 @@ def daily_totals_merge(
 def summary_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every revision that the early summary emits when the archive is replayed by delivery."""
     changelog = Workspace(spark).append_table("changelog", summary.CHANGELOG)
-    deliveries = Deliveries(read_table(spark, data_dir, "ratings").drop("user_id"))
+    deliveries = archive_deliveries(spark, data_dir)
     catalog = partial(read_stored_catalog, spark, data_dir)
     deliveries.replay(partial(summary.start_changelog, changelog=changelog, catalog=catalog))
     return changelog.read()
@@ -72,7 +71,7 @@ def summary_catalog_switch(
 ) -> DataFrame:
     """The early summary of a replay during which the catalog file replaces the stored catalog."""
     table = Workspace(spark).keyed_table("serving", schemas.SUMMARY)
-    deliveries = Deliveries(read_table(spark, data_dir, "ratings").drop("user_id"))
+    deliveries = archive_deliveries(spark, data_dir)
 
     def catalog() -> DataFrame:
         is_old = deliveries.current <= last_with_stored_catalog

@@ -1,4 +1,4 @@
-"""The folder in which a plan keeps what it writes."""
+"""What the plans share: the folder in which one keeps its output, and the archive by delivery."""
 
 from __future__ import annotations
 
@@ -10,6 +10,8 @@ from reelpulse import schemas
 from reelpulse.scratch import scratch_folder
 from reelpulse.sinks.parquet import AppendTable, KeyedTable
 from reelpulse.sources.feeds import Feed, FeedStart, FolderFeed
+from reelpulse.sources.tables import read_table
+from reelpulse.streaming.replay import Deliveries
 from reelpulse.streaming.runner import StreamRunner
 
 
@@ -45,3 +47,8 @@ class Workspace:
     ) -> KeyedTable:
         """A keyed table, empty at first; by default its key is the window and the movie."""
         return KeyedTable(self._spark, self.path(name), schema, keys)
+
+
+def archive_deliveries(spark: SparkSession, data_dir: str) -> Deliveries:
+    """The rating archive by delivery. User ids are its widest column, and no replay needs them."""
+    return Deliveries(read_table(spark, data_dir, "ratings").drop("user_id"))

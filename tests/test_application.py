@@ -2,6 +2,7 @@
 
 import threading
 from dataclasses import replace
+from datetime import date
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from reelpulse import AlertRule, schemas
 from reelpulse.operators.records import decode_records
 from reelpulse.sinks.database import DatabaseTable, embedded_database
-from reelpulse.sinks.parquet import KeyedTable
+from reelpulse.sinks.parquet import AppendTable, KeyedTable
 from reelpulse.sources.feeds import FolderFeed
 from reelpulse.streaming import runner
 from reelpulse.streaming.application import Application
@@ -101,6 +102,27 @@ def test_alerts_survive_a_crash_at_least_once(spark, app, window_days):
     assert alert_lines(spark, app) == sorted(2 * before_the_crash)
 
 
+def test_long_windows_span_a_restart_and_closed_days_are_forgotten(spark, app):
+    app = replace(app, alert_rule=AlertRule(window_days=5, min_count=4, min_mean=1))
+    app.run(spark)
+    # The first line is late for its own day, but the window from 1 January is still open.
+    app.rating_feed.append(lines(spark, "2024-01-01,1,u5,2", "2024-03-01,1,u1,3"))
+    app.run(spark)
+    assert alert_lines(spark, app) == ["2024-01-01 00:00:00,2024-01-06 00:00:00,Alpha,4,3.0"]
+    folder = f"{app.runner.folder('rolled-up-alerts-5d')}/open-days"
+    assert tuples(AppendTable(spark, folder, "day date").read()) == [(date(2024, 3, 1),)]
+
+
+def test_the_summary_runs_every_twenty_seconds_and_the_alerts_back_to_back(spark, app, tmp_path):
+    silent = FolderFeed(str(tmp_path / "silent")).create(spark)
+    endless = StreamRunner(app.runner.checkpoint_root)
+    queries = replace(app, rating_feed=silent, runner=endless).start(spark)
+    intervals = [query._jsq.streamingQuery().trigger().intervalMs() for query in queries]
+    for query in queries:
+        query.stop()
+    assert intervals == [20_000, 0]
+
+
 def test_cluster_settings_keep_state_in_rocksdb_across_runs(spark, app, monkeypatch):
     monkeypatch.setattr(runner, "is_local", lambda session: False)
     app.run(spark)
