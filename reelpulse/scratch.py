@@ -11,13 +11,18 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reelpulse import storage
-from reelpulse.session import is_local
+from reelpulse.session import is_local, session_settings
 
 _scoped: ContextVar[list[storage.OwnFolder] | None] = ContextVar("scoped", default=None)
+# Once a table is written, nothing reads the shuffles that made it, so they can free their disk.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -63,23 +68,48 @@ class ScratchTable:
 
     @property
     def fits_broadcast(self) -> bool:
-        """Whether the table's files are within the session's broadcast threshold."""
+        """Whether the table is within the session's broadcast threshold, on disk and in memory."""
         spark = self.rows.sparkSession
         setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
         amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
         threshold = int(amount) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
-        return storage.size_in_bytes(spark, self.path) <= threshold
+        on_disk = storage.size_in_bytes(spark, self.path)
+        return on_disk <= threshold and self._bytes_in_memory <= threshold
+
+    @cached_property
+    def _bytes_in_memory(self) -> int:
+        """Rows times their width. Parquet can be smaller than that by a factor of thousands."""
+        width = _width(F.struct("*"), self.rows.schema)
+        return self.rows.coalesce(1).agg(F.sum(width)).first()[0] or 0
 
     def select(self, *columns: Column | str) -> ScratchTable:
         """The same table with fewer or regrouped columns, which its size still bounds."""
         return ScratchTable(self.rows.select(*columns), self.path)
 
 
+def _width(value: Column, kind: T.DataType) -> Column:
+    """About the bytes that a value takes in Spark's row format: a slot of 8, and its content."""
+    slot = F.lit(8).cast("long")
+    match kind:
+        case T.StructType():
+            return sum((_width(value[field.name], field.dataType) for field in kind), slot)
+        case T.MapType():
+            keys = _width(F.map_keys(value), T.ArrayType(kind.keyType))
+            return keys + _width(F.map_values(value), T.ArrayType(kind.valueType))
+        case T.ArrayType():
+            items = F.aggregate(value, slot, lambda sum_, item: sum_ + _width(item, kind.elementType))
+            return F.coalesce(items, slot)
+        case T.StringType() | T.BinaryType():
+            return F.coalesce(slot + F.octet_length(value), slot)
+    return slot
+
+
 def store(rows: DataFrame) -> ScratchTable:
     """Compute `rows` now and keep them in a scratch folder."""
     spark = rows.sparkSession
     path = scratch_folder(spark)
-    rows.write.mode("append").parquet(path)
+    with session_settings(spark, _FREE_SHUFFLES):
+        rows.write.mode("append").parquet(path)
     return ScratchTable(spark.read.schema(rows.schema).parquet(path), path)
 
 
