@@ -7,10 +7,15 @@ from pyspark.sql import functions as F
 
 from reelpulse.llm.columns import in_fold
 from reelpulse.llm.decontamination import decontaminate
+from reelpulse.llm.jaccard_join import similarity_classes
+from reelpulse.llm.language_id import fit_language_identifier
+from reelpulse.llm.language_model import fit_ngram_model, score_texts
 from reelpulse.llm.licenses import scan_licenses
 from reelpulse.llm.mixing import cyclic_weights, measure_documents, plan_mix
 from reelpulse.llm.personal_data import SEED_KINDS, find_personal_data
+from reelpulse.llm.pivot_search import quantized, top_k_search
 from reelpulse.llm.quality import document_statistics, fit_quality_model
+from reelpulse.llm.substring_dedup import remove_repeats
 from reelpulse.llm.tables import read_corpus_table
 from reelpulse.scratch import materialize
 
@@ -18,6 +23,33 @@ MIN_QUALITY = 0.3
 SOURCE_WEIGHTS = (1, 2, 3)
 
 
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the least id it reaches through texts sharing 75% of their 5-word shingles."""
+    return similarity_classes(read_corpus_table(spark, data_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth embedding: the five others with the highest quantised inner product."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    vectors = embeddings.select("vec_id", quantized("embedding").alias("vector"))
+    return top_k_search(vectors, vectors.where(F.col("vec_id") % 50 == 0))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its log10 probability under a model learned without the held-out seventh."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    model = fit_ngram_model(docs.where(~in_fold(7, 2)))
+    return score_texts(docs, model).select(
+        "doc_id",
+        in_fold(7, 2).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: how many of its words lie in 10-word windows of which benchmark items."""
     docs = read_corpus_table(spark, data_dir, "documents")
@@ -32,6 +64,25 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def language_guesses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its likeliest language, learned without the held-out fifth."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    guesses = fit_language_identifier(docs.where(~in_fold(5, 0))).identify(docs)
+    held_out = in_fold(5, 0).alias("held_out")
+    return guesses.select("doc_id", held_out, "lang_pred", "score", "cross_entropy", "rejected")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: what is cut because an earlier one holds the same 50 bytes, and what is left."""
+    return remove_repeats(read_corpus_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: the licenses that it cites, and how complete its best notice is."""
     docs = read_corpus_table(spark, data_dir, "documents")
