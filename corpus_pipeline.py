@@ -4,10 +4,14 @@ Each stage takes the session, all that the stage before it kept, and the data fo
 the quality labels and the benchmark. It returns the columns of `documents` and drops any others.
 The last one repeats documents for further epochs and adds the column `epoch`. An empty table
 passes through every stage.
+
+Usage: spark-submit corpus_pipeline.py DATA_FOLDER NEW_OUTPUT_FOLDER
 """
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +23,7 @@ from reelpulse.llm.quality import document_statistics, fit_quality_model
 from reelpulse.llm.queries import MIN_QUALITY, SOURCE_WEIGHTS, training_labels
 from reelpulse.llm.tables import COLUMNS, read_corpus_table
 from reelpulse.scratch import materialize
+from reelpulse.session import build_session
 
 DOCUMENT = COLUMNS["documents"]
 
@@ -42,13 +47,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents without benchmark text; what surrounds an item may give its answer away."""
+    """Drop whole documents with benchmark text, as what surrounds an item may hold its answer."""
     checked = decontaminate(docs, read_corpus_table(spark, sf_dir, "benchmark"), keep=DOCUMENT)
     return checked.where(F.col("n_hit") == 0).select(*DOCUMENT)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data with placeholders. All rows stay, and those without any are unchanged."""
+    """Replace personal data with placeholders. All rows stay, clean ones unchanged."""
     n_chars = F.when(F.size("spans") > 0, F.length("redacted")).otherwise(F.col("n_chars"))
     found = find_personal_data(docs, keep=[name for name in DOCUMENT if name != "text"])
     return found.withColumns({"text": F.col("redacted"), "n_chars": n_chars}).select(*DOCUMENT)
@@ -76,3 +81,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Write the training mix as a new Parquet table."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("data", help="the folder with documents, labels and benchmark")
+    parser.add_argument("output", help="a folder that does not exist yet")
+    arguments = parser.parse_args()
+    run(build_session("corpus-pipeline"), arguments.data).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()

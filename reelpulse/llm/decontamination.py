@@ -98,7 +98,9 @@ def decontaminate(
     marked = docs.select(with_text).withColumns(nothing_yet)
     for remaining in reversed(range(blocks)):
         block = items.where(spread(blocks, "item_id", "text") == remaining).toArrow()
-        search = partial(_search_shard, docs.sparkSession.sparkContext.broadcast(_phrases(block, window)))
+        search = partial(
+            _search_shard, docs.sparkSession.sparkContext.broadcast(_phrases(block, window))
+        )
         columns = with_text if remaining else kept
         marked = annotate(marked, search, _SCHEMA, columns, ["text", *nothing_yet], shard_bytes)
         marked = materialize(marked) if remaining else marked

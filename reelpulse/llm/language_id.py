@@ -48,7 +48,9 @@ _FOLD = np.array([_folded(unit) for unit in range(1 << _UNIT_BITS)], "<u2")
 def character_grams(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The n-gram that ends at each character, runs of spaces as one; and the texts' offsets."""
     texts, margin = Texts.of(column), _ORDER - 1
-    strings = (texts.data[start:end].decode(errors="replace") for start, end in pairwise(texts.offsets))
+    strings = (
+        texts.data[start:end].decode(errors="replace") for start, end in pairwise(texts.offsets)
+    )
     encoded = [f"{' ' * margin}{text} ".encode("utf-16-le") for text in strings]
     units = _FOLD.take(np.frombuffer(b"".join(encoded), "<u2"))
     offsets = arrays.offsets_of([len(text) // 2 for text in encoded])
@@ -159,7 +161,9 @@ def fit_language_identifier(
     can_spare = F.col("lang").isin([lang for lang, size in sizes if size >= _LEAST_TEXTS_TO_SPARE])
     calibrates = can_spare & (spread(_CALIBRATE_EVERY, "text") == 0)
 
-    counts = labelled.where(~calibrates).mapInArrow(_count_grams, "lang string, gram long, count long")
+    counts = labelled.where(~calibrates).mapInArrow(
+        _count_grams, "lang string, gram long, count long"
+    )
     entries = _kneser_ney(counts, max_ngrams // max(len(languages), 1))
     models = tuple(CharacterModel.of(entries[entries["lang"] == lang]) for lang in languages)
     limits = np.full((len(languages), len(_LENGTH_BANDS) + 1), np.inf)
@@ -181,7 +185,9 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang in batch["lang"].unique():
             grams, _ = character_grams(batch["text"].filter(pc.equal(batch["lang"], lang)))
             grams, counts = np.unique(grams.view(np.int64), return_counts=True)
-            yield pa.record_batch({"lang": pa.repeat(lang, len(grams)), "gram": grams, "count": counts})
+            yield pa.record_batch(
+                {"lang": pa.repeat(lang, len(grams)), "gram": grams, "count": counts}
+            )
 
 
 def _kneser_ney(counts: DataFrame, limit: int) -> pd.DataFrame:
@@ -228,4 +234,6 @@ def _limit(histogram: pd.DataFrame, rate: float) -> float:
         return bits[np.searchsorted(counts.cumsum(), place)]
     if len(bits) < 3:
         return math.inf
-    return np.average(bits, weights=counts) + math.sqrt(np.cov(bits, fweights=counts) * (1 / rate - 1))
+    return np.average(bits, weights=counts) + math.sqrt(
+        np.cov(bits, fweights=counts) * (1 / rate - 1)
+    )

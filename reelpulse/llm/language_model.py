@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelpulse.llm import arrays
-from reelpulse.llm.columns import carried, spread, total_bytes
+from reelpulse.llm.columns import carried, row_key, spread, total_bytes
 from reelpulse.llm.exchange import bucket_of, from_bundle, group_count, pack, unpack
 from reelpulse.llm.log_frequency_filter import LEVEL_COUNTS, LogFrequencyFilter, build_shard
 from reelpulse.llm.texts import Texts, annotate, as_lists, in_slices
@@ -103,7 +103,7 @@ def score_texts(
     context = docs.sparkSession.sparkContext
     frequent = context.broadcast(_frequent_tokens(model, broadcast_bytes // 8 // 16))
     scorer = _Scorer(model.order, model.add_one_total, context_weight, context_prior, frequent)
-    rows = docs.select(F.struct(*carried(keep, _RESULTS)).alias("row"), "text")
+    rows = docs.select(F.struct(*carried(keep, _RESULTS)).alias("row"), "doc_id", "text")
     probe = _probe_broadcast if model.filter_bytes <= broadcast_bytes else _probe_shards
     scored = probe(rows, model, scorer).withColumn("row_no", F.monotonically_increasing_id())
     scored = materialize(scored)
@@ -234,7 +234,7 @@ def _probe_shards(rows: DataFrame, model: NgramModel, scorer: _Scorer) -> DataFr
         levels_of = partial(arrays.look_up, distinct_keys(bundle), levels)
         return pa.table([bundle["row"], *scorer.columns(bundle["text"], levels_of)], names=names)
 
-    bundle = spread(group_count(total_bytes(rows), _GROUP_BYTES), "text", F.spark_partition_id())
+    bundle = spread(group_count(total_bytes(rows), _GROUP_BYTES), row_key())
     bundles = rows.withColumn("bundle", bundle).groupBy("bundle")
     probes = bundles.applyInArrow(ask, "shard long, keys binary, bundle long").groupBy("shard")
     answers = probes.cogroup(model.shards.select("shard", "words").groupBy("shard"))

@@ -34,7 +34,9 @@ def measure_documents(docs: DataFrame, quality: Column | None = None) -> DataFra
     """
     words = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(r"[^\x20\x09-\x0D]+"), 0)
     given = [] if quality is None else [quality.cast("double").alias("quality")]
-    rows = docs.select("doc_id", "source", _identity().alias("identity"), words.alias("words"), *given)
+    rows = docs.select(
+        "doc_id", "source", _identity().alias("identity"), words.alias("words"), *given
+    )
     size = F.size("words").cast("long")
     if quality is None:
         variety = F.try_divide(F.log1p(F.size(F.array_distinct("words"))), F.log1p(size))

@@ -31,6 +31,7 @@ _FORMS = {
 KINDS = tuple(_FORMS)
 SEED_KINDS = KINDS[:-1]
 _CONTEXT_CHARS = 48
+_SETTLED = 0.01
 _UTF32_MARK = b"\x00\x00\xfe\xff"
 
 
@@ -102,7 +103,9 @@ def _mentions(docs: DataFrame) -> DataFrame:
         for kind, form in enumerate(_FORMS.values())
     )
     scanned = docs.where(F.col("text").rlike("[0-9@]"))
-    scanned = scanned.select(row_key().alias("row"), "text").select("row", F.inline(F.array(*scans)))
+    scanned = scanned.select(row_key().alias("row"), "text").select(
+        "row", F.inline(F.array(*scans))
+    )
     after = F.slice("before", 2, F.size("value")).alias("after")
     matches = scanned.select("row", "kind", F.posexplode(F.arrays_zip("value", "before", after)))
     left = _words(F.right("col.before", F.lit(_CONTEXT_CHARS)))
@@ -114,7 +117,9 @@ def _mentions(docs: DataFrame) -> DataFrame:
         "pos",
         "col.value",
         (F.length("col.before") + F.length("col.value")).alias("advance"),
-        F.array(*(F.lower(F.try_element_at(words, F.lit(at))) for words, at in around)).alias("context"),
+        F.array(
+            *(F.lower(F.try_element_at(words, F.lit(at))) for words, at in around)
+        ).alias("context"),
     )
     # The matches and the gaps between them tile the text, so their lengths add up to positions.
     end = F.sum("advance").over(Window.partitionBy("row", "kind").orderBy("pos"))
@@ -124,7 +129,9 @@ def _mentions(docs: DataFrame) -> DataFrame:
     )
     in_text = Window.partitionBy("row")
     last_end = F.max(F.when(F.col("is_seed"), F.col("end"))).over(in_text.orderBy("start"))
-    next_start = F.min(F.when(F.col("is_seed"), F.col("start"))).over(in_text.orderBy(F.desc("start")))
+    next_start = F.min(F.when(F.col("is_seed"), F.col("start"))).over(
+        in_text.orderBy(F.desc("start"))
+    )
     on_seed = F.coalesce((last_end > F.col("start")) | (next_start < F.col("end")), F.lit(False))
     free = placed.withColumn("on_seed", on_seed).where(F.col("is_seed") | ~F.col("on_seed"))
     return free.select("row", "kind", "start", "end", "value", "is_seed", "context")
@@ -178,11 +185,11 @@ def _pattern_graph(mentions: DataFrame, cues: DataFrame) -> DataFrame:
 
 
 def _trusted_values(mentions: DataFrame, cues: DataFrame, bootstrap: Bootstrap) -> DataFrame:
-    """Pass trust from values to patterns and back, until no further value gains any."""
+    """Pass trust from values to patterns and back, until it stops growing."""
     graph = materialize(_pattern_graph(mentions, cues))
     seeds = mentions.where("is_seed").select("value", F.lit(1.0).alias("trust"))
     trusted = materialize(seeds.distinct())
-    known = trusted.count()
+    total = trusted.count()
     for _ in range(bootstrap.iterations):
         scores = graph.join(trusted, "value", "left").groupBy("pattern")
         accepted = scores.agg(
@@ -197,8 +204,8 @@ def _trusted_values(mentions: DataFrame, cues: DataFrame, bootstrap: Bootstrap)
         offers = offers.select("value", (F.col("confidence") * bootstrap.decay).alias("trust"))
         best = trusted.union(offers).groupBy("value").agg(F.max("trust").alias("trust"))
         trusted = materialize(best)
-        known, known_before = trusted.count(), known
-        if known == known_before:
+        total, before = trusted.agg(F.sum("trust")).first()[0] or 0, total
+        if total - before < _SETTLED:
             break
     return trusted
 

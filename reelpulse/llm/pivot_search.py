@@ -36,7 +36,10 @@ def quantized(embedding: Column | str, scale: float = 256.0) -> Column:
     limit = F.lit(2.0**62)
     return F.when(
         finite,
-        F.transform(embedding, lambda x: F.floor(F.greatest(F.least(x.cast("double") * scale, limit), -limit))),
+        F.transform(
+            embedding,
+            lambda x: F.floor(F.greatest(F.least(x.cast("double") * scale, limit), -limit)),
+        ),
     )
 
 
@@ -70,7 +73,9 @@ def top_k_search(
     blocks = [count * width // block_values + 1 for count, _ in shapes]
     names, tiled = ("query_block", "vector_block"), []
     for own, other in ((0, 1), (1, 0)):
-        rows = _with_distances(sides[own], pivots).withColumn(names[own], spread(blocks[own], "vec_id"))
+        rows = _with_distances(sides[own], pivots).withColumn(
+            names[own], spread(blocks[own], "vec_id")
+        )
         every_block = F.sequence(F.lit(0).cast("long"), F.lit(blocks[other] - 1))
         tiled.append(rows.withColumn(names[other], F.explode(every_block)).groupBy(*names))
     found = tiled[0].cogroup(tiled[1]).applyInArrow(

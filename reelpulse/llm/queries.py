@@ -73,7 +73,7 @@ def language_guesses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: what is cut because an earlier one holds the same 50 bytes, and what is left."""
+    """Per document: what is cut as an earlier one holds the same 50 bytes, and what is left."""
     return remove_repeats(read_corpus_table(spark, data_dir, "documents")).select(
         "doc_id",
         "n_bytes",
@@ -104,7 +104,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: its personal data as `kind:start:end`, with counts and a digest of the seeds."""
+    """Per document: personal data as `kind:start:end`, with counts and a digest of the seeds."""
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span.kind.isin(*kinds))
@@ -130,5 +130,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: the probability that it is good, learned without the held-out fifth."""
     statistics = materialize(document_statistics(read_corpus_table(spark, data_dir, "documents")))
     model = fit_quality_model(statistics, training_labels(spark, data_dir))
-    scored = statistics.select("doc_id", in_fold(5, 0).alias("held_out"), model.score().alias("score"))
+    scored = statistics.select(
+        "doc_id", in_fold(5, 0).alias("held_out"), model.score().alias("score")
+    )
     return scored.withColumn("predicted", (F.col("score") >= MIN_QUALITY).cast("int"))

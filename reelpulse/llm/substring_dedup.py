@@ -88,7 +88,9 @@ def _covered(texts: DataFrame, router: _Router, shard_bytes: int) -> DataFrame:
     inside = _covered_in_passages(passages, router, shard_bytes).withColumnRenamed("key", "passage")
     found = later.select(*_IDENTITY, "offset", F.lit(0).alias("start"), F.col("size").alias("end"))
     found = found.union(excerpts.join(inside, ["rank", "passage"]).select(found.columns))
-    return found.select(*_IDENTITY, *((F.col("offset") + F.col(at)).alias(at) for at in ("start", "end")))
+    return found.select(
+        *_IDENTITY, *((F.col("offset") + F.col(at)).alias(at) for at in ("start", "end"))
+    )
 
 
 def _covered_in_passages(passages: DataFrame, router: _Router, shard_bytes: int) -> DataFrame:
@@ -107,7 +109,9 @@ def _covered_in_passages(passages: DataFrame, router: _Router, shard_bytes: int)
     crowded = homes.where(F.col("size") > shard_bytes)
     exact = _Router(router.window, anchor=router.window, home_bytes=64)
     again = materialize(passages.join(crowded, "home", "semi").select(*_IDENTITY, "text"))
-    return indexed(passages.join(crowded, "home", "anti")).union(_covered(again, exact, shard_bytes))
+    return indexed(passages.join(crowded, "home", "anti")).union(
+        _covered(again, exact, shard_bytes)
+    )
 
 
 @dataclass(frozen=True)

@@ -28,9 +28,13 @@ def prose(count: int, seed: int, **options: str) -> str:
 
 def documents(spark, rows, more: str = ""):
     """A table of (doc_id, text, *more) rows in three partitions, with clashing extra columns."""
-    schema = pa.schema([("doc_id", pa.int64()), *((name, pa.string()) for name in ["text", *more.split()])])
+    schema = pa.schema(
+        [("doc_id", pa.int64()), *((name, pa.string()) for name in ["text", *more.split()])]
+    )
     table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
-    return spark.createDataFrame(table).repartition(3).withColumns(dict.fromkeys(CLASHING, F.lit("x")))
+    return spark.createDataFrame(table).repartition(3).withColumns(
+        dict.fromkeys(CLASHING, F.lit("x"))
+    )
 
 
 def in_any_order(rows) -> list[tuple]:

@@ -45,17 +45,32 @@ def test_dense_overlaps_in_any_shards_and_blocks(spark, options):
     generator = random.Random(0)
 
     def text(least, most):
-        return " ".join(generator.choices(["a", "B", "b,", "ç", "4"], k=generator.randint(least, most)))
+        return " ".join(
+            generator.choices(["a", "B", "b,", "ç", "4"], k=generator.randint(least, most))
+        )
 
     rows, items = [(n, text(0, 90)) for n in range(60)], [(n, text(3, 9)) for n in range(14)]
     assert_like_brute_force(spark, rows, items, window=5, **options)
 
 
 def test_spans_are_merged_and_cut_from_the_text(spark):
-    rows = [(1, "Größe: ONE two, three four; five six. End"), (2, "one two three"), (3, None), (4, "one two")]
+    rows = [
+        (1, "Größe: ONE two, three four; five six. End"),
+        (2, "one two three"),
+        (3, None),
+        (4, "one two"),
+    ]
     items = [(7, "one two three four"), (8, "five six")]
     found = search(spark, rows, items, window=3, keep=["doc_id", "spans", "score"])
-    assert found.columns == ["doc_id", "score", "n_words", "n_hit", "item_ids", "spans", "clean_text"]
+    assert found.columns == [
+        "doc_id",
+        "score",
+        "n_words",
+        "n_hit",
+        "item_ids",
+        "spans",
+        "clean_text",
+    ]
     assert in_any_order(found.select("doc_id", "spans", "clean_text").collect()) == [
         (1, [(9, 38)], "Größe: . End"),
         (2, [(0, 13)], ""),
@@ -67,12 +82,29 @@ def test_spans_are_merged_and_cut_from_the_text(spark):
 def test_odd_rows(spark):
     item = prose(18, 0)
     half = item.split()[:9], item.split()[9:]
-    texts = [None, "", "...", *map(" ".join, half), f"{prose(50_000, 1)} {item.upper()}", "x " * 30_000]
+    texts = [
+        None,
+        "",
+        "...",
+        *map(" ".join, half),
+        f"{prose(50_000, 1)} {item.upper()}",
+        "x " * 30_000,
+    ]
     rows = [*enumerate(texts), (None, item), (9, item), (9, item), (10, "y" * 200_000)]
-    items = [(1, item), (1, item), (10, item), (2, None), (3, "?!"), (None, "x x"), (9, "unseen " * 12)]
+    items = [
+        (1, item),
+        (1, item),
+        (10, item),
+        (2, None),
+        (3, "?!"),
+        (None, "x x"),
+        (9, "unseen " * 12),
+    ]
     assert_like_brute_force(spark, rows, items)
 
 
-@pytest.mark.parametrize("rows, items", [([], [(1, "a")]), ([(1, "a")], []), ([(1, None)], [(1, "")])])
+@pytest.mark.parametrize(
+    "rows, items", [([], [(1, "a")]), ([(1, "a")], []), ([(1, None)], [(1, "")])]
+)
 def test_empty_tables(spark, rows, items):
     assert_like_brute_force(spark, rows, items)

@@ -35,7 +35,9 @@ def next_character_total(model, context):
 
 
 def test_held_out_texts_are_recognised_and_seldom_rejected(spark, identifier):
-    found = identifier.identify(documents(spark, sample(range(2000, 2300)), "lang"), ["lang"]).collect()
+    found = identifier.identify(
+        documents(spark, sample(range(2000, 2300)), "lang"), ["lang"]
+    ).collect()
     assert all(row.lang_pred == row.lang and row.score > 0.99 for row in found)
     assert 0 < np.mean([row.rejected for row in found]) < 0.08
 

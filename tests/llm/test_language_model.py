@@ -9,7 +9,12 @@ import pytest
 
 from reelpulse.llm import arrays
 from reelpulse.llm.language_model import fit_ngram_model, score_texts
-from reelpulse.llm.log_frequency_filter import LEVEL_COUNTS, LogFrequencyFilter, build_shard, quantize
+from reelpulse.llm.log_frequency_filter import (
+    LEVEL_COUNTS,
+    LogFrequencyFilter,
+    build_shard,
+    quantize,
+)
 from tests.llm.corpus import documents, in_any_order, prose
 
 
@@ -73,7 +78,12 @@ def test_scores_follow_the_same_model_with_exact_counts(spark):
 
 def test_odd_rows_score_alike_with_and_without_broadcasts(spark, without_broadcasts):
     texts = [None, "", " \n", "The THE the É é", "a\x0bb\xa0c", prose(60_000, 0), "z" * 100_000]
-    rows = [*enumerate(texts), (None, "the end"), (3, texts[3]), *((n, prose(40, n)) for n in range(10, 40))]
+    rows = [
+        *enumerate(texts),
+        (None, "the end"),
+        (3, texts[3]),
+        *((n, prose(40, n)) for n in range(10, 40)),
+    ]
     model = fit_ngram_model(documents(spark, rows[:-10]))
     broadcast, routed = (
         in_any_order(score_texts(documents(spark, rows), model, broadcast_bytes=limit).collect())

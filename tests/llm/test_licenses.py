@@ -35,7 +35,12 @@ def test_containment_is_exact_and_scattered_phrases_do_not_count(spark):
         template[:11] + words(80, 0) + template[10:],
         template[::-1],
     ]
-    templates = [("Own", " ".join(template)), ("Short", "term1 term2"), ("None", None), ("Tie", " ".join(template))]
+    templates = [
+        ("Own", " ".join(template)),
+        ("Short", "term1 term2"),
+        ("None", None),
+        ("Tie", " ".join(template)),
+    ]
     found = scan(spark, list(enumerate(map(" ".join, texts))), templates=templates, block_chars=200)
     assert found == [(0, "Own", 0.95), (0, "Tie", 0.95), (1, "Own", 0.8), (1, "Tie", 0.8)]
 
@@ -43,7 +48,15 @@ def test_containment_is_exact_and_scattered_phrases_do_not_count(spark):
 def test_odd_rows(spark):
     notice = "Released under the MIT License."
     both = f"{prose(60_000, 0)} {notice} All rights reserved. {notice}"
-    rows = [(1, None), (2, ""), (3, "license"), (4, both), (5, notice), (5, notice), (None, notice * 2000)]
+    rows = [
+        (1, None),
+        (2, ""),
+        (3, "license"),
+        (4, both),
+        (5, notice),
+        (5, notice),
+        (None, notice * 2000),
+    ]
     assert scan(spark, rows) == [
         (4, "LicenseRef-All-Rights-Reserved", 1.0),
         (4, "MIT", 1.0),

@@ -19,7 +19,9 @@ def test_excess_is_shared_again_and_epochs_come_before_the_draw(spark, without_b
     # By code point the weights are Z 1, a 2, é 3 and null 1. First é is full, and then a.
     counts = {"Z": 150, "a": 23, "é": 2, None: 35}
     sources = [source for source, count in counts.items() for _ in range(count)]
-    docs = documents(spark, [(n, prose(10, n), source) for n, source in enumerate(sources)], "source")
+    docs = documents(
+        spark, [(n, prose(10, n), source) for n, source in enumerate(sources)], "source"
+    )
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         plan = planned(docs).collect()
     for source, target in {"Z": 675, "a": 690, "é": 60, None: 675}.items():
@@ -40,7 +42,12 @@ def test_documents_are_drawn_by_their_quality(spark):
 
 
 def test_odd_rows_and_the_mixed_corpus(spark):
-    rows = [(1, None, "empty"), (2, " ", "empty"), (3, prose(50_000, 0), "long"), (None, "a b", None)]
+    rows = [
+        (1, None, "empty"),
+        (2, " ", "empty"),
+        (3, prose(50_000, 0), "long"),
+        (None, "a b", None),
+    ]
     rows += [(4, "one two\x0bthree", "same")] * 30
     docs = documents(spark, rows, "source")
     plan = planned(docs)
@@ -57,8 +64,12 @@ def test_odd_rows_and_the_mixed_corpus(spark):
 
 
 def test_a_source_without_weight_gives_nothing(spark):
-    measured = measure_documents(documents(spark, [(1, "a b", "kept"), (2, "c d", "other")], "source"))
-    weights = spark.createDataFrame([("kept", 1.0), ("absent", 5.0)], "source string, weight double")
+    measured = measure_documents(
+        documents(spark, [(1, "a b", "kept"), (2, "c d", "other")], "source")
+    )
+    weights = spark.createDataFrame(
+        [("kept", 1.0), ("absent", 5.0)], "source string, weight double"
+    )
     assert dict(plan_mix(measured, weights).select("doc_id", "taken").collect()) == {1: 4, 2: 0}
 
 

@@ -15,7 +15,9 @@ def digits(text):
 
 
 def is_card(text):
-    weighed = (sum(divmod(digit << place % 2, 10)) for place, digit in enumerate(digits(text)[::-1]))
+    weighed = (
+        sum(divmod(digit << place % 2, 10)) for place, digit in enumerate(digits(text)[::-1])
+    )
     return 14 <= len(digits(text)) <= 19 and sum(weighed) % 10 == 0
 
 
@@ -38,12 +40,14 @@ def seeds(text):
 
 
 def test_seeds_equal_the_plain_rules_on_tangled_text(spark):
-    pieces = "a@b.example _ @ . . - + +1 ( ) 0 25 256 007 10.0.0.1 é 😀 x 4111111111111111 555-0100".split()
-    pieces += [" ", " ", "\n", "4111 1111-1111 1111", "+1 (202) 555-0100"]
+    pieces = "a@b.example _ @ . . - + +1 ( ) 0 25 256 007 10.0.0.1 é 😀 x 555-0100".split()
+    pieces += [" ", " ", "\n", "4111111111111111", "4111 1111-1111 1111", "+1 (202) 555-0100"]
     generator = random.Random(0)
     rows = [(n, "".join(generator.choices(pieces, k=25))) for n in range(600)]
     found = find_personal_data(documents(spark, rows)).collect()
-    found = {row.doc_id: [tuple(span) for span in row.spans if span.kind != DISCOVERED] for row in found}
+    found = {
+        row.doc_id: [tuple(span) for span in row.spans if span.kind != DISCOVERED] for row in found
+    }
     assert found == {n: seeds(text) for n, text in rows}
 
 
@@ -51,13 +55,25 @@ def test_patterns_discover_identifiers_which_then_teach_new_patterns(spark, with
     notes = [f"reach member u{n}@mail.example today" for n in range(12)]
     notes += [f"reach member KD-7{n:04} today" for n in range(6)]
     notes += [f"badge KD-7{n:04} scanned" for n in range(6)]
-    notes += ["badge ZZ90909 scanned", "ZZ90909", "the part AB-12345 broke", "reach member services today"]
+    notes += [
+        "badge ZZ90909 scanned",
+        "ZZ90909",
+        "the part AB-12345 broke",
+        "reach member services today",
+    ]
     notes += [f"the x{n}@mail.example" for n in range(6)] + ["the 2024-01-02", "the " * 3000]
-    docs = documents(spark, [(n, f"{prose(9, n)} {note} {prose(9, -n)}") for n, note in enumerate(notes)])
+    docs = documents(
+        spark, [(n, f"{prose(9, n)} {note} {prose(9, -n)}") for n, note in enumerate(notes)]
+    )
 
     def discovered(**options):
         rows = find_personal_data(docs, Bootstrap(**options), ["text"]).collect()
-        return sorted(row.text[start:end] for row in rows for kind, start, end in row.spans if kind == DISCOVERED)
+        return sorted(
+            row.text[start:end]
+            for row in rows
+            for kind, start, end in row.spans
+            if kind == DISCOVERED
+        )
 
     first = sorted([f"KD-7{n:04}" for n in range(6)] * 2)
     assert discovered(iterations=1) == first
@@ -65,7 +81,7 @@ def test_patterns_discover_identifiers_which_then_teach_new_patterns(spark, with
 
 
 def test_odd_rows_and_redaction(spark):
-    mixed = "﻿😀 a@b.example﻿, +1 10.20.30.40 5 é"
+    mixed = "\ufeff😀 a@b.example\ufeff, +1 10.20.30.40 5 é"
     runs = f"{'7' * 200_000} {'a' * 200_000} @ {'1-' * 100_000}"
     rows = [(1, None), (2, ""), (3, mixed), (3, mixed), (3, "other"), (None, "10.0.0.1"), (4, runs)]
     found = find_personal_data(documents(spark, [*rows, (5, "é a@b.example" * 20_000)]))
@@ -73,7 +89,7 @@ def test_odd_rows_and_redaction(spark):
         [
             (1, None),
             (2, ""),
-            *[(3, "﻿😀 [EMAIL]﻿, [PHONE] é")] * 2,
+            *[(3, "\ufeff😀 [EMAIL]\ufeff, [PHONE] é")] * 2,
             (3, "other"),
             (None, "[IP]"),
             (4, runs),

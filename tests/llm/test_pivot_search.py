@@ -9,13 +9,17 @@ from reelpulse.llm.pivot_search import PivotTable, distances_to, quantized, top_
 
 def brute_force(rows, queries, k=5):
     for query_id, query in queries:
-        products = ((sum(a * b for a, b in zip(query, vector)), n) for n, vector in rows if n != query_id)
+        products = (
+            (sum(a * b for a, b in zip(query, vector)), n) for n, vector in rows if n != query_id
+        )
         scores = sorted((-max(min(score, 2**63 - 1), -(2**63)), n) for score, n in products)
         yield from ((query_id, rank, n, -score) for rank, (score, n) in enumerate(scores[:k], 1))
 
 
 def search(spark, rows, queries, **options):
-    tables = (spark.createDataFrame(side, "vec_id long, vector array<long>") for side in (rows, queries))
+    tables = (
+        spark.createDataFrame(side, "vec_id long, vector array<long>") for side in (rows, queries)
+    )
     clashing = dict.fromkeys(("score", "rank", "query_id", "distances"), F.lit("x"))
     found = top_k_search(*(table.withColumns(clashing) for table in tables), **options)
     return sorted(map(tuple, found.collect()))
@@ -53,6 +57,13 @@ def test_no_candidates(spark, rows, queries):
 
 
 def test_quantising_rounds_down_and_refuses_what_is_not_finite(spark):
-    rows = [([0.5, -0.001, 0.0],), ([1.0, None],), ([float("nan")],), ([float("-inf")],), (None,), ([3e38],)]
+    rows = [
+        ([0.5, -0.001, 0.0],),
+        ([1.0, None],),
+        ([float("nan")],),
+        ([float("-inf")],),
+        (None,),
+        ([3e38],),
+    ]
     found = spark.createDataFrame(rows, "embedding array<float>").select(quantized("embedding"))
     assert [row[0] for row in found.collect()] == [[128, -1, 0], None, None, None, None, [2**62]]

@@ -22,7 +22,9 @@ def labelled(seeds):
 
 def fit(spark, rows, labels, **options):
     statistics = document_statistics(documents(spark, rows))
-    return fit_quality_model(statistics, spark.createDataFrame(labels, "doc_id long, quality int"), **options)
+    return fit_quality_model(
+        statistics, spark.createDataFrame(labels, "doc_id long, quality int"), **options
+    )
 
 
 def scores(spark, model, rows):
@@ -45,8 +47,12 @@ def test_held_out_documents_are_sorted_rightly(spark, model):
 def test_scores_equal_the_textbook_discriminant(spark):
     generator = np.random.default_rng(0)
     labels = np.arange(300) % 3 > 0
-    points = generator.normal(0.2 * labels[:, None], 1 + 0.2 * labels[:, None], (300, len(STATISTICS)))
-    table = spark.createDataFrame(enumerate(points.tolist()), "doc_id long, statistics array<double>")
+    points = generator.normal(
+        0.2 * labels[:, None], 1 + 0.2 * labels[:, None], (300, len(STATISTICS))
+    )
+    table = spark.createDataFrame(
+        enumerate(points.tolist()), "doc_id long, statistics array<double>"
+    )
     known = spark.createDataFrame(enumerate(map(int, labels)), "doc_id long, quality int")
     model = fit_quality_model(table, known, pooling=0.2, shrinkage=0.1)
 
@@ -64,14 +70,26 @@ def test_scores_equal_the_textbook_discriminant(spark):
 
 
 def test_odd_rows_get_probabilities(spark, model):
-    rows = [(1, None), (2, ""), (3, " "), (4, "é" * 300_000), (5, prose(80_000, 1)), (None, "a"), (None, "a")]
+    rows = [
+        (1, None),
+        (2, ""),
+        (3, " "),
+        (4, "é" * 300_000),
+        (5, prose(80_000, 1)),
+        (None, "a"),
+        (None, "a"),
+    ]
     found = scores(spark, model, rows)
     assert len(found) == len(rows) and all(0 <= score <= 1 for _, score in found)
     assert dict(found)[1] == dict(found)[2]
     assert scores(spark, model, []) == []
 
 
-@pytest.mark.parametrize("labels, score", [([], 0.5), ([(1, 1), (2, 1)], 0.75), ([(1, 0), (2, 1)], 0.5)])
+@pytest.mark.parametrize(
+    "labels, score", [([], 0.5), ([(1, 1), (2, 1)], 0.75), ([(1, 0), (2, 1)], 0.5)]
+)
 def test_labels_that_separate_nothing(spark, labels, score):
     rows = [(1, "the same"), (2, "the same")]
-    assert [found for _, found in scores(spark, fit(spark, rows, labels), rows)] == pytest.approx([score] * 2)
+    assert [
+        found for _, found in scores(spark, fit(spark, rows, labels), rows)
+    ] == pytest.approx([score] * 2)

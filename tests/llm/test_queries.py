@@ -15,6 +15,7 @@ from tests.comparison import assert_same_rows, data_folder, to_arrow
 from tests.llm.corpus import documents
 from tests.llm.test_personal_data import seeds
 from tests.llm.test_substring_dedup import brute_force
+from tests.test_lost_executors import repeated_losses
 
 
 @pytest.fixture(scope="module")
@@ -38,7 +39,9 @@ def table(data_dir, name):
 def test_query_equals_its_sql(spark, data_dir, query, statement):
     with duckdb.connect() as connection:
         for name in COLUMNS:
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{table_path(data_dir, name)}'")
+            connection.execute(
+                f"CREATE VIEW {name} AS SELECT * FROM '{table_path(data_dir, name)}'"
+            )
         assert_same_rows(to_arrow(query(spark, data_dir)), pa.table(connection.sql(statement)))
 
 
@@ -49,6 +52,15 @@ def test_repeated_passages(spark, data_dir):
     assert found == {n: (size, size - len(kept), spans) for n, size, spans, kept in expected}
 
 
+@pytest.mark.parametrize(
+    "query", [queries.near_duplicate_classes, queries.repeated_passages, queries.source_mix]
+)
+def test_results_survive_lost_shuffle_output(spark, query):
+    expected = sorted(query(spark, data_folder("sf0.001")).collect())
+    with repeated_losses(spark, every_seconds=2.5):
+        assert sorted(query(spark, data_folder("sf0.001")).collect()) == expected
+
+
 def test_personal_data_spans_hold_all_seeds(spark, data_dir):
     texts = table(data_dir, "documents").set_index("doc_id").text
     for row in queries.personal_data_spans(spark, data_dir).collect():
@@ -59,9 +71,13 @@ def test_personal_data_spans_hold_all_seeds(spark, data_dir):
 
 def test_held_out_accuracy(spark, data_dir):
     def held_out(query, name):
-        return query(spark, data_dir).where("held_out").toArrow().to_pandas().merge(table(data_dir, name))
+        return query(spark, data_dir).where("held_out").toArrow().to_pandas().merge(
+            table(data_dir, name)
+        )
 
-    quality, language = held_out(queries.quality_scores, "labels"), held_out(queries.language_guesses, "documents")
+    quality, language = held_out(queries.quality_scores, "labels"), held_out(
+        queries.language_guesses, "documents"
+    )
     assert (quality.predicted == quality.quality).mean() > 0.95
     assert (language.lang_pred == language.lang).mean() > 0.98
     scores = held_out(queries.language_model_scores, "documents")
@@ -71,7 +87,11 @@ def test_held_out_accuracy(spark, data_dir):
 def test_each_stage_catches_its_case_and_spares_the_rest(spark, data_dir):
     given = table(data_dir, "documents").merge(table(data_dir, "labels"))
     good = given[(given.quality == 1) & (given.lang == "en") & given.n_chars.between(1500, 4000)]
-    fresh = [" ".join(text.split()[::-1]) for text in good.text.unique() if not any(map(str.isdigit, text))]
+    fresh = [
+        " ".join(text.split()[::-1])
+        for text in good.text.unique()
+        if not any(map(str.isdigit, text))
+    ]
     # The address and the spoiled text are made up for the test.
     planted = [
         (-1, fresh[0] + " indeed"),
@@ -92,9 +112,15 @@ def test_each_stage_catches_its_case_and_spares_the_rest(spark, data_dir):
         own = docs.where("doc_id < 0 OR doc_id IS NULL").collect()
         left.append(sorted(row.doc_id or 0 for row in own))
     assert left == [[-6, -5, -3, -3, -2, -1, 0], [-6, -5, -3, 0], [-6, -3, 0], [-6, -3, 0]]
-    assert {row.doc_id: row.text for row in own} == {-3: fresh[0], -6: f"{fresh[3]} [EMAIL]", None: fresh[4]}
+    assert {row.doc_id: row.text for row in own} == {
+        -3: fresh[0],
+        -6: f"{fresh[3]} [EMAIL]",
+        None: fresh[4],
+    }
     mixed = corpus_pipeline.mix_sources(spark, docs, data_dir)
-    before, after = (rows.agg(F.sum(F.regexp_count("text", F.lit(r"\S+")))).first()[0] for rows in (docs, mixed))
+    before, after = (
+        rows.agg(F.sum(F.regexp_count("text", F.lit(r"\S+")))).first()[0] for rows in (docs, mixed)
+    )
     assert after == pytest.approx(before, rel=0.05)
     assert mixed.agg(F.max("epoch")).first()[0] == 3
 

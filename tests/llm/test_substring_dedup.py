@@ -15,7 +15,9 @@ from tests.llm.corpus import documents, in_any_order, prose
 
 
 def brute_force(rows, length):
-    ranked = [(float("inf") if doc_id is None else doc_id, (text or "").encode()) for doc_id, text in rows]
+    ranked = [
+        (float("inf") if doc_id is None else doc_id, (text or "").encode()) for doc_id, text in rows
+    ]
     first = {}
     for rank, data in sorted(ranked):
         for at in range(len(data) - length + 1):
@@ -37,7 +39,9 @@ def removed(spark, rows, length, **options):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.lists(st.integers(1, 3), max_size=60), min_size=1, max_size=5), st.integers(1, 9))
+@given(
+    st.lists(st.lists(st.integers(1, 3), max_size=60), min_size=1, max_size=5), st.integers(1, 9)
+)
 def test_suffixes_and_common_prefixes(texts, limit):
     symbols = [symbol for text in texts * 2 for symbol in (*text, 0)]
     order = suffix_array(np.array(symbols))
@@ -67,7 +71,16 @@ def test_short_windows_over_a_tiny_alphabet(spark):
 
 def test_odd_rows(spark):
     long, fifty = prose(40_000, 2), prose(20, 3)[:50]
-    texts = [None, "", fifty[:25], fifty[25:], fifty * 2, fifty[:49] + "!", f"é{fifty}é", "a" * 70_000]
+    texts = [
+        None,
+        "",
+        fifty[:25],
+        fifty[25:],
+        fifty * 2,
+        fifty[:49] + "!",
+        f"é{fifty}é",
+        "a" * 70_000,
+    ]
     texts += ["a" * 50, long, long[5000:150_000] + fifty, "\x00" * 60, "\x00" * 55]
     rows = [*enumerate(texts), (4, fifty * 2), (6, f"é{fifty}é"), (4, f"<{fifty}>"), (None, fifty)]
     assert removed(spark, rows, 50) == brute_force(rows, 50)
