@@ -1,7 +1,8 @@
 """Scoring each movie's days against that movie's own normal volume and mix of stars.
 
-Both scores are likelihood-ratio statistics, so they can be added and compared between large and
-small movies. On an ordinary day their sum is about 5, and above 40 it is all but never chance.
+Both scores are likelihood-ratio statistics. Each is divided by how much more than chance the movie
+varies on its ordinary days, so they can be added and compared between large and small movies. An
+ordinary day's sum is at most about 5, and above 40 it is all but never chance.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from reelpulse.functions.days import utc_day
 from reelpulse.operators.audience import star_counts
 from reelpulse.operators.lookup import lookup
+from reelpulse.operators.ranking import numbered
 from reelpulse.operators.records import with_time_and
 from reelpulse.scratch import materialize, store
 from reelpulse.settings import STARS
@@ -21,45 +23,43 @@ _MIX_PRIOR = 10
 # When the normal is learned, a day counts up to this many standard deviations above expectation.
 _OUTLIER_DEVIATIONS = 3
 _REFITS = 3
+_DAYS_AFTER_LAST = 7
+# Of the chi-squared distributions with one and four degrees of freedom, which chance would follow.
+_UPPER_QUARTILES = {"volume_score": 1.323, "mix_score": 5.385}
 
 
 def anomaly_scores(ratings: DataFrame) -> DataFrame:
-    """One row per movie and UTC day with ratings: what was expected, and how unusual the day was.
+    """One row per movie and UTC day of its life: what was expected, and how unusual the day was.
 
-    The expected count is the movie's own rate times the service's activity on that day, so a busy
-    weekend is no anomaly. Rate and mix are learned with outsized days cut down to size, so that a
-    burst does not become its own baseline. All work per movie is on one row per day.
+    A movie lives from its first rating until a week after its last. Its silent days are scored
+    too, unless the whole service was silent. The expected count is the movie's own rate times the
+    service's activity on that day, so a busy weekend is no anomaly. Rate and mix are learned with
+    outsized days cut down to size, so that a burst does not become its own baseline. All work per
+    movie is on one row per day.
     """
     whole_movie = Window.partitionBy("movie_id")
     count, stars = F.col("rating_count"), [F.col(f"stars_{star}") for star in STARS]
-    daily = materialize(
-        with_time_and(ratings, "movie_id")
-        .groupBy(utc_day("event_time").alias("day"), "movie_id")
-        .agg(F.count("*").alias("rating_count"), *star_counts())
-        .withColumn("movie_total", F.sum(count).over(whole_movie))
-    )
-    # Every movie has the same say in a day's activity, so a hot movie's burst hardly moves it.
+    daily = materialize(_days_of_life(ratings))
+    # Every living movie has the same say in a day's activity, so a hot movie hardly moves it.
     days = store(
         daily.groupBy("day").agg(
-            F.sum(count / F.col("movie_total")).alias("activity"),
+            F.avg(count / F.col("plain_rate")).alias("activity"),
             *(F.sum(each).alias(f"all_{star}") for star, each in zip(STARS, stars)),
         )
     )
-    sums = days.rows.agg(F.sum("activity"), *(F.sum(f"all_{star}") for star in STARS)).first()
-    all_activity, *all_stars = (total or 1 for total in sums)
-    day_share = F.col("activity") / all_activity
+    sums = days.rows.agg(*(F.sum(f"all_{star}") for star in STARS)).first()
+    all_stars = [total or 1 for total in sums]
 
     expected = F.col("expected_count")
     usual_count = F.least(count, expected + _OUTLIER_DEVIATIONS * F.sqrt(expected) + 1)
-    fitted = lookup(daily, days, ["day"]).withColumn(
-        "expected_count", F.col("movie_total") * day_share
-    )
-    for _ in range(_REFITS):
-        usual_total = F.sum(usual_count).over(whole_movie)
-        fitted = fitted.withColumn("expected_count", usual_total * day_share)
+    day_share = F.col("activity") / F.sum("activity").over(whole_movie)
+    fitted = lookup(daily, days.select("day", "activity"), ["day"])
+    for learned_from in (count, *[usual_count] * _REFITS):
+        total = F.sum(learned_from).over(whole_movie)
+        fitted = fitted.withColumn("expected_count", total * day_share)
 
     # The normal mix leaves out the day that is being judged.
-    usual_stars = [each * usual_count / count for each in stars]
+    usual_stars = [each * usual_count / F.greatest(count, F.lit(1)) for each in stars]
     priors = [_MIX_PRIOR * total / sum(all_stars) for total in all_stars]
     fitted = fitted.withColumns(
         {
@@ -80,9 +80,31 @@ def anomaly_scores(ratings: DataFrame) -> DataFrame:
         _deviance(count, expected).alias("volume_score"),
         sum(_deviance(n, share * rated) for n, share in zip(stars, mix)).alias("mix_score"),
     )
+    for name, by_chance in _UPPER_QUARTILES.items():
+        dispersion = F.percentile(name, 0.75).over(whole_movie) / by_chance
+        scored = scored.withColumn(name, F.col(name) / F.greatest(dispersion, F.lit(1.0)))
     return scored.withColumn("anomaly_score", F.col("volume_score") + F.col("mix_score"))
 
 
+def _days_of_life(ratings: DataFrame) -> DataFrame:
+    """A movie's counts on each day of its life, zeros included, and their mean as `plain_rate`."""
+    rated = materialize(
+        with_time_and(ratings, "movie_id")
+        .groupBy(utc_day("event_time").alias("day"), "movie_id")
+        .agg(F.count("*").alias("rating_count"), *star_counts())
+    )
+    calendar = store(numbered(rated.select("day").distinct(), "day_no", ["day"]))
+    end_of_life = F.least(F.col("day_no") + _DAYS_AFTER_LAST + 1, F.lit(calendar.rows.count()))
+    following = F.lead("day_no").over(Window.partitionBy("movie_id").orderBy("day_no"))
+    until = F.coalesce(following, end_of_life) - 1
+    runs = lookup(rated, calendar, ["day"]).withColumn("days", F.sequence("day_no", until))
+    every_day = runs.select(*rated.columns[1:], F.posexplode("days").alias("idle", "day_no"))
+    zeroed = {name: F.col(name) * (F.col("idle") == 0).cast("int") for name in rated.columns[2:]}
+    rate = F.avg("rating_count").over(Window.partitionBy("movie_id"))
+    filled = every_day.withColumns(zeroed).withColumn("plain_rate", rate)
+    return lookup(filled, calendar, ["day_no"]).drop("day_no", "idle")
+
+
 def _deviance(observed: Column, expected: Column) -> Column:
     """The Poisson deviance: 0 if a count is as expected, and larger the less likely it is."""
     surprise = F.when(observed > 0, observed * F.log(observed / expected)).otherwise(0.0)

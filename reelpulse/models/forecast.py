@@ -1,61 +1,60 @@
 """Forecasting each movie's number of ratings in a 30-day window.
 
-Interest in a movie surges and then sinks back to its usual level, so the forecast is a blend of
-the previous window's count and the median of the past ones. The two weights are learned from all
-movies together, by least absolute deviations.
+The forecast blends three levels: the previous window's count, that count without its bursts, and
+the movie's usual level over its whole life. Small movies mostly return to the usual, while a surge
+of a large one can last. So each band of volume takes the blend that had the least absolute error
+on all earlier windows, and keeps to the previous count unless another was clearly better.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelpulse.functions.days import WINDOW_SECONDS, days_before, window_start
+from reelpulse.functions.days import WINDOW_SECONDS, days_before, utc_day, window_start
 from reelpulse.models import HeldOutError
+from reelpulse.operators.lookup import lookup
 from reelpulse.operators.records import with_time_and
 from reelpulse.scratch import materialize
-from reelpulse.settings import WATERMARK_DELAY_DAYS
+from reelpulse.settings import SUMMARY_WINDOW_DAYS, WATERMARK_DELAY_DAYS
 
-_REWEIGHTINGS = 3
+_LEVELS = ("previous_count", "calm", "usual")
+# The previous count alone, then all mixes in quarters. Each also comes a tenth smaller, since an
+# absolute error is least at the median, which lies below the mean.
+_BLENDS = [[1.0, 0.0, 0.0]] + [
+    [scale * previous / 4, scale * calm / 4, scale * (4 - previous - calm) / 4]
+    for previous in range(5)
+    for calm in range(5 - previous)
+    for scale in (0.9, 1.0)
+]
+_LAST_DAYS = 7
 
 
-def forecast_newest_window(
-    ratings: DataFrame, history_windows: int = 12
-) -> tuple[DataFrame, HeldOutError]:
-    """Forecast the newest closed window from those before it, for every movie rated before it.
+def forecast_newest_window(ratings: DataFrame) -> tuple[DataFrame, HeldOutError]:
+    """Forecast the newest closed window from all before it, for every movie rated before it.
 
     The error is compared with that of repeating the previous window's count.
     """
     oldest_open = window_start(days_before(F.max("event_time"), WATERMARK_DELAY_DAYS))
-    span = ratings.agg(window_start(F.min("event_time")), oldest_open - WINDOW_SECONDS).first()
-    first, target = (start or 0 for start in span)
-    depth = min(max((target - first) // WINDOW_SECONDS, 1), history_windows)
-
-    # Column `ago_k` counts the ratings k windows before the target.
-    ago = ((target - window_start("event_time")) / WINDOW_SECONDS).cast("bigint")
-    history = materialize(
+    target = (ratings.agg(oldest_open).first()[0] or 0) // WINDOW_SECONDS - 1
+    daily = materialize(
         with_time_and(ratings, "movie_id")
-        .select("movie_id", ago.alias("ago"))
-        .groupBy("movie_id")
-        .agg(
-            F.max("ago").alias("oldest"),
-            *(F.count_if(F.col("ago") == k).alias(f"ago_{k}") for k in range(depth + 1)),
-        )
-        .where(F.col("oldest") >= 1)
+        .groupBy("movie_id", F.unix_date(utc_day("event_time")).alias("day"))
+        .count()
+        .withColumn("window", F.floor(F.col("day") / SUMMARY_WINDOW_DAYS))
     )
-    actual, *past = (F.col(f"ago_{k}") for k in range(depth + 1))
-
-    on_previous, on_usual = _learn_weights(history, past)
-    blend = on_previous * past[0] + on_usual * _median(past)
-    forecasts = history.select(
-        "movie_id",
-        F.lit(target).cast("bigint").alias("window_start"),
-        past[0].alias("previous_count"),
-        actual.alias("actual_count"),
-        F.greatest(blend, F.lit(0.0)).alias("predicted_count"),
+    history = materialize(_history(daily.where(F.col("window") < target), target))
+    actual = daily.where(F.col("window") == target).groupBy("movie_id")
+    forecasts = (
+        history.where(F.col("window") == target - 1)
+        .join(actual.agg(F.sum("count").alias("actual")), "movie_id", "left")
+        .select(
+            "movie_id",
+            F.lit(target * WINDOW_SECONDS).cast("bigint").alias("window_start"),
+            "previous_count",
+            F.coalesce("actual", F.lit(0)).alias("actual_count"),
+            _learned_forecast(history).alias("predicted_count"),
+        )
     )
     errors = (
         F.sum(F.abs(F.col("actual_count") - F.col(guess))).cast("double")
@@ -64,39 +63,66 @@ def forecast_newest_window(
     return forecasts, HeldOutError("total absolute error", *forecasts.agg(*errors).first())
 
 
-def _learn_weights(history: DataFrame, past: Sequence[Column]) -> tuple[float, float]:
-    """Fit the blend by reweighted least squares, on every past window that has two before it."""
-    lessons = [
-        F.struct(
-            past[k].alias("outcome"),
-            past[k + 1].cast("double").alias("previous"),
-            _median(past[k + 1 :]).alias("usual"),
+def _history(daily: DataFrame, target: int) -> DataFrame:
+    """The `_LEVELS` after each window since a movie's first, and the next window's `outcome`."""
+    is_late = F.pmod("day", F.lit(SUMMARY_WINDOW_DAYS)) >= SUMMARY_WINDOW_DAYS - _LAST_DAYS
+    # A day without any rating at all is an outage, and says nothing about a movie.
+    service = daily.select("window", "day").distinct().groupBy("window")
+    service = service.agg(
+        (F.count("*") / SUMMARY_WINDOW_DAYS).alias("uptime"),
+        (F.count_if(is_late) / _LAST_DAYS).alias("late_uptime"),
+    )
+    middle = (F.get("days", SUMMARY_WINDOW_DAYS // 2 - step) for step in (0, 1))
+    burst = 3 * (sum(F.coalesce(count, F.lit(0)) for count in middle) / 2 + 1)
+    clipped = F.aggregate("days", F.lit(0.0), lambda total, count: total + F.least(count, burst))
+    in_order = Window.partitionBy("movie_id").orderBy("window")
+    windows = (
+        daily.repartition("movie_id")
+        .groupBy("movie_id", "window")
+        .agg(
+            F.sum("count").alias("count"),
+            F.sort_array(F.collect_list("count"), False).alias("days"),
+        )
+        .withColumns({"clipped": clipped, "next": F.lead("window", 1, target).over(in_order)})
+        .select(
+            "movie_id",
+            "count",
+            "clipped",
+            F.posexplode(F.sequence("window", F.col("next") - 1)).alias("idle", "window"),
         )
-        for k in range(len(past) - 2)
-    ]
-    weights = (0.5, 0.5)
-    if not lessons:
-        return weights
-    examples = history.select(F.inline(F.array(*lessons)))
-    outcome, previous, usual = F.col("outcome"), F.col("previous"), F.col("usual")
-    # Errors are measured against counting noise, or the largest movie alone would decide.
-    noise = F.sqrt((previous + usual) / 2 + 1)
-    for _ in range(_REWEIGHTINGS):
-        miss = F.abs(outcome - weights[0] * previous - weights[1] * usual)
-        weighted = examples.withColumn("weight", 1 / (F.greatest(miss, noise / 2) * noise))
-        sums = [
-            F.coalesce(F.sum(F.col("weight") * row * column), F.lit(0.0))
-            for row in (previous, usual)
-            for column in (previous, usual, outcome)
-        ]
-        equations = np.reshape(weighted.agg(*sums).first(), (2, 3))
-        # Solving for the change leaves alone whatever the examples do not determine.
-        products, targets = equations[:, :2], equations[:, 2]
-        change = np.linalg.lstsq(products, targets - products @ weights, rcond=1e-9)[0]
-        weights = tuple((weights + change).tolist())
-    return weights
+    )
+    was_rated = (F.col("idle") == 0).cast("bigint")
+    count, clipped = was_rated * F.col("count"), was_rated * F.col("clipped")
+    return lookup(windows, service, ["window"], "left").fillna(0).select(
+        "movie_id",
+        "window",
+        "uptime",
+        "late_uptime",
+        count.alias("previous_count"),
+        F.coalesce(F.try_divide(clipped, "uptime"), F.lit(0.0)).alias("calm"),
+        (F.sum(clipped).over(in_order) / F.sum("uptime").over(in_order)).alias("usual"),
+        F.lead(count).over(in_order).alias("outcome"),
+    )
+
 
+def _blended(weights: Column) -> Column:
+    level = sum(weights[place] * F.col(name) for place, name in enumerate(_LEVELS))
+    return F.round(level * F.col("late_uptime"))
 
-def _median(counts: Sequence[Column]) -> Column:
-    ordered = F.sort_array(F.array(*counts))
-    return (ordered[(len(counts) - 1) // 2] + ordered[len(counts) // 2]) / 2
+
+def _learned_forecast(history: DataFrame) -> Column:
+    """Backtest every blend. It must beat the previous count by one standard error to be chosen."""
+    band = F.floor(F.log(4.0, F.greatest("previous_count", "usual") + 1))
+    blends = F.lit(_BLENDS)
+    miss, plain_miss = (
+        F.abs(_blended(each) - F.col("outcome")) for each in (F.col("col"), blends[0])
+    )
+    risk = F.sum(miss - plain_miss) + F.sqrt(F.sum((miss - plain_miss) ** 2))
+    tried = history.where(F.col("outcome").isNotNull()).select("*", F.posexplode(blends))
+    risks = tried.groupBy(band.alias("band"), "pos").agg(risk.alias("risk"))
+    best = dict(risks.groupBy("band").agg(F.min(F.struct("risk", "pos"))["pos"]).collect())
+    if not best:
+        # With a single window, only half trust the days that it lacks to be like the others.
+        return _blended(F.array(F.lit(0.0), F.sqrt("uptime"), F.lit(0.0)))
+    chosen = F.lit([_BLENDS[best.get(number, 0)] for number in range(max(best) + 1)])
+    return _blended(F.coalesce(F.get(chosen, band), blends[0]))
