@@ -1,34 +1,30 @@
 """The movies whose audiences overlap most, found exactly.
 
-The overlaps are the product of the sparse user-by-movie matrix with itself. Movies are hashed
-into blocks, and each task multiplies two blocks: it receives each user's list of movies in either,
-and passes on only the counts that can matter. The work is the sum of the squares of the users'
-numbers of movies, so both kinds of hot key get their own exact treatment:
-
-* Hot movies share a block whose products are split by user and added up afterwards.
-* Hubs, the few users who rate a large part of the catalog, stay out of the product. Each movie
-  notes its hubs in a bit mask, from which their share of any overlap follows.
+Movies are hashed into blocks. A task receives the list of every user who rated a movie of its
+block, counts all overlaps of those movies, and passes on only their best neighbours. So pairs of
+movies are not shuffled. Three kinds of hot key get their own exact treatment:
+
+* A movie with too many overlaps for one task is counted in slices of its audience, then added up.
+* A long list travels in pieces, so that no task expands all of a busy user.
+* Hubs, the users who alone would cause a large share of all pairs, are not counted pair by pair.
+  Each movie notes its hubs in a bit mask, from which their part of any overlap follows.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelpulse.operators.lookup import lookup
 from reelpulse.operators.ranking import top_rows_per_group
 from reelpulse.operators.records import by_known_users
-from reelpulse.scratch import ScratchTable, materialize, store
+from reelpulse.scratch import materialize, store
 
-_MAX_HUBS = 8
-_MIN_BLOCKS = 4
-_HOT_BLOCK = -1
-_PAIR = ("movie_id", "other_movie_id")
+# A hub causes more than one in this many pairs, so the hubs always fit the bits of a long.
+_HUB_SHARE = 63
+_PAIR = ("movie_id", "other_movie_id", "both_audiences", "common_hubs")
 
 
 def similar_movies(
@@ -36,136 +32,95 @@ def similar_movies(
     limit: int = 10,
     min_shared: int = 3,
     *,
-    hub_movies: int = 2_000,
-    pairs_per_task: int = 2_000_000,
+    piece_movies: int = 2_000,
+    pairs_per_task: int = 1_000_000,
 ) -> DataFrame:
     """For each movie, the `limit` others with the greatest Jaccard similarity of audiences.
 
     Neighbours share at least `min_shared` users. The last two arguments only shape the work: how
-    many movies make a user a hub, and how many pairs a task counts at a time.
+    many movies of a user travel together, and how many pairs a task counts at a time.
     """
     if min_shared < 1:
         raise ValueError("neighbours must share at least one user")
-    views = materialize(by_known_users(ratings).select("user_id", "movie_id").distinct())
-    hubs, other_views, other_pairs = _weigh_users(views, hub_movies)
-    hub_bit = sum(
-        (F.when(F.col("user_id") == hub, 1 << bit).otherwise(0) for bit, hub in enumerate(hubs)),
-        F.lit(0),
-    )
-    facts = (F.count("*").alias("audience"), F.bit_or(hub_bit).alias("hubs"))
-    movies = store(views.groupBy("movie_id").agg(*facts))
-
-    blocks = max(_MIN_BLOCKS, math.ceil(math.sqrt(other_pairs / pairs_per_task)))
-    # A hot movie would fill half a block by itself, so there are fewer than two per block.
-    is_hot = F.col("audience") - F.bit_count("hubs") > other_views / (2 * blocks)
-    hot_movies = [row.movie_id for row in movies.rows.where(is_hot).collect()]
-    needed = max(1, min_shared - len(hubs))
-    overlaps = _overlaps(views.where(hub_bit == 0), blocks, hot_movies, needed)
-    if len(hubs) >= min_shared:
-        overlaps = overlaps.unionByName(_linked_by_hubs(movies.rows, limit, min_shared))
-
-    pairs = overlaps.groupBy(*_PAIR).agg(F.sum("shared").alias("shared"))
-    neighbours = _neighbours(pairs, movies, min_shared)
-    order = [F.desc("similarity"), "other_movie_id"]
-    best = top_rows_per_group(neighbours, "movie_id", order, limit)
-    return best.select("movie_id", "position", "other_movie_id", "shared_users", "similarity")
-
-
-def _weigh_users(views: DataFrame, hub_movies: int) -> tuple[list[str], int, float]:
-    """The hubs, and the numbers of views and of ordered pairs of views among all other users."""
-    users = views.groupBy("user_id").agg(F.count("*").alias("movies"))
-    busy = users.where(F.col("movies") >= hub_movies)
-    hubs = [row.user_id for row in busy.orderBy(F.desc("movies"), "user_id").take(_MAX_HUBS)]
-    others = users.where(~F.col("user_id").isin(hubs))
-    view_count, pair_count = others.agg(F.sum("movies"), F.sum(F.col("movies") ** 2)).first()
-    return hubs, view_count or 0, pair_count or 0
-
-
-def _overlaps(views: DataFrame, blocks: int, hot_movies: Sequence[int], needed: int) -> DataFrame:
-    """Counts of `shared` users that add up to each overlap of at least `needed`, lower id first."""
-
-    def multiply(tile: pa.Table) -> pa.Table:
-        def unpacked(column: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-            lists = tile[column].combine_chunks()
-            ids, codes = np.unique(lists.flatten().to_numpy(), return_inverse=True)
-            return ids, codes, lists.value_lengths().to_numpy().astype(np.int64)
-
-        left_ids, left, left_sizes = unpacked("left_movies")
-        right_ids, right, right_sizes = unpacked("right_movies")
-        # Every left entry meets the run of right entries that belongs to the same user.
-        run_sizes = np.repeat(right_sizes, left_sizes)
-        run_shifts = np.repeat(np.cumsum(right_sizes), left_sizes) - np.cumsum(run_sizes)
-        partners = right[np.arange(run_sizes.sum()) + np.repeat(run_shifts, run_sizes)]
-        cells, shared = np.unique(
-            np.repeat(left * len(right_ids), run_sizes) + partners, return_counts=True
-        )
-        left_block, right_block = (tile[name][0].as_py() for name in ("left_block", "right_block"))
-        wanted = shared >= (1 if left_block == _HOT_BLOCK else needed)
-        rows, columns = np.divmod(cells[wanted], len(right_ids))
-        one, other, shared = left_ids[rows], right_ids[columns], shared[wanted]
-        if left_block == right_block:
-            one, other, shared = (values[one < other] for values in (one, other, shared))
-        lower, higher = np.minimum(one, other), np.maximum(one, other)
-        return pa.table([lower, higher, shared], names=[*_PAIR, "shared"])
-
-    block = F.when(F.col("movie_id").isin(list(hot_movies)), _HOT_BLOCK).otherwise(
-        F.pmod(F.xxhash64("movie_id"), blocks)
-    )
-    # The number of blocks grows with the busiest user, which bounds every list.
-    lists = views.groupBy("user_id", block.alias("block")).agg(F.collect_list("movie_id"))
-    left = lists.toDF("user_id", "left_block", "left_movies")
-    right = lists.toDF("user_id", "right_block", "right_movies")
-    within_block = (F.col("left_block") == F.col("right_block")) & (F.size("left_movies") > 1)
-    slices = math.prod(
-        F.when(F.col(side) == _HOT_BLOCK, blocks).otherwise(1).cast("bigint")
-        for side in ("left_block", "right_block")
-    )
-    return (
-        left.join(right, "user_id")
-        .where((F.col("left_block") < F.col("right_block")) | within_block)
-        .withColumn("user_slice", F.pmod(F.xxhash64("user_id"), slices))
-        .drop("user_id")
-        .groupBy("left_block", "right_block", "user_slice")
-        .applyInArrow(multiply, "movie_id bigint, other_movie_id bigint, shared bigint")
+    views = materialize(_described_views(ratings, limit, min_shared, piece_movies))
+    lengths = views.where("is_target").groupBy("user_id").agg(F.count("*").alias("length"))
+    views = materialize(lookup(views, lengths, ["user_id"]))
+    loads = store(views.groupBy("movie_id").agg(F.sum("length").alias("load")))
+    tasks = (loads.rows.agg(F.sum("load")).first()[0] or 0) // pairs_per_task + 1
+    tasks = max(tasks, ratings.sparkSession.sparkContext.defaultParallelism)
+
+    views = views.withColumn("pieces", F.ceil(F.col("length") / piece_movies))
+    anchors = lookup(views, loads, ["movie_id"])
+    is_hot = F.col("load") > pairs_per_task
+    whole = anchors.where(~is_hot).withColumn("block", F.pmod(F.xxhash64("movie_id"), 2 * tasks))
+    audience_slice = F.pmod(F.xxhash64("user_id"), F.ceil(2 * F.col("load") / pairs_per_task))
+    sliced = anchors.where(is_hot).withColumn("block", F.xxhash64("movie_id", audience_slice))
+    added_up = _overlaps(sliced, views, tasks).groupBy(*_PAIR).agg(
+        F.sum("counted").alias("counted")
     )
+    best = _best(_overlaps(whole, views, tasks), ["block", "movie_id"], limit, min_shared)
+    return best.union(_best(added_up, ["movie_id"], limit, min_shared))
 
 
-def _linked_by_hubs(movies: DataFrame, limit: int, min_shared: int) -> DataFrame:
-    """The pairs that could make a list even though they share no user but hubs.
+def _described_views(ratings: DataFrame, limit: int, min_shared: int, hub_movies: int) -> DataFrame:
+    """The distinct views that can matter, each with its movie's `audience` and mask of `hubs`.
 
-    Among movies with the same hubs, such a pair scores best with the smallest audience. So only
-    the smallest few of each mask can be listed: `limit`, and one more in case it is the movie.
-    The number of masks is fixed, and with it the size of the broadcast.
+    Among movies with the same hubs, the smallest are the best neighbours for any movie with which
+    they share no other user. So a hub need only offer `limit` of each mask as targets, and one
+    more in case that is the movie itself.
     """
-    linked = movies.where(F.bit_count("hubs") >= min_shared)
-    smallest = top_rows_per_group(linked, "hubs", ["audience", "movie_id"], limit + 1)
-    every_mask = F.explode(F.sequence(F.lit(0), F.lit(2**_MAX_HUBS - 1)))
-    offers = (
-        smallest.select(F.col("movie_id").alias("other_movie_id"), "hubs", every_mask.alias("mask"))
-        .where(F.bit_count(F.col("hubs").bitwiseAND(F.col("mask"))) >= min_shared)
-        .select(F.col("mask").alias("hubs"), "other_movie_id")
+    views = materialize(by_known_users(ratings).select("user_id", "movie_id").distinct())
+    users = views.groupBy("user_id").agg((F.count("*") ** 2).alias("pairs"))
+    least = max(hub_movies**2, (users.agg(F.sum("pairs")).first()[0] or 0) / _HUB_SHARE)
+    hubs = sorted(row.user_id for row in users.where(F.col("pairs") > least).collect())
+    views = views.withColumn(
+        "hub", F.array_position(F.lit(hubs).cast("array<string>"), F.col("user_id"))
     )
-    return (
-        linked.join(F.broadcast(offers), "hubs")
-        .where(F.col("movie_id") != F.col("other_movie_id"))
-        .select(F.least(*_PAIR), F.greatest(*_PAIR), F.lit(0))
-        .toDF(*_PAIR, "shared")
+    hub_bit = F.when(F.col("hub") > 0, F.expr("shiftleft(1L, int(hub))")).otherwise(0)
+    movies = views.groupBy("movie_id").agg(
+        F.count("*").alias("audience"), F.bit_or(hub_bit).alias("hubs")
+    )
+    smallest = top_rows_per_group(movies, "hubs", ["audience", "movie_id"], limit + 1)
+    movies = movies.join(smallest.select("movie_id", "position"), "movie_id", "left")
+    described = lookup(views, movies.where(F.col("audience") >= min_shared), ["movie_id"])
+    is_counted = F.col("hub") == 0
+    return described.where(is_counted | (F.bit_count("hubs") >= min_shared)).select(
+        "user_id",
+        "movie_id",
+        "audience",
+        "hubs",
+        is_counted.alias("is_counted"),
+        (is_counted | F.col("position").isNotNull()).alias("is_target"),
     )
 
 
-def _neighbours(pairs: DataFrame, movies: ScratchTable, min_shared: int) -> DataFrame:
-    """The pairs that share enough users once hubs are counted, in both directions."""
-    if not movies.fits_broadcast:
-        # Salted lookups read their rows more than once.
-        pairs = materialize(pairs)
-    others = movies.select(*(F.col(name).alias(f"other_{name}") for name in movies.rows.columns))
-    described = lookup(lookup(pairs, movies, ["movie_id"]), others, ["other_movie_id"])
-    shared = F.col("shared") + F.bit_count(F.col("hubs").bitwiseAND(F.col("other_hubs")))
-    either = F.col("audience") + F.col("other_audience") - shared
-    one, other = _PAIR
-    swapped = F.struct(F.col(other).alias(one), F.col(one).alias(other))
-    return described.where(shared >= min_shared).select(
-        F.inline(F.array(F.struct(one, other), swapped)),
-        shared.alias("shared_users"),
-        (shared / either).alias("similarity"),
+def _overlaps(anchors: DataFrame, views: DataFrame, tasks: int) -> DataFrame:
+    """For each `block`, how many users other than hubs were `counted` for each `_PAIR`."""
+    movies = F.collect_list(F.struct("movie_id", "audience", "hubs"))
+    piece = F.pmod(F.xxhash64("movie_id"), "pieces").alias("piece")
+    targets = views.where("is_target").groupBy("user_id", piece).agg(movies.alias("others"))
+    lists = anchors.groupBy(
+        "user_id", "is_counted", "pieces", "block", piece
+    ).agg(movies.alias("own"))
+    every_piece = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("pieces") - 1))
+    met = lists.withColumn("piece", every_piece).join(targets, ["user_id", "piece"])
+    pairs = met.repartition(tasks, "block").withColumn("one", F.explode("own"))
+    pairs = pairs.withColumn("other", F.explode("others")).where("one.movie_id != other.movie_id")
+    return pairs.groupBy(
+        "block",
+        F.col("one.movie_id").alias("movie_id"),
+        F.col("other.movie_id").alias("other_movie_id"),
+        (F.col("one.audience") + F.col("other.audience")).alias("both_audiences"),
+        F.bit_count(F.col("one.hubs").bitwiseAND(F.col("other.hubs"))).alias("common_hubs"),
+    ).agg(F.count_if("is_counted").alias("counted"))
+
+
+def _best(overlaps: DataFrame, group: Sequence[str], limit: int, min_shared: int) -> DataFrame:
+    shared = F.col("counted") + F.col("common_hubs")
+    neighbours = overlaps.where(shared >= min_shared).withColumns(
+        {"shared_users": shared, "similarity": shared / (F.col("both_audiences") - shared)}
     )
+    in_order = Window.partitionBy(*group).orderBy(F.desc("similarity"), "other_movie_id")
+    ranked = neighbours.withColumn("position", F.row_number().over(in_order))
+    best = ranked.where(F.col("position") <= limit)
+    return best.select("movie_id", "position", "other_movie_id", "shared_users", "similarity")

@@ -8,12 +8,14 @@ from itertools import pairwise
 import pytest
 from pyspark.sql import functions as F
 
+from reelpulse import storage
 from reelpulse.operators.campaigns import hostile_groups
 from reelpulse.operators.components import component_labels
 from reelpulse.operators.lookup import lookup
 from reelpulse.operators.ranking import numbered
 from reelpulse.operators.similarity import similar_movies
 from reelpulse.operators.sliding import sliding_stats
+from reelpulse.scratch import store
 from reelpulse.session import session_settings
 from tests.builders import bag, physical_plan, ratings, table, tuples, utc
 
@@ -40,6 +42,18 @@ def test_a_salted_lookup_spreads_hot_and_null_keys(spark, lopsided, without_broa
     assert max(rows_per_task.values()) < 8000 * 0.15
 
 
+@pytest.mark.parametrize(("rows", "width"), [(10_000_000, 0), (20, 1_000_000)])
+def test_a_well_compressed_table_is_not_mistaken_for_a_small_one(spark, lopsided, rows, width):
+    key, day = F.floor(F.col("id") / 365).alias("key"), (F.col("id") % 365).alias("day")
+    stored = store(
+        spark.range(rows).select(key, day, F.array(F.repeat(F.lit("x"), width)).alias("text"))
+    )
+    assert storage.size_in_bytes(spark, stored.path) < 10 * 2**20
+    assert "_salt" in physical_plan(
+        lookup(lopsided.withColumn("day", F.lit(1)), stored, ["key", "day"])
+    )
+
+
 def test_a_lookup_broadcasts_only_within_the_threshold(spark, lopsided):
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20KB"}):
         small, large = (lookup(lopsided, spark.range(n).toDF("key"), ["key"]) for n in (10, 50_000))
@@ -100,7 +114,7 @@ def test_attackers_are_grouped_through_chains_of_attacks(spark):
     )
 
 
-@pytest.mark.parametrize("bots", [0, 2, 4, 11])
+@pytest.mark.parametrize("bots", [0, 2, 4, 9, 50, 80])
 def test_similar_movies_stay_exact_with_hubs_and_hot_movies(spark, bots):
     dice, movies = random.Random(bots), range(-5, 55)
     views = [(f"u{user}", movie) for user in range(300) for movie in dice.sample(movies, user % 7)]
@@ -121,4 +135,6 @@ def test_similar_movies_stay_exact_with_hubs_and_hot_movies(spark, bots):
 
     odd = [("", 2), ("", 3), (None, 2), ("u1", None), *views[:50]]
     rows = ratings(spark, [(None, movie, user, None) for user, movie in views + odd])
-    assert bag(similar_movies(rows, limit=4, hub_movies=30, pairs_per_task=150)) == bag(expected)
+    assert bag(
+        similar_movies(rows, limit=4, piece_movies=30, pairs_per_task=500 + 40 * bots)
+    ) == bag(expected)
