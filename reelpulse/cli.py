@@ -34,8 +34,8 @@ from reelpulse.session import build_session
 from reelpulse.sinks import UpsertTable
 from reelpulse.sinks.database import Database, DatabaseTable
 from reelpulse.sinks.parquet import KeyedTable
-from reelpulse.sources.feeds import Feed, FeedStart, FolderFeed, KafkaFeed, check_start
-from reelpulse.sources.rating_files import stream_data_lines
+from reelpulse.sources.feeds import Feed, FeedStart, FolderFeed, KafkaFeed, Order, check_start
+from reelpulse.sources.rating_files import stream_lines
 from reelpulse.streaming.application import Application
 from reelpulse.streaming.ingest import start_file_load, start_line_delivery
 from reelpulse.streaming.runner import StreamRunner, finish
@@ -120,19 +120,20 @@ def _run(arguments: Namespace) -> None:
 
 def _publish(arguments: Namespace) -> None:
     """Send a folder of rating files to the rating feed."""
-    publish_files(_session(), arguments.files, arguments.rating_feed)
+    order = Order.TOTAL if arguments.total_order else Order.BY_KEY
+    publish_files(_session(), arguments.files, arguments.rating_feed, order)
 
 
 def _load(arguments: Namespace) -> None:
     """Watch a folder of rating files, and append each file once to a typed Parquet table."""
-    lines = stream_data_lines(_session(), arguments.files)
+    lines = stream_lines(_session(), arguments.files)
     finish(start_file_load(_runner(arguments), lines, arguments.output))
 
 
 def _report(arguments: Namespace) -> None:
     """Print the newest rows of the serving table."""
     table = _serving_table(_session(), arguments)
-    rows = table.read_newest(arguments.rows) if isinstance(table, DatabaseTable) else table.read()
+    rows = table.read_newest(arguments.rows)
     for row in latest_windows(rows, arguments.rows).orderBy("position").collect():
         print(row.line)
 
@@ -234,6 +235,7 @@ def _parser() -> ArgumentParser:
     command = add("publish", _publish)
     command.add_argument("--files", required=True, metavar="FOLDER")
     command.add_argument("--rating-feed", **feed)
+    command.add_argument("--total-order", action="store_true", help="keep the order across dates")
 
     command = add("load", _load, stream)
     command.add_argument("--files", required=True, metavar="FOLDER")

@@ -6,13 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelpulse.functions.lines import rating_line
 from reelpulse.operators.records import keyed_by_date
-from reelpulse.sources.feeds import Feed
-from reelpulse.sources.rating_files import LINE_ORDER, read_data_lines
+from reelpulse.sources.feeds import Feed, Order
+from reelpulse.sources.rating_files import read_data_lines, steady_splits
 
 
-def publish_files(spark: SparkSession, folder: str, feed: Feed, **text_options: str) -> None:
+def publish_files(
+    spark: SparkSession, folder: str, feed: Feed, order: Order = Order.BY_KEY, **text_options: str
+) -> None:
     """Send every data line of a folder's files unchanged, in file-name and line order."""
-    feed.append(keyed_by_date(read_data_lines(spark, folder, **text_options)), order=LINE_ORDER)
+    with steady_splits(spark):
+        feed.append(keyed_by_date(read_data_lines(spark, folder, **text_options)), order)
 
 
 def publish_ratings(ratings: DataFrame, feed: Feed) -> None:

@@ -5,18 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelpulse.functions.days import window_start
 from reelpulse.functions.measures import summed_totals
 from reelpulse.operators.catalog import compare_editions, one_row_per_movie, titles
+from reelpulse.operators.lookup import Lookup, lookup
 from reelpulse.operators.serving import append_outcomes
 from reelpulse.operators.sliding import daily_totals
-from reelpulse.scratch import materialize
+from reelpulse.operators.summary import per_movie_and_window, window_totals
+from reelpulse.schemas import DAILY_TOTALS, SUMMARY_KEY, SUMMARY_MEASURES
+from reelpulse.scratch import materialize, store
 from reelpulse.sinks import UpsertTable
 from reelpulse.sinks.parquet import AppendTable, KeyedTable
 
-_DAILY_TOTALS = (
-    "day date, movie_id bigint, rating_count bigint, rated_count bigint, rating_sum bigint, "
-    "last_delivery_no int"
-)
+_DAILY_TOTALS = f"{DAILY_TOTALS}, last_delivery_no int"
 
 
 def merge_edition(catalog: KeyedTable, edition: DataFrame) -> DataFrame:
@@ -59,3 +60,32 @@ def refresh_titles(table: UpsertTable, catalog: DataFrame) -> None:
         ~F.col("title").eqNullSafe(F.col("new_title"))
     )
     table.upsert(outdated.withColumn("title", F.col("new_title")))
+
+
+def purge_users(archive: AppendTable, serving: KeyedTable, users: DataFrame) -> DataFrame:
+    """Remove all ratings of `users` from the archive and from the totals that are served.
+
+    Returns every serving row with what is left of it, its `removed_count` and an `action`. Only
+    affected rows are summed up again. The archive changes last, so a purge that was interrupted
+    can simply be repeated, and a finished one then changes nothing.
+    """
+    key, banned = list(SUMMARY_KEY), store(users.select("user_id").distinct())
+    by_user = Lookup(archive.read(), ["user_id"])
+    removed_count = F.count("*").alias("removed_count")
+    removed = store(per_movie_and_window(by_user.join(banned, "semi"), removed_count))
+    remaining = by_user.join(banned, "anti")
+    placed = remaining.withColumn("window_start", window_start("event_time"))
+    fresh = window_totals(lookup(placed, removed, key, "semi"))
+    fresh = fresh.select(*key, F.struct(*SUMMARY_MEASURES).alias("fresh"))
+    is_kept = F.col("removed_count").isNull()
+    action = F.when(is_kept, "kept").when(F.col("fresh").isNull(), "deleted").otherwise("corrected")
+    left = {
+        name: F.when(is_kept, F.col(name)).otherwise(fresh.fresh[name]) for name in SUMMARY_MEASURES
+    }
+    compared = serving.read().join(removed.rows, key, "left").join(fresh, key, "left")
+    counts = ["rating_count", "unique_rating_count", "removed_count"]
+    outcome = materialize(compared.withColumns({**left, "action": action}).fillna(0, counts))
+    if not by_user.join(banned, "semi").isEmpty():
+        serving.replace(outcome.where(F.col("action") != "deleted"))
+        archive.replace(remaining)
+    return outcome

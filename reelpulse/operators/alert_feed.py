@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelpulse.functions.days import utc_month
+from reelpulse.functions.days import WINDOW_SECONDS, utc_month
+from reelpulse.operators.lookup import lookup
 
 # start,end,title,count,mean. A title may hold commas, so the other fields are found from the ends.
 _TIME = r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d"
@@ -45,6 +46,33 @@ def monthly_digest(alerts: DataFrame) -> DataFrame:
     )
 
 
+def traced_to_movies(alerts: DataFrame, catalog: DataFrame, served: DataFrame) -> DataFrame:
+    """Each alert with its movie, if its title names just one, and that movie's last served totals.
+
+    Those are of the newest window that had ended when the alert's began. A movie's windows travel
+    as one short list, so the lookup by time multiplies no rows.
+    """
+    listed = catalog.select("title", "movie_id").dropna().distinct().groupBy("title")
+    movies = listed.agg(
+        F.count("*").alias("candidate_count"),
+        F.when(F.count("*") == 1, F.min("movie_id")).alias("movie_id"),
+    )
+    totals = F.struct(
+        F.col("window_start").alias("served_start"),
+        F.col("rating_count").cast("bigint").alias("served_count"),
+        F.col("rating_sum").cast("bigint").alias("served_sum"),
+    )
+    histories = served.groupBy(F.col("movie_id").alias("id")).agg(
+        F.collect_list(totals).alias("history")
+    )
+    by_title = movies.join(histories, F.col("movie_id").cast("string") == F.col("id"), "left")
+    latest_start = F.unix_seconds("window_start") - WINDOW_SECONDS
+    last = F.array_max(F.filter("history", lambda window: window.served_start <= latest_start))
+    traced = lookup(alerts, by_title, ["title"], "left").withColumn("last", last)
+    columns = ("value", "window_start", "title", "candidate_count", "movie_id", "last.*")
+    return traced.select(*columns).fillna({"candidate_count": 0})
+
+
 def _time(index: int) -> Column:
     text = F.substring("value", index * _TIME_WIDTH + 1, _TIME_WIDTH - 1)
     return F.concat(text, F.lit("Z")).try_cast("timestamp")

@@ -22,16 +22,7 @@ def hostile_groups(ratings: DataFrame, min_count: int = 10, poor_rating: int = 2
     least user id. Attackers are never paired with each other: the graph's nodes are the attacks,
     and each user only ties their further attacks to their first one.
     """
-    attacks = daily_totals(ratings).where(
-        (F.col("rating_count") >= min_count) & (mean_of_totals() <= poor_rating)
-    )
-    poor = by_known_users(ratings).where(F.col("rating") <= poor_rating)
-    dated = poor.withColumn("day", utc_day("event_time"))
-    took_part = materialize(
-        lookup(dated, attacks.select("movie_id", "day"), ["movie_id", "day"], "semi")
-        .select("user_id", F.struct("movie_id", "day").alias("attack"))
-        .distinct()
-    )
+    took_part = materialize(_attacks_joined(ratings, min_count, poor_rating))
     attackers = store(
         took_part.groupBy("user_id").agg(
             F.min("attack").alias("campaign"), F.count("*").alias("attack_count")
@@ -45,3 +36,24 @@ def hostile_groups(ratings: DataFrame, min_count: int = 10, poor_rating: int = 2
     return lookup(members, groups, ["campaign"]).select(
         "user_id", "group_id", "group_size", "attack_count"
     )
+
+
+def repeat_attackers(
+    ratings: DataFrame, min_attacks: int = 2, min_count: int = 10, poor_rating: int = 2
+) -> DataFrame:
+    """The `user_id` of everyone in at least `min_attacks` of the attacks of `hostile_groups`."""
+    counted = _attacks_joined(ratings, min_count, poor_rating).groupBy("user_id").count()
+    return counted.where(F.col("count") >= min_attacks).select("user_id")
+
+
+def _attacks_joined(ratings: DataFrame, min_count: int, poor_rating: int) -> DataFrame:
+    attacks = daily_totals(ratings).where(
+        (F.col("rating_count") >= min_count) & (mean_of_totals() <= poor_rating)
+    )
+    poor = by_known_users(ratings).where(F.col("rating") <= poor_rating)
+    dated = poor.withColumn("day", utc_day("event_time"))
+    return (
+        lookup(dated, attacks.select("movie_id", "day"), ["movie_id", "day"], "semi")
+        .select("user_id", F.struct("movie_id", "day").alias("attack"))
+        .distinct()
+    )

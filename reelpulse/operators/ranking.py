@@ -11,13 +11,6 @@ from reelpulse.operators.lookup import lookup
 from reelpulse.scratch import materialize
 
 
-class CountedOrder(tuple[str, ...]):
-    """Sort columns of rows that come in large pieces and are already counted within each.
-
-    The leading columns name the piece, and the last rises by one from row to row.
-    """
-
-
 def top_rows(rows: DataFrame, order: Sequence[Column | str], limit: int) -> DataFrame:
     """The first `limit` rows, with their `position` from 1. Each task passes on only its best."""
     best = rows.orderBy(*order).limit(limit)
@@ -44,16 +37,11 @@ def numbered(rows: DataFrame, name: str, order: Sequence[Column | str]) -> DataF
     """All rows, numbered in `order` from 0 without gaps in the column `name`.
 
     Every task counts its own range of the sorted rows, and a table with one row per task shifts
-    those counts into place. A `CountedOrder` saves the sort.
+    those counts into place.
     """
-    columns = rows.columns
-    if not isinstance(order, CountedOrder):
-        places = {"_task": F.spark_partition_id(), "_index": index_in_task()}
-        rows, order = rows.orderBy(*order).withColumns(places), CountedOrder(places)
-    *piece, index = order
-    fixed = materialize(rows)
-    pieces = fixed.groupBy(*piece).agg(F.count("*").alias("size"), F.min(index).alias("first"))
-    rows_before = F.sum("size").over(Window.orderBy(*piece)) - F.col("size")
-    shifts = pieces.select(*piece, (rows_before - F.col("first")).alias("_shift"))
-    number = F.col(index) + F.col("_shift")
-    return lookup(fixed, shifts, piece).select(*columns, number.alias(name))
+    places = {"_task": F.spark_partition_id(), "_index": index_in_task()}
+    fixed = materialize(rows.orderBy(*order).withColumns(places))
+    rows_before = F.sum("count").over(Window.orderBy("_task")) - F.col("count")
+    shifts = fixed.groupBy("_task").count().select("_task", rows_before.alias("_shift"))
+    number = F.col("_index") + F.col("_shift")
+    return lookup(fixed, shifts, ["_task"]).select(*rows.columns, number.alias(name))

@@ -18,10 +18,11 @@ from reelpulse.functions.measures import TOTALS, mean_of_totals, totals
 from reelpulse.operators.records import with_time_and
 
 
-def daily_totals(ratings: DataFrame) -> DataFrame:
+def daily_totals(ratings: DataFrame, *further_measures: Column) -> DataFrame:
     """The additive totals per UTC `day` and movie."""
     dated = with_time_and(ratings, "movie_id")
-    return dated.groupBy(utc_day("event_time").alias("day"), "movie_id").agg(*totals())
+    by_day = dated.groupBy(utc_day("event_time").alias("day"), "movie_id")
+    return by_day.agg(*totals(), *further_measures)
 
 
 def window_runs(ratings: DataFrame, lengths: Sequence[int]) -> DataFrame:
@@ -88,9 +89,7 @@ def sliding_stats(ratings: DataFrame, window_days: int) -> DataFrame:
     return windows_of(window_runs(ratings, [window_days]))
 
 
-def streaming_sliding_stats(
-    ratings: DataFrame, window_days: int, *further_measures: Column
-) -> DataFrame:
+def streaming_sliding_stats(ratings: DataFrame, window_days: int) -> DataFrame:
     """`sliding_stats` for a stream.
 
     State is kept per window rather than per day, because a rating that is too late for its own
@@ -99,7 +98,7 @@ def streaming_sliding_stats(
     window = F.window("event_time", f"{window_days} days", "1 day")
     measures = (F.count("*").alias("rating_count"), F.avg("rating").alias("rating_mean"))
     dated = with_time_and(ratings, "movie_id")
-    grouped = dated.groupBy(window, "movie_id").agg(*measures, *further_measures)
+    grouped = dated.groupBy(window, "movie_id").agg(*measures)
     bounds = (F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"))
     return grouped.select(*bounds, "*").drop("window")
 

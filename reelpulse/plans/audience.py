@@ -8,7 +8,10 @@ from reelpulse.operators import similarity
 from reelpulse.operators.audience import monthly_audience, star_distribution, user_profiles
 from reelpulse.operators.campaigns import hostile_groups
 from reelpulse.operators.estimates import estimated_activity
-from reelpulse.sources.tables import read_stored_catalog, read_table
+from reelpulse.plans.workspace import Workspace
+from reelpulse.sources.tables import read_stored_catalog, read_table, stream_table
+from reelpulse.streaming.runner import finish
+from reelpulse.streaming.sessions import SESSIONS, start_sessions
 
 
 def monthly_audience_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,3 +43,13 @@ def similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 def hostile_rater_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of accounts that take part in the same bursts of poor ratings."""
     return hostile_groups(read_table(spark, data_dir, "ratings"))
+
+
+def user_rating_sessions(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Each user's spells of activity, emitted by a stream once a quiet week has ended them."""
+    work = Workspace(spark, work_dir)
+    table = work.append_table("sessions", SESSIONS)
+    finish(start_sessions(work.runner, stream_table(spark, data_dir, "ratings"), table))
+    return table.read()

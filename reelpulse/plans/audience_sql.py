@@ -1,6 +1,6 @@
 """What the audience plans return, in DuckDB's SQL."""
 
-from reelpulse.plans.shared_sql import ARCHIVE, DATED_ARCHIVE, in_windows, titles
+from reelpulse.plans.shared_sql import ARCHIVE, DATED_ARCHIVE, in_windows, last_watermark, titles
 
 MONTHLY_AUDIENCE_SUMMARY = f"""
 WITH r AS (SELECT date_trunc('month', event_time)::DATE AS month, movie_id, rating,
@@ -73,3 +73,13 @@ SELECT window_start, window_end, count(*) AS rating_count,
        count(DISTINCT nullif(user_id, '')) AS user_count, count(DISTINCT movie_id) AS movie_count
 FROM {in_windows(ARCHIVE, 30)} GROUP BY ALL
 """
+
+USER_RATING_SESSIONS = f"""
+SELECT user_id, min(event_time) AS session_start, max(event_time) + INTERVAL 7 DAY AS session_end,
+       count(*) AS rating_count, count(DISTINCT movie_id) AS movie_count, avg(rating) AS rating_mean
+FROM (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY user_id ORDER BY event_time) AS session
+      FROM (SELECT *, event_time - INTERVAL 7 DAY
+                      > lag(event_time) OVER (PARTITION BY user_id ORDER BY event_time) AS opens
+            FROM {ARCHIVE} WHERE event_time IS NOT NULL AND user_id <> ''))
+GROUP BY user_id, session HAVING session_end <= {last_watermark(ARCHIVE)}
+"""

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelpulse.jobs.loading import load_alert_feed
 from reelpulse.jobs.publishing import publish_ratings
-from reelpulse.operators.alert_feed import distinct_alerts, monthly_digest
+from reelpulse.operators.alert_feed import distinct_alerts, monthly_digest, traced_to_movies
 from reelpulse.operators.feed_audit import offset_gaps, reconcile_files
 from reelpulse.operators.records import RATING_COLUMNS, decode_records, parse_records
 from reelpulse.plans.workspace import Workspace
 from reelpulse.schemas import RECORD_POSITION
-from reelpulse.sources.tables import read_table, stream_table
+from reelpulse.sources.tables import read_stored_catalog, read_table, stream_table
 from reelpulse.streaming import ingest
 from reelpulse.streaming.runner import finish
 
@@ -82,3 +82,10 @@ def alert_feed_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alert feed condensed by month and title, with resent lines counted once."""
     lines = decode_records(read_table(spark, data_dir, "alert_records"))
     return monthly_digest(distinct_alerts(lines))
+
+
+def alert_feed_resolve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct alert with its movie and that movie's last served totals before it."""
+    alerts = distinct_alerts(decode_records(read_table(spark, data_dir, "alert_records")))
+    served = read_table(spark, data_dir, "movie_ratings")
+    return traced_to_movies(alerts, read_stored_catalog(spark, data_dir), served)

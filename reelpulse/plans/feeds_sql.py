@@ -74,3 +74,16 @@ SELECT date_trunc('month', window_end)::DATE AS month, title, count(*) AS alert_
        max(rating_count) AS peak_count, max(rating_mean) AS peak_mean
 FROM ({ALERT_FEED_PARSE}) GROUP BY ALL
 """
+
+ALERT_FEED_RESOLVE = f"""
+SELECT value, a.window_start, a.title, coalesce(candidates, 0) AS candidate_count, m.movie_id,
+       s.window_start AS served_start, s.rating_count::BIGINT AS served_count,
+       s.rating_sum::BIGINT AS served_sum
+FROM ({ALERT_FEED_PARSE}) a
+LEFT JOIN (SELECT title, count(DISTINCT movies.movie_id) AS candidates,
+                  if(candidates = 1, min(movies.movie_id), NULL) AS movie_id
+           FROM movies GROUP BY title) m USING (title)
+LEFT JOIN movie_ratings s
+       ON s.movie_id = m.movie_id::VARCHAR AND s.window_start <= epoch(a.window_start) - 2592000
+QUALIFY row_number() OVER (PARTITION BY value ORDER BY served_start DESC) = 1
+"""

@@ -1,7 +1,8 @@
 """What the serving-table plans return, in DuckDB's SQL."""
 
-from reelpulse.plans.shared_sql import CATALOG_FILE, report, titles
-from reelpulse.plans.summaries_sql import RATING_SUMMARY_BACKFILL
+from reelpulse.plans.audience_sql import HOSTILE_RATER_GROUPS
+from reelpulse.plans.shared_sql import ARCHIVE, CATALOG_FILE, report, titles, window_totals
+from reelpulse.plans.summaries_sql import RATING_SUMMARY_BACKFILL, SUMMARY_CHANGELOG
 
 _FRESH = f"(SELECT * REPLACE (movie_id::VARCHAR AS movie_id) FROM ({RATING_SUMMARY_BACKFILL}))"
 _STORED = """(
@@ -70,3 +71,36 @@ FROM {_STORED} s LEFT JOIN {titles(CATALOG_FILE)} t ON t.movie_id::VARCHAR = s.m
 """
 
 SUMMARY_DATABASE_ROUND_TRIP = f"SELECT * FROM {_FRESH}"
+
+SERVING_TABLE_COMPACT = f"""
+SELECT * EXCLUDE (delivery_no), delivery_no FROM ({SUMMARY_CHANGELOG})
+QUALIFY delivery_no = max(delivery_no) OVER (PARTITION BY window_start, movie_id)
+"""
+
+DATABASE_REPORT_REFRESH = f"""
+WITH refreshes AS (
+    SELECT delivery_no, row_number() OVER (ORDER BY delivery_no)::INTEGER AS refresh_no
+    FROM ratings GROUP BY delivery_no UNION ALL SELECT NULL, 0),
+versions AS (
+    SELECT *, 0 AS written FROM {_STORED} UNION ALL
+    SELECT * EXCLUDE (delivery_no) REPLACE (movie_id::VARCHAR AS movie_id)
+    FROM ({SUMMARY_CHANGELOG}) JOIN refreshes USING (delivery_no)),
+states AS MATERIALIZED (
+    SELECT * FROM versions JOIN refreshes ON written <= refresh_no
+    QUALIFY written = max(written) OVER (PARTITION BY refresh_no, window_start, movie_id))
+SELECT refresh_no, lines.*
+FROM refreshes r, LATERAL {report("(FROM states WHERE refresh_no = r.refresh_no)")} lines
+"""
+
+_NOT_BANNED = f"""(
+    FROM {ARCHIVE}
+    ANTI JOIN (FROM ({HOSTILE_RATER_GROUPS}) WHERE attack_count >= 2) USING (user_id))"""
+BANNED_USER_PURGE = f"""
+SELECT window_start, movie_id, title, coalesce(rest.rating_count, 0) AS rating_count,
+       rest.rating_sum, coalesce(rest.unique_rating_count, 0) AS unique_rating_count,
+       served.rating_count - coalesce(rest.rating_count, 0) AS removed_count,
+       CASE WHEN removed_count = 0 THEN 'kept' WHEN rest.rating_count IS NULL THEN 'deleted'
+            ELSE 'corrected' END AS action
+FROM ({RATING_SUMMARY_BACKFILL}) served
+LEFT JOIN {window_totals(_NOT_BANNED)} rest USING (window_start, movie_id)
+"""

@@ -57,9 +57,11 @@ def daily_totals_merge(
     return table.read()
 
 
-def summary_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
+def summary_changelog(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Every revision that the early summary emits when the archive is replayed by delivery."""
-    changelog = Workspace(spark).append_table("changelog", summary.CHANGELOG)
+    changelog = Workspace(spark, work_dir).append_table("changelog", summary.CHANGELOG)
+    if changelog.revision:
+        raise ValueError("a replay starts from the beginning, so it needs a new folder")
     deliveries = archive_deliveries(spark, data_dir)
     catalog = partial(read_stored_catalog, spark, data_dir)
     deliveries.replay(partial(summary.start_changelog, changelog=changelog, catalog=catalog))

@@ -18,6 +18,11 @@ _MEASURES = ", ".join(f"{name} bigint" for name in SUMMARY_MEASURES)
 WINDOW_TOTALS = f"window_start bigint, movie_id bigint, {_MEASURES}"
 SUMMARY = f"window_start bigint, movie_id bigint, title string, {_MEASURES}"
 
+# Totals per movie and day, which add up across batches.
+DAILY_TOTALS = (
+    "day date, movie_id bigint, rating_count bigint, rated_count bigint, rating_sum bigint"
+)
+
 # The summary as applications read it, with the movie id as decimal text.
 SERVING = f"window_start bigint, movie_id string, title string, {_MEASURES}"
 

@@ -97,7 +97,9 @@ def _width(value: Column, kind: T.DataType) -> Column:
             keys = _width(F.map_keys(value), T.ArrayType(kind.keyType))
             return keys + _width(F.map_values(value), T.ArrayType(kind.valueType))
         case T.ArrayType():
-            items = F.aggregate(value, slot, lambda sum_, item: sum_ + _width(item, kind.elementType))
+            items = F.aggregate(
+                value, slot, lambda sum_, item: sum_ + _width(item, kind.elementType)
+            )
             return F.coalesce(items, slot)
         case T.StringType() | T.BinaryType():
             return F.coalesce(slot + F.octet_length(value), slot)

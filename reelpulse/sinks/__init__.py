@@ -7,6 +7,11 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 
 
+def in_sequence(sequence: str, number: int) -> str:
+    """The name of a batch whose sequence only ever counts up, so tables remember just the last."""
+    return f"{sequence}#{number}"
+
+
 class UpsertTable(Protocol):
     """A table with one row per key, in which a new row replaces the stored one."""
 

@@ -4,13 +4,18 @@ Plain Parquet has no transactions, so every batch goes to a folder of its own an
 an empty marker file names it. The output of a failed attempt is thus never read, a batch that is
 offered twice is stored once, and a write costs as much as the batch, not as the table. Each table
 has one writing job at a time.
+
+A writer merges the batches of a keyed table as they pile up, and removes those of its own folders
+that were superseded before the latest merge, which leaves readers one merge's time to finish.
+Folders from earlier runs are never removed; `superseded_folders` names them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import re
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +23,10 @@ from pyspark.sql.types import StructType
 
 from reelpulse import storage
 
-_SNAPSHOT, _CHANGES = "snapshot", "changes"
+# A snapshot supersedes all that came before it, and a digest all since the last snapshot.
+_CHANGES, _DIGEST, _SNAPSHOT = "changes", "digest", "snapshot"
+_MAX_LIVE_BATCHES = 16
+_WINDOW = "window_start"
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
@@ -28,13 +36,21 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
 
 
 class _Commit(NamedTuple):
-    """The fields of a marker's name. A snapshot sorts after the changes of the same revision."""
+    """The fields of a marker's name. Within a revision, a kind sorts after those it supersedes."""
 
     revision: str
     kind: str
     attempt: str
     batch: str
 
+    def covers(self, batch: str) -> bool:
+        """Whether this commit shows that the batch with this name has been stored."""
+        own = unquote(self.batch)
+        turns = [re.fullmatch(r"(.*)#(-?\d+)", name) for name in (own, batch)]
+        if all(turns) and turns[0][1] == turns[1][1]:
+            return int(turns[0][2]) >= int(turns[1][2])
+        return own == batch
+
 
 class _BatchedTable:
     def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
@@ -42,12 +58,13 @@ class _BatchedTable:
         self._path = path.rstrip("/")
         self._markers = f"{self._path}/_commits"
         self._schema = StructType.fromDDL(schema).toNullable()
+        self._partitioning = ["revision"]
         self._own_folders: dict[_Commit, storage.OwnFolder] = {}
 
     @property
     def revision(self) -> int:
         """The number of the newest stored batch, 0 for a new table."""
-        return next((int(commit.revision) for commit in self._newest_first()), 0)
+        return _newest_revision(self._commits())
 
     def replace(self, rows: DataFrame, batch: str | None = None) -> None:
         """Make these rows the whole table. Readers see either the old rows or the new."""
@@ -55,47 +72,51 @@ class _BatchedTable:
 
     def superseded_folders(self) -> list[str]:
         """The folders that a newer snapshot has made redundant."""
-        return [self._folder(commit) for commit in self._superseded_commits()]
+        folders = map(self._folder, _superseded(self._commits()))
+        return [folder for folder in folders if storage.exists(self._spark, folder)]
 
     def discard_superseded(self) -> None:
-        """Remove the superseded batches that this object wrote. Nobody may be reading them.
-
-        Their names are forgotten too, except for the newest, which a stream may still replay.
-        """
-        replayable = next((commit for commit in self._newest_first() if commit.batch), None)
-        for commit in self._superseded_commits():
-            if commit in self._own_folders and commit != replayable:
-                self._own_folders.pop(commit).remove()
-
-    def _newest_first(self, pattern: str = "*") -> Iterator[_Commit]:
-        for marker in storage.names_descending(self._spark, self._markers, pattern):
-            yield _Commit(*marker.split("_"))
+        """Remove the superseded batches that this object wrote. Nobody may be reading them."""
+        self._discard(self._commits())
+
+    def _discard(self, commits: Sequence[_Commit]) -> None:
+        """A marker outlives its folder for as long as only it would recognise a repeated batch."""
+        for commit in _superseded(commits):
+            if commit in self._own_folders:
+                later = (other for other in commits if other > commit)
+                if not commit.batch or any(other.covers(unquote(commit.batch)) for other in later):
+                    self._own_folders.pop(commit).remove()
+                else:
+                    self._own_folders[commit].remove(keep_markers=True)
+
+    def _commits(self) -> list[_Commit]:
+        """All commits, newest first."""
+        markers = storage.names_descending(self._spark, self._markers)
+        return [_Commit(*marker.split("_")) for marker in markers]
 
     def _live_commits(self) -> list[_Commit]:
-        return _back_to_snapshot(self._newest_first())
-
-    def _superseded_commits(self) -> list[_Commit]:
-        commits = self._newest_first()
-        _back_to_snapshot(commits)
-        return list(commits)
+        return _live(self._commits())
 
     def _folder(self, commit: _Commit) -> str:
         return f"{self._path}/attempt={commit.attempt}"
 
     def _write(self, rows: DataFrame, kind: str, batch: str | None) -> None:
-        label = quote(batch or "", safe="").replace("_", "%5F")
-        if label and any(self._newest_first(f"*_{label}")):
+        commits = self._commits()
+        if batch and any(commit.covers(batch) for commit in commits):
             # A replayed micro-batch must still run, or the stream's state would not advance.
             rows.write.format("noop").mode("append").save()
-        else:
-            self._commit(rows, self.revision + 1, kind, label)
+            return
+        label = quote(batch or "", safe="").replace("_", "%5F")
+        self._commit(rows, _newest_revision(commits) + 1, kind, label)
+        if kind == _SNAPSHOT:
+            self._discard(commits)
 
     def _commit(self, rows: DataFrame, revision: int, kind: str, label: str = "") -> None:
         folder = storage.OwnFolder(self._spark, self._path, "attempt=")
         typed = rows.select(self._schema.names).to(self._schema)
         writer = typed.withColumn("revision", F.lit(revision)).write
-        writer.partitionBy("revision").parquet(folder.path)
-        if kind == _SNAPSHOT or storage.exists(self._spark, f"{folder.path}/revision={revision}"):
+        writer.partitionBy(self._partitioning).parquet(folder.path)
+        if kind != _CHANGES or storage.exists(self._spark, f"{folder.path}/revision={revision}"):
             commit = _Commit(f"{revision:012d}", kind, folder.token, label)
             folder.mark(f"{self._markers}/{'_'.join(commit)}")
             self._own_folders[commit] = folder
@@ -128,7 +149,8 @@ class KeyedTable(_BatchedTable):
 
     By default the newest row of a key wins, and each batch must be unique by key. `merge` replaces
     that rule with aggregates, such as sums, that combine any rows of a key into one. Each is named
-    after the column it fills, or is a struct of several columns.
+    after the column it fills, or is a struct of several columns. If `window_start` is part of the
+    key, files are partitioned by it, so a filter on windows reads no others.
     """
 
     def __init__(
@@ -142,23 +164,45 @@ class KeyedTable(_BatchedTable):
         super().__init__(spark, path, schema)
         self._keys = list(keys)
         self._merge = list(merge)
+        self._partitioning += [name for name in keys if name == _WINDOW]
 
     def upsert(self, rows: DataFrame, batch: str | None = None) -> None:
         """Merge rows in, unless a batch of this name is already stored."""
+        if len(self._live_commits()) >= _MAX_LIVE_BATCHES:
+            self.discard_superseded()
+            self._merge_changes()
         self._write(self._one_per_key(rows) if self._merge else rows, _CHANGES, batch)
 
     def read(self) -> DataFrame:
         """The rows as they are now. Later writes do not change the returned DataFrame."""
         return self._merged(self._live_commits())
 
+    def read_parts(self) -> DataFrame:
+        """The rows before they are merged, for readers who filter first and then add up."""
+        return self._scan(self._live_commits()).drop("revision")
+
+    def read_newest(self, row_count: int) -> DataFrame:
+        """Only the windows that hold the newest `row_count` rows, found by their folders' names."""
+        commits = self._live_commits()
+        folders = (f"{self._folder(commit)}/revision={int(commit.revision)}" for commit in commits)
+        names = {name for folder in folders for name in storage.list_names(self._spark, folder)}
+        newest = rows = self._merged(commits)
+        for start in sorted(
+            (int(name.removeprefix(f"{_WINDOW}=")) for name in names), reverse=True
+        ):
+            newest = rows.where(F.col(_WINDOW) >= start)
+            if newest.count() >= row_count:
+                break
+        return newest
+
     def read_since(self, revision: int) -> DataFrame:
         """The current rows with an `action`: `inserted`, `replaced` or `kept` since `revision`.
 
-        A snapshot forgets what came before it, so `revision` must not be older than the last one.
+        A merge forgets what came before it, so `revision` must not be older than the last one.
         """
         commits = self._live_commits()
-        if commits and commits[0].kind == _SNAPSHOT and int(commits[0].revision) > revision:
-            raise ValueError(f"revision {revision} is older than the table's last snapshot")
+        if _newest_revision(commit for commit in commits if commit.kind != _CHANGES) > revision:
+            raise ValueError(f"revision {revision} is older than the table's last merge")
         action = (
             F.when(F.max("revision") <= revision, "kept")
             .when(F.min("revision") <= revision, "replaced")
@@ -173,6 +217,17 @@ class KeyedTable(_BatchedTable):
         if len(commits) > 1:
             self._commit(self._merged(commits), int(commits[-1].revision), _SNAPSHOT)
 
+    def _merge_changes(self) -> None:
+        """Merge what came after the snapshot, and rewrite that only once it is the smaller part."""
+        commits = self._live_commits()
+        first, *others = (
+            storage.size_in_bytes(self._spark, self._folder(each)) for each in commits
+        )
+        if commits[0].kind == _SNAPSHOT and first > sum(others):
+            self._commit(self._merged(commits[1:]), _newest_revision(commits), _DIGEST)
+        else:
+            self.compact()
+
     def _merged(self, commits: Sequence[_Commit]) -> DataFrame:
         rows = self._scan(commits)
         return (self._one_per_key(rows) if len(commits) > 1 else rows).select(self._schema.names)
@@ -185,11 +240,19 @@ class KeyedTable(_BatchedTable):
         return merged.select("*", *(f"{name}.*" for name in structs))
 
 
-def _back_to_snapshot(newest_first: Iterator[_Commit]) -> list[_Commit]:
-    """Take commits up to and including the first snapshot, and return them oldest first."""
-    taken = []
+def _newest_revision(commits: Iterable[_Commit]) -> int:
+    return max((int(commit.revision) for commit in commits), default=0)
+
+
+def _live(newest_first: Sequence[_Commit]) -> list[_Commit]:
+    """The commits that no later one supersedes, oldest first."""
+    live: list[_Commit] = []
     for commit in newest_first:
-        taken.append(commit)
-        if commit.kind == _SNAPSHOT:
-            break
-    return taken[::-1]
+        if not live or live[-1].kind == _CHANGES or commit.kind > live[-1].kind:
+            live.append(commit)
+    return live[::-1]
+
+
+def _superseded(newest_first: Sequence[_Commit]) -> list[_Commit]:
+    live = _live(newest_first)
+    return [commit for commit in newest_first if commit not in live]

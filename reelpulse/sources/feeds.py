@@ -6,24 +6,41 @@ Both kinds are read as `schemas.FEED_RECORDS` and take the text columns `value`
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator, Mapping, Sequence
+import time
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 from datetime import datetime
+from enum import Enum, auto
 from typing import Literal, Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelpulse import schemas, storage
 from reelpulse.operators.lookup import lookup
-from reelpulse.operators.ranking import index_in_task, numbered
-from reelpulse.scratch import materialize, scratch_scope
+from reelpulse.operators.ranking import index_in_task
+from reelpulse.scratch import scratch_folder, scratch_scope
 from reelpulse.sources.tables import stream_parquet
 
 # Where a new stream begins: at either end of the feed, or with the records appended from a time on.
 FeedStart = Literal["earliest", "latest"] | datetime
 
+# Offsets are counted within stretches of this many positions, which bounds what a task sorts.
+_STRETCH = 1_000_000
+
+
+class Order(Enum):
+    """How much of the order of appended records a feed keeps.
+
+    Ordered records have a `position`, from 0 without gaps, and in `file_start` the position at
+    which their file begins. `BY_KEY` keeps each key in order and never sends a file before an
+    earlier one. With `TOTAL`, a consumer always has an unbroken start of the whole sequence.
+    """
+
+    ANY = auto()
+    BY_KEY = auto()
+    TOTAL = auto()
+
 
 def check_start(start: FeedStart) -> None:
     """Refuse a start that is neither end of the feed nor an unambiguous time."""
@@ -41,8 +58,8 @@ class Feed(Protocol):
     def stream(self, spark: SparkSession, start: FeedStart, notes_folder: str) -> DataFrame:
         """The records from `start` on. Given the same folder, a restart keeps that position."""
 
-    def append(self, records: DataFrame, order: Sequence[str] = ()) -> None:
-        """Add records. Those of one key keep the order of the columns in `order`, if any."""
+    def append(self, records: DataFrame, order: Order = Order.ANY) -> None:
+        """Add records, keeping as much of their order as `order` says."""
 
 
 @dataclass(frozen=True)
@@ -87,10 +104,12 @@ class KafkaFeed:
         reader = spark.readStream.format("kafka").options(**self.source_options(start))
         return from_kafka_rows(reader.load())
 
-    def append(self, records: DataFrame, order: Sequence[str] = ()) -> None:
-        for wave in ordered_waves(records, order) if order else [records]:
-            writer = to_kafka_rows(wave).write.format("kafka").mode("append")
-            writer.options(**self.sink_options()).save()
+    def append(self, records: DataFrame, order: Order = Order.ANY) -> None:
+        with scratch_scope():
+            for wave in [records] if order is Order.ANY else ordered_waves(records, order):
+                rows = to_kafka_rows(wave)
+                rows = rows.withColumn("partition", F.lit(0)) if order is Order.TOTAL else rows
+                rows.write.format("kafka").mode("append").options(**self.sink_options()).save()
 
 
 def from_kafka_rows(rows: DataFrame) -> DataFrame:
@@ -109,43 +128,41 @@ def to_kafka_rows(records: DataFrame) -> DataFrame:
     return _encoded(records).select("key", "value")
 
 
-def ordered_waves(
-    records: DataFrame, order: Sequence[str], per_key: int = 10_000_000
-) -> Iterator[DataFrame]:
-    """Arrange keyed records so that sending one wave after another keeps each key in order.
+def ordered_waves(records: DataFrame, order: Order, size: int = 10_000_000) -> Iterator[DataFrame]:
+    """Arrange ordered records so that sending one wave after another keeps their `order`.
 
-    Kafka keeps a key's order only from one producer at a time, so within a wave each key has one
-    task. A hot key is cut into waves of `per_key` records, which bounds what that task has to sort
-    and what a retry sends again.
+    A wave is at most `size` consecutive records of one file, which bounds what a task sorts and
+    what a retry sends again. Kafka keeps an order only from one producer at a time, so within a
+    wave each key has one task, or all records have if the order is total.
     """
-    largest = records.groupBy("key").count().agg(F.max("count")).first()[0] or 0
-    if largest <= per_key:
-        yield records.repartition("key").sortWithinPartitions(*order)
-        return
-    placed = numbered(records, "place", ["key", *order])
-    firsts = placed.groupBy("key").agg(F.min("place").alias("first_place"))
-    # Records without a key find no partner, but they sort first.
-    wave = F.floor((F.col("place") - F.coalesce("first_place", F.lit(0))) / per_key)
-    waves = materialize(lookup(placed, firsts, ["key"], "left").withColumn("wave", wave))
-    for number in range(math.ceil(largest / per_key)):
-        yield waves.where(F.col("wave") == number).repartition("key").sortWithinPartitions("place")
+    spark = records.sparkSession
+    folder = scratch_folder(spark)
+    first_position = F.col("position") - (F.col("position") - F.col("file_start")) % size
+    records.withColumn("wave", first_position).write.partitionBy("wave").parquet(folder, "append")
+    names = storage.names_descending(spark, folder, "wave=*")
+    for number in sorted(int(name.removeprefix("wave=")) for name in names):
+        wave = spark.read.schema(records.schema).parquet(f"{folder}/wave={number}")
+        dealt = wave.repartition(1) if order is Order.TOTAL else wave.repartition("key")
+        yield dealt.sortWithinPartitions("position")
 
 
 @dataclass(frozen=True)
 class FolderFeed:
     """A feed in a Parquet folder, for archived topics and for sites without a broker.
 
-    Ordered records all go to partition 0, numbered by many tasks together, so a hot key needs no
-    task of its own. Other records go to one partition per writing task. Only one job may append at
-    a time. `options` go to Spark's file stream, for example `maxFilesPerTrigger`.
+    Records ordered by key are hashed to one of `partitions`, and totally ordered ones go to the
+    first. Many tasks number them together, so a hot key needs no task of its own. Other records go
+    to one partition per writing task. Only one job may append at a time. `options` go to Spark's
+    file stream, for example `maxFilesPerTrigger`.
     """
 
     path: str
     options: Mapping[str, str] = field(default_factory=dict)
+    partitions: int = 1
 
     def __post_init__(self) -> None:
-        if not self.path:
-            raise ValueError("a folder feed needs a path")
+        if not self.path or self.partitions < 1:
+            raise ValueError("a folder feed needs a path and a partition")
 
     def create(self, spark: SparkSession) -> FolderFeed:
         """Start the feed empty, unless it exists."""
@@ -165,35 +182,65 @@ class FolderFeed:
             return records.where(F.col("appended_at") > F.timestamp_micros(F.lit(int(end))))
         return records.where(F.col("appended_at") >= F.lit(start))
 
-    def append(self, records: DataFrame, order: Sequence[str] = ()) -> None:
+    def append(self, records: DataFrame, order: Order = Order.ANY) -> None:
         spark = records.sparkSession
         stored = self.create(spark).read(spark)
+        partitions = 1 if order is Order.TOTAL else self.partitions
+        # The broadcast has one row per partition of the feed.
+        ends = F.broadcast(stored.groupBy("partition_no").agg(F.max("record_offset").alias("last")))
         with scratch_scope():
-            _with_positions(_encoded(records), stored, order).select(
+            placed = _in_any_order(records) if order is Order.ANY else _in_order(
+                records, partitions
+            )
+            rows = _encoded(placed).join(ends, "partition_no", "left").select(
                 F.col("partition_no").cast("bigint"),
-                "record_offset",
+                (F.coalesce(F.col("last") + 1, F.lit(0)) + F.col("index")).alias("record_offset"),
                 F.current_timestamp().alias("appended_at"),
                 F.col("key").alias("record_key"),
                 F.col("value").alias("record_value"),
-            ).write.mode("append").parquet(self.path)
+            )
+            if order is Order.TOTAL:
+                self._reveal_in_order(rows)
+            else:
+                rows.write.mode("append").parquet(self.path)
+
+    def _reveal_in_order(self, rows: DataFrame) -> None:
+        """Write ranges of offsets out of sight, and then let their files appear one by one."""
+        spark = rows.sparkSession
+        hidden = storage.OwnFolder(spark, self.path, "_incoming-")
+        try:
+            rows.orderBy("record_offset").write.parquet(hidden.path)
+            names = storage.names_descending(spark, hidden.path, "part-*")
+            stamp = 0
+            for name in sorted(names, key=lambda name: (len(name), name)):
+                stamp = max(stamp + 1, time.time_ns() // 1_000_000)
+                storage.set_modified(spark, f"{hidden.path}/{name}", stamp)
+                storage.rename(spark, f"{hidden.path}/{name}", f"{self.path}/{name}")
+        finally:
+            hidden.remove()
 
     def _newest_micros(self, spark: SparkSession) -> int:
         newest = F.coalesce(F.unix_micros(F.max("appended_at")), F.lit(0))
         return self.read(spark).agg(newest).first()[0]
 
 
-def _with_positions(records: DataFrame, stored: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Give new records a partition, and offsets that continue those of the stored records."""
-    next_offset = (F.max("record_offset") + 1).alias("next_offset")
-    if order:
-        start = stored.where(F.col("partition_no") == 0).agg(next_offset).first()[0] or 0
-        position = {"partition_no": F.lit(0), "record_offset": F.col("index") + start}
-        return numbered(records, "index", order).withColumns(position)
-    placed = records.withColumns({"partition_no": F.spark_partition_id(), "index": index_in_task()})
-    # The broadcast has one row per partition of the feed.
-    ends = F.broadcast(stored.groupBy("partition_no").agg(next_offset))
-    offset = F.coalesce("next_offset", F.lit(0)) + F.col("index")
-    return placed.join(ends, "partition_no", "left").withColumn("record_offset", offset)
+def _in_any_order(records: DataFrame) -> DataFrame:
+    return records.withColumns({"partition_no": F.spark_partition_id(), "index": index_in_task()})
+
+
+def _in_order(records: DataFrame, partitions: int) -> DataFrame:
+    """Give ordered records a `partition_no` by key, and their `index` in it from 0."""
+    if partitions == 1:
+        return records.withColumns({"partition_no": F.lit(0), "index": F.col("position")})
+    piece = {
+        "partition_no": F.pmod(F.xxhash64("key"), partitions),
+        "stretch": F.floor(F.col("position") / _STRETCH),
+    }
+    dealt = records.withColumns(piece)
+    so_far = F.sum("count").over(Window.partitionBy("partition_no").orderBy("stretch"))
+    shifts = dealt.groupBy(*piece).count().select(*piece, (so_far - F.col("count")).alias("before"))
+    turn = F.row_number().over(Window.partitionBy(*piece).orderBy("position"))
+    return lookup(dealt, shifts, list(piece)).withColumn("index", F.col("before") + turn - 1)
 
 
 def _encoded(records: DataFrame) -> DataFrame:

@@ -59,6 +59,24 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"cannot rename {source} to {target}")
 
 
+def set_modified(spark: SparkSession, path: str, epoch_millis: int) -> None:
+    """Set the time by which file streams order a file."""
+    file_system, location = _locate(spark, path)
+    file_system.setTimes(location, epoch_millis, -1)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as a complete, percent-encoded address."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toString()
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file at `path`."""
+    file_system, location = _locate(spark, path)
+    return file_system.isFile(location)
+
+
 def remember(spark: SparkSession, folder: str, first_value: Callable[[], str]) -> str:
     """The short text noted in `folder`, taken from `first_value` the first time it is asked for."""
     noted = list_names(spark, folder)
@@ -88,9 +106,9 @@ class OwnFolder:
         """Remove the folder, which must exist, when the application ends."""
         self._file_system.deleteOnExit(self._location)
 
-    def remove(self) -> None:
+    def remove(self, keep_markers: bool = False) -> None:
         """Remove the folder now."""
-        for marker in self._markers:
+        for marker in [] if keep_markers else self._markers:
             self._file_system.delete(_locate(self._spark, marker)[1], False)
         self._file_system.delete(self._location, True)
         self._file_system.cancelDeleteOnExit(self._location)

@@ -7,17 +7,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelpulse import schemas
+from reelpulse.functions.days import midnight
 from reelpulse.functions.lines import alert_line
-from reelpulse.functions.measures import meets
+from reelpulse.functions.measures import meets, summed_totals
 from reelpulse.operators.alerts import alerts_from_daily_totals, user_bursts, with_catalog_entries
 from reelpulse.operators.catalog import with_title
-from reelpulse.operators.sliding import streaming_sliding_stats
+from reelpulse.operators.lookup import lookup
+from reelpulse.operators.sliding import (
+    daily_totals,
+    rolled_up_runs,
+    streaming_sliding_stats,
+    windows_of,
+)
+from reelpulse.scratch import materialize, store
 from reelpulse.settings import WATERMARK_DELAY_DAYS, AlertRule
-from reelpulse.sinks.parquet import AppendTable
+from reelpulse.sinks.parquet import AppendTable, KeyedTable
 from reelpulse.sources.feeds import Feed
 from reelpulse.streaming.open_days import start_from_daily_totals
 from reelpulse.streaming.runner import BatchWriter, StreamRunner, unless_empty
 from reelpulse.streaming.summary import CatalogSource
+from reelpulse.streaming.watermarks import set_back, with_watermark
 
 USER_BURSTS = (
     "day date, user_id string, rating_count bigint, movie_count bigint, rating_mean double"
@@ -39,7 +48,8 @@ def start_alerts(
 
     A window closes when the greatest event time is `delay_days` past its end. A late rating still
     counts in those of its windows that are open. The thresholds may change between runs, whereas
-    another window length starts from a new checkpoint.
+    another window length starts from a new checkpoint. Both methods below give the same alerts
+    in the same batches and log late input; they differ only in cost.
     """
     start = start_windowed_alerts if rule.window_days == 1 else start_rolled_up_alerts
     return start(runner, ratings, rule, deliver, delay_days)
@@ -49,8 +59,8 @@ def start_windowed_alerts(
     runner: StreamRunner, ratings: DataFrame, rule: AlertRule, deliver: BatchWriter, delay_days: int
 ) -> StreamingQuery:
     """`start_alerts` with state per movie and window, of which a rating updates `window_days`."""
-    timed = ratings.withWatermark("event_time", f"{delay_days} days")
-    alerts = streaming_sliding_stats(timed, rule.window_days).where(meets(rule))
+    stats = streaming_sliding_stats(with_watermark(ratings, delay_days), rule.window_days)
+    alerts = set_back(stats.where(meets(rule)), "window_start", "window_end")
     name = f"alerts-{rule.window_days}d"
     return runner.for_each_batch(name, alerts, "append", unless_empty(deliver))
 
@@ -122,24 +132,43 @@ def start_warnings(
 
     A warning is `raised` once. Later ratings can get it `withdrawn` and `restored`. Each event
     carries the window's measures at that moment and the `delivery_no` that caused it.
+
+    No state is kept per window. Daily totals add up in a table in the checkpoint, and a batch rolls
+    up only the windows of the movies and days that it touched.
     """
-    delivery_no = F.max("delivery_no").alias("delivery_no")
-    stats = streaming_sliding_stats(ratings, rule.window_days, delivery_no)
+    name, reach = f"warnings-{rule.window_days}d", rule.window_days - 1
+    folder, key = f"{runner.folder(name)}/daily-totals", ("day", "movie_id")
+    so_far = KeyedTable(ratings.sparkSession, folder, schemas.DAILY_TOTALS, key, summed_totals())
     # Counts never fall, so a window below the minimum count has never had a warning.
-    busy = stats.where(F.col("rating_count") >= rule.min_count)
-
-    def write(changed: DataFrame, batch: str) -> None:
-        known = standing_warnings(events.read()).select(*_WINDOW_AND_MOVIE, "confirmed")
+    is_busy = F.col("rating_count") >= rule.min_count
+
+    def write(rows: DataFrame, batch: str) -> None:
+        arrived = materialize(daily_totals(rows, F.max("delivery_no").alias("delivery_no")))
+        so_far.upsert(arrived, batch)
+        touched = store(
+            arrived.groupBy("movie_id").agg(
+                F.date_sub(F.min("day"), reach).alias("first"),
+                F.max("day").alias("last"),
+                F.max("delivery_no").alias("delivery_no"),
+            )
+        )
+        is_near = F.col("day").between(F.col("first"), F.date_add("last", reach))
+        is_touched = F.col("window_start").between(midnight("first"), midnight("last"))
+        days = lookup(so_far.read_parts(), touched, ["movie_id"]).where(is_near)
+        busy = windows_of(rolled_up_runs(days, [rule.window_days]).where(is_busy))
+        changed = lookup(busy, touched, ["movie_id"])
+        earlier = lookup(events.read(), touched.select("movie_id", "first", "last"), ["movie_id"])
+        known = standing_warnings(earlier.where(is_touched)).select(*_WINDOW_AND_MOVIE, "confirmed")
         holds, held = meets(rule), F.col("confirmed")
         event = (
             F.when(holds & held.isNull(), "raised")
             .when(holds & ~held, "restored")
             .when(~holds & held, "withdrawn")
         )
-        judged = changed.join(known, _WINDOW_AND_MOVIE, "left").withColumn("event", event)
-        events.append(judged.where(F.col("event").isNotNull()), batch)
+        judged = changed.where(is_touched).join(known, _WINDOW_AND_MOVIE, "left")
+        events.append(judged.withColumn("event", event).where(event.isNotNull()), batch)
 
-    return runner.for_each_batch(f"warnings-{rule.window_days}d", busy, "update", write)
+    return runner.for_each_batch(name, ratings, "append", write)
 
 
 def standing_warnings(events: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from reelpulse.operators.records import (
     parse_records,
 )
 from reelpulse.sinks.parquet import AppendTable, KeyedTable
-from reelpulse.sources.rating_files import typed_ratings
+from reelpulse.sources.rating_files import data_lines, typed_ratings
 from reelpulse.streaming.runner import StreamRunner
 from reelpulse.streaming.summary import CatalogSource
 
@@ -64,8 +64,13 @@ def start_archive(
 
 
 def start_file_load(runner: StreamRunner, lines: DataFrame, table_path: str) -> StreamingQuery:
-    """Append the ratings of each new rating file to a Parquet table, exactly once."""
-    return runner.to_parquet("file-load", typed_ratings(lines), table_path)
+    """Append the ratings of each new file of `stream_lines` to an `AppendTable`, exactly once."""
+    table = AppendTable(lines.sparkSession, table_path, FILE_RATINGS)
+
+    def write(rows: DataFrame, batch: str) -> None:
+        table.append(typed_ratings(data_lines(rows)), batch)
+
+    return runner.for_each_batch("file-load", lines, "append", write)
 
 
 def start_line_delivery(runner: StreamRunner, records: DataFrame, path: str) -> StreamingQuery:

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from reelpulse.functions.days import utc_day
 from reelpulse.functions.measures import summed_totals, totals
 from reelpulse.sinks.parquet import AppendTable
-from reelpulse.streaming.runner import BatchWriter, StreamRunner
+from reelpulse.streaming.runner import BatchWriter, StreamRunner, report_late_input
 
 # Within one day of event time, the small batches are folded together this often.
 _BATCHES_PER_FOLD = 50
@@ -40,29 +40,34 @@ def start_from_daily_totals(
     time. The table lies in the query's checkpoint, and every step can be repeated after a crash.
     """
 
-    def daily(rows: DataFrame) -> DataFrame:
+    def daily(rows: DataFrame, batch: str = "") -> DataFrame:
         grouped = rows.groupBy(utc_day("event_time").alias("day"), *keys).agg(*totals())
-        return grouped.withColumn("judged_until", F.lit(None).cast("int"))
+        return grouped.withColumns({"judged_until": F.lit(None).cast("int"), "batch": F.lit(batch)})
 
     dated = ratings.where(F.col("event_time").isNotNull()).select("event_time", *keys, "rating")
     folder = f"{runner.folder(name)}/open-days"
     open_days = AppendTable(ratings.sparkSession, folder, daily(dated).schema.toDDL())
 
     def take_in(rows: DataFrame, batch: str) -> None:
-        open_days.append(daily(rows), batch)
+        open_days.append(daily(rows, batch), batch)
         days = open_days.read()
-        # Both are the last day, counted from 1970, on which such a window ends.
-        judged_until, closed_until = days.agg(
+        new_day = F.when(F.col("batch") == batch, F.unix_date("day"))
+        # The last two are the last day, counted from 1970, on which such a window ends.
+        oldest_new, judged_until, closed_until = days.agg(
+            F.min(new_day),
             F.max("judged_until"),
             F.greatest(F.max("judged_until"), F.unix_date(F.max("day")) - delay_days),
         ).first()
+        if None not in (oldest_new, judged_until) and oldest_new < judged_until:
+            report_late_input(batch, days.where(new_day < judged_until).count())
         if closed_until != judged_until:
             deliver(_ending_between(roll_up(days), judged_until, closed_until), batch)
         elif closed_until is None or open_days.revision % _BATCHES_PER_FOLD:
             return
         still_open = days.where(F.unix_date("day") + window_days > closed_until)
         folded = still_open.groupBy("day", *keys).agg(*summed_totals())
-        open_days.replace(folded.withColumn("judged_until", F.lit(closed_until)))
+        progress = {"judged_until": F.lit(closed_until), "batch": F.lit("")}
+        open_days.replace(folded.withColumns(progress))
         open_days.discard_superseded()
 
     return runner.for_each_batch(name, dated, "append", take_in)

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from reelpulse import storage
 from reelpulse.scratch import scratch_scope
 from reelpulse.session import is_local, session_settings
+from reelpulse.sinks import in_sequence
 
 logger = logging.getLogger(__name__)
 
@@ -25,8 +26,12 @@ BatchWriter = Callable[[DataFrame, str], None]
 # batch's, and whether a rating counts would depend on idle moments between batches.
 _REQUIRED = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
 
-# Sets and sketches in the state are small. By default Spark sorts its input from 128 of them on.
-_PREFERRED = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "131072"}
+_PREFERRED = {
+    # Sets and sketches in the state are small. By default Spark sorts its input from 128 on.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "131072",
+    # Otherwise all rows of a busy user would be shuffled to one task.
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+}
 
 # On a cluster, state may outgrow the executors' memory.
 _PREFERRED_ON_CLUSTER = {
@@ -83,7 +88,7 @@ class StreamRunner:
 
         def write_named(batch: DataFrame, batch_id: int) -> None:
             with scratch_scope():
-                write(batch, f"{identity}-{batch_id}")
+                write(batch, in_sequence(identity, batch_id))
             if self.after_batch:
                 self.after_batch()
 
@@ -140,6 +145,12 @@ def late_input(query: StreamingQuery) -> dict[int, int]:
     return {batch_id: groups for batch_id, groups in dropped.items() if groups}
 
 
+def report_late_input(batch: str, groups: int) -> None:
+    """Log that the batch with this name held ratings for windows that had closed."""
+    query, _, number = batch.rpartition("#")
+    logger.warning("%s dropped %d groups of late ratings in batch %s", query, groups, number)
+
+
 def finish(query: StreamingQuery) -> None:
     """Wait for a query that stops by itself."""
     supervise([query], wait_for_all=True)
@@ -175,9 +186,7 @@ def _report_late_input(queries: Sequence[StreamingQuery], reported_until: dict[s
         for batch_id, groups in late_input(query).items():
             if batch_id > reported_until[query.id]:
                 reported_until[query.id] = batch_id
-                logger.warning(
-                    "%s dropped %d groups of late ratings in batch %d", query.name, groups, batch_id
-                )
+                report_late_input(in_sequence(query.name, batch_id), groups)
 
 
 def _preferred_settings(spark: SparkSession) -> dict[str, str]:

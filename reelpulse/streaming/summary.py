@@ -19,6 +19,7 @@ from reelpulse.settings import SUMMARY_TRIGGER_SECONDS, WATERMARK_DELAY_DAYS, Mo
 from reelpulse.sinks import UpsertTable
 from reelpulse.sinks.parquet import AppendTable, KeyedTable
 from reelpulse.streaming.runner import StreamRunner, unless_empty
+from reelpulse.streaming.watermarks import set_back, with_watermark
 
 # Gives the current catalog. It is asked for every batch, so a job takes up a new edition by itself.
 CatalogSource = Callable[[], DataFrame]
@@ -48,13 +49,15 @@ def start_summary(
     movie, though, so one that is listed later appears with all its ratings.
     """
     mode = Mode.parse(mode)
-    if mode is not Mode.EARLY:
-        ratings = ratings.withWatermark("event_time", f"{delay_days} days")
+    if mode is Mode.EARLY:
+        totals = window_totals(ratings)
+    else:
+        totals = set_back(window_totals(with_watermark(ratings, delay_days)), "window_start")
 
     def write(totals: DataFrame, batch: str) -> None:
         table.upsert(with_title(totals, catalog()) if catalog else totals, batch)
 
-    name, totals = f"summary-{mode}", window_totals(ratings)
+    name = f"summary-{mode}"
     if mode is Mode.FINAL:
         return runner.for_each_batch(name, totals, "append", unless_empty(write), every_seconds)
     return runner.for_each_batch(name, totals, "update", write, every_seconds)

@@ -14,6 +14,8 @@ from reelpulse.sources.tables import TABLE_SCHEMAS, table_path
 
 def data_folder(name: str) -> str:
     """One of the given data sets, such as `sf0.01`."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 

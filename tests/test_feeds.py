@@ -1,15 +1,19 @@
 """Folder feeds, and as much of the Kafka feed as needs no broker."""
 
 from datetime import datetime
+from itertools import groupby, pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
-from reelpulse import schemas
+from reelpulse import schemas, storage
 from reelpulse.operators.feed_audit import offset_gaps
+from reelpulse.session import session_settings
+from reelpulse.sources import feeds
 from reelpulse.sources.feeds import (
     FolderFeed,
     KafkaFeed,
+    Order,
     from_kafka_rows,
     ordered_waves,
     to_kafka_rows,
@@ -31,7 +35,7 @@ def test_appends_continue_each_partition_without_gaps(spark, tmp_path):
     feed = FolderFeed(str(tmp_path / "feed"))
     records = spark.range(100, numPartitions=4).withColumn("value", F.col("id").cast("string"))
     feed.append(records)
-    feed.append(records.withColumn("key", F.lit("hot")), order=["id"])
+    feed.append(records.withColumns({"key": F.lit("hot"), "position": F.col("id")}), Order.BY_KEY)
     feed.append(records.where("id < 0"))
     feed.append(records)
     stored = feed.read(spark)
@@ -85,21 +89,57 @@ def test_kafka_rows_become_feed_records(spark):
     assert tuples(records) == [(2, 9, utc("2024-01-01"), None, b"v")]
 
 
-@pytest.mark.parametrize(("per_key", "wave_count"), [(100, 1), (25, 3)])
-def test_one_producer_at_a_time_sends_each_kafka_key_in_order(spark, per_key, wave_count):
-    keys = ["hot", "a", "hot", None, "hot", "hot"] * 15
-    rows = [(key, -index) for index, key in enumerate(keys)]
-    records = table(spark, "key string, turn int", rows).repartition(5)
+@pytest.fixture
+def ordered(spark):
+    """Two files of 70 and 20 records, most of them with one key, in no particular order."""
+    keys = ["hot", "a", "hot", None, "hot", "b"] * 15
+    rows = [(key, str(place), place, 0 if place < 70 else 70) for place, key in enumerate(keys)]
+    return table(
+        spark, "key string, value string, position long, file_start long", rows
+    ).repartition(5)
+
+
+@pytest.mark.parametrize("order", [Order.BY_KEY, Order.TOTAL])
+@pytest.mark.parametrize(("size", "bounds"), [(100, [0, 70, 90]), (30, [0, 30, 60, 70, 90])])
+def test_kafka_waves_follow_the_files_with_one_producer_per_key(ordered, order, size, bounds):
     waves = [
-        tuples(wave.select("key", "turn", F.spark_partition_id()))
-        for wave in ordered_waves(records, ["turn"], per_key)
+        tuples(wave.select("key", "position", F.spark_partition_id()))
+        for wave in ordered_waves(ordered, order, size)
+    ]
+    assert [sorted(row[1] for row in wave) for wave in waves] == [
+        list(range(*span)) for span in pairwise(bounds)
     ]
-    assert len(waves) == wave_count
-    for key in set(keys):
-        own = [[(turn, task) for name, turn, task in wave if name == key] for wave in waves]
-        assert all(len(part) <= per_key and len({task for _, task in part}) <= 1 for part in own)
-        sent = [turn for part in own for turn, _ in part]
-        assert sent == sorted(turn for name, turn in rows if name == key)
+    for wave in waves:
+        for key in {row[0] for row in wave}:
+            own = [row[1:] for row in wave if row[0] == key or order is Order.TOTAL]
+            assert own == sorted(own) and len({task for _, task in own}) == 1
+
+
+def test_each_key_stays_in_order_over_several_partitions(spark, ordered, tmp_path, monkeypatch):
+    monkeypatch.setattr(feeds, "_STRETCH", 20)
+    feed = FolderFeed(str(tmp_path), partitions=8)
+    feed.append(ordered, Order.BY_KEY)
+    stored = sorted(tuples(feed.read(spark).drop("appended_at")))
+    assert len({row[0] for row in stored}) > 1 and len({(row[0], row[2]) for row in stored}) == 4
+    for _, rows in groupby(stored, lambda row: row[0]):
+        offsets, values = zip(*((row[1], int(row[3])) for row in rows))
+        assert offsets == tuple(range(len(offsets))) and values == tuple(sorted(values))
+
+
+def test_a_totally_ordered_feed_always_holds_an_unbroken_start(
+    spark, ordered, tmp_path, monkeypatch
+):
+    feed, rename, seen = FolderFeed(str(tmp_path), partitions=8), storage.rename, []
+
+    def rename_and_look(*arguments):
+        rename(*arguments)
+        seen.append([int(row[-1]) for row in sorted(tuples(feed.read(spark)))])
+
+    monkeypatch.setattr(storage, "rename", rename_and_look)
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        feed.append(ordered, Order.TOTAL)
+    assert len(seen) > 1 and len(seen[-1]) == 90
+    assert all(values == list(range(len(values))) for values in seen)
 
 
 def test_unkeyed_kafka_rows_are_utf8(spark):

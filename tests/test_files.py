@@ -2,8 +2,10 @@
 
 import gzip
 import os
+import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from reelpulse.jobs.loading import file_manifest, load_files
 from reelpulse.jobs.publishing import publish_files
@@ -11,11 +13,11 @@ from reelpulse.operators.records import decode_records
 from reelpulse.session import session_settings
 from reelpulse.sources.catalog_file import read_catalog
 from reelpulse.sources.feeds import FolderFeed
-from reelpulse.sources.rating_files import read_data_lines, stream_data_lines
+from reelpulse.sources.rating_files import read_data_lines, stream_lines
 from reelpulse.sources.tables import read_table, table_path
 from reelpulse.streaming.ingest import start_file_load
 from reelpulse.streaming.runner import StreamRunner, finish
-from tests.builders import bag, tuples, utc
+from tests.builders import bag, physical_plan, tuples, utc
 from tests.comparison import data_folder
 
 BOM = "\N{BYTE ORDER MARK}"
@@ -57,15 +59,29 @@ def test_files_split_over_tasks_lose_only_their_first_line(spark, tmp_path, tmp_
     small_pieces = {
         "spark.sql.files.maxPartitionBytes": "9000",
         "spark.sql.files.openCostInBytes": "1",
-        "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
     }
     with session_settings(spark, small_pieces):
-        assert read_data_lines(spark, str(tmp_path)).select("split_start").distinct().count() > 5
+        assert len(bag(read_data_lines(spark, str(tmp_path)).select(F.spark_partition_id()))) > 5
         publish_files(spark, str(tmp_path), feed)
     published = decode_records(feed.read(spark)).select("record_offset", "value")
     assert sorted(tuples(published)) == list(enumerate(texts["1"][1:] + texts["2"][1:]))
 
 
+def test_every_name_is_read_or_refused(spark, tmp_path):
+    for name in ("_b 1%.csv", ".c.csv", "Z.csv", "a.csv", "_d=1.csv", "_SUCCESS"):
+        (tmp_path / name).write_text(f"header\n{name}\n")
+    found = tuples(read_data_lines(spark, str(tmp_path)).select("position", "file_name", "value"))
+    names = (".c.csv", "Z.csv", "_b 1%.csv", "_d=1.csv", "a.csv")
+    assert sorted(found) == [(position, name, name) for position, name in enumerate(names)]
+    with pytest.raises(ValueError, match="_b 1%.csv"):
+        stream_lines(spark, str(tmp_path))
+
+
+def test_lines_are_neither_shuffled_nor_sent_through_python(spark, folder):
+    plan = physical_plan(read_data_lines(spark, str(folder)))
+    assert not re.search(r"Python|Arrow|\bExchange", plan)
+
+
 def test_loading_types_every_non_empty_line(spark, folder, tmp_path):
     loaded = load_files(spark, str(folder), str(tmp_path / "table"))
     assert bag(loaded) == bag(
@@ -87,7 +103,7 @@ def test_a_watched_folder_loads_each_file_once_across_restarts(spark, folder, tm
         (folder / f"new-{run}.csv").write_text("header\n2024-02-01,5,u5,5\n")
         # Files can be moved in long after they were written.
         os.utime(folder / f"new-{run}.csv", (1e9, 1e9))
-        finish(start_file_load(runner, stream_data_lines(spark, str(folder)), table_folder))
+        finish(start_file_load(runner, stream_lines(spark, str(folder)), table_folder))
     manifest = file_manifest(spark.read.parquet(table_folder))
     assert {row[0]: row[1:3] for row in tuples(manifest)} == {
         "a.csv": (3, 2),

@@ -1,12 +1,14 @@
 """Parquet tables under repeated, failed and compacted batches."""
 
+import re
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from reelpulse.sinks import in_sequence, parquet
 from reelpulse.sinks.parquet import AppendTable, KeyedTable
-from tests.builders import bag, table, tuples
+from tests.builders import bag, physical_plan, table, tuples
 
 SCHEMA = "id bigint, amount bigint"
 
@@ -81,6 +83,48 @@ def test_only_own_batches_are_discarded_and_the_last_stays_known(spark, tmp_path
     log.replace(log.read())
     last, first, earlier_run = map(Path, log.superseded_folders())
     log.discard_superseded()
-    assert [folder.exists() for folder in (earlier_run, first, last)] == [True, False, True]
+    assert [folder.exists() for folder in (earlier_run, first, last)] == [True, False, False]
     log.append(rows((3, 3)), "last")
     assert sorted(tuples(log.read())) == [(1, 1), (2, 2), (3, 3)]
+
+
+def test_a_writer_keeps_folders_and_markers_bounded_and_knows_old_batches(
+    spark, tmp_path, rows, monkeypatch
+):
+    monkeypatch.setattr(parquet, "_MAX_LIVE_BATCHES", 4)
+
+    def writer():
+        return KeyedTable(spark, str(tmp_path), SCHEMA, ["id"], [F.sum("amount").alias("amount")])
+
+    sums = writer()
+    sums.replace(spark.range(5000).withColumn("amount", F.lit(0)))
+    (base,) = tmp_path.glob("attempt=*")
+    for number in range(24):
+        sums = writer() if number == 12 else sums
+        sums.upsert(rows((number % 2, 1)), in_sequence("stream", number))
+        most = 7 if number < 12 else 14
+        assert all(
+            len(list(tmp_path.glob(names))) <= most for names in ("attempt=*", "_commits/0*")
+        )
+    for number in (0, 13, 23):
+        writer().upsert(rows((0, 1)), in_sequence("stream", number))
+    assert dict(tuples(sums.read().where("amount > 0"))) == {0: 12, 1: 12}
+    assert sums.read().count() == 5000 and str(base) not in sums.superseded_folders()
+
+
+def test_replacing_keeps_only_the_previous_rows_for_their_readers(keyed, rows, tmp_path):
+    for number in range(4):
+        earlier_read = keyed.read()
+        keyed.replace(rows((1, number)), in_sequence("stream", number))
+    assert tuples(earlier_read) == [(1, 2)] and len(list(tmp_path.glob("attempt=*"))) == 2
+
+
+def test_a_report_scans_only_the_newest_windows(spark, tmp_path):
+    schema = "window_start bigint, id bigint, amount bigint"
+    serving = KeyedTable(spark, str(tmp_path), schema, ["window_start", "id"])
+    assert serving.read_newest(2).isEmpty()
+    for batch in ([(-9, 1, 1), (9, 1, 1), (10, 1, 1)], [(10, 1, 2)]):
+        serving.upsert(table(spark, schema, batch))
+    newest = serving.read_newest(2)
+    assert sorted(tuples(newest)) == [(9, 1, 1), (10, 1, 2)]
+    assert re.search(r"PartitionFilters: [^]]*window_start#\d+L >= 9", physical_plan(newest))
