@@ -84,7 +84,8 @@ def purge_users(archive: AppendTable, serving: KeyedTable, users: DataFrame) ->
     }
     compared = serving.read().join(removed.rows, key, "left").join(fresh, key, "left")
     counts = ["rating_count", "unique_rating_count", "removed_count"]
-    outcome = materialize(compared.withColumns({**left, "action": action}).fillna(0, counts))
+    judged = compared.withColumns({**left, "action": action}).drop("fresh")
+    outcome = materialize(judged.fillna(0, counts))
     if not by_user.join(banned, "semi").isEmpty():
         serving.replace(outcome.where(F.col("action") != "deleted"))
         archive.replace(remaining)

@@ -65,6 +65,7 @@ class ScratchTable:
 
     rows: DataFrame
     path: str
+    whole: ScratchTable | None = None
 
     @property
     def fits_broadcast(self) -> bool:
@@ -74,7 +75,7 @@ class ScratchTable:
         amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
         threshold = int(amount) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
         on_disk = storage.size_in_bytes(spark, self.path)
-        return on_disk <= threshold and self._bytes_in_memory <= threshold
+        return on_disk <= threshold and (self.whole or self)._bytes_in_memory <= threshold
 
     @cached_property
     def _bytes_in_memory(self) -> int:
@@ -84,7 +85,7 @@ class ScratchTable:
 
     def select(self, *columns: Column | str) -> ScratchTable:
         """The same table with fewer or regrouped columns, which its size still bounds."""
-        return ScratchTable(self.rows.select(*columns), self.path)
+        return ScratchTable(self.rows.select(*columns), self.path, self.whole or self)
 
 
 def _width(value: Column, kind: T.DataType) -> Column:

@@ -7,19 +7,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelpulse import schemas
-from reelpulse.functions.days import midnight
+from reelpulse.functions.days import midnight, utc_day
 from reelpulse.functions.lines import alert_line
 from reelpulse.functions.measures import meets, summed_totals
 from reelpulse.operators.alerts import alerts_from_daily_totals, user_bursts, with_catalog_entries
 from reelpulse.operators.catalog import with_title
-from reelpulse.operators.lookup import lookup
+from reelpulse.operators.records import with_time_and
 from reelpulse.operators.sliding import (
     daily_totals,
     rolled_up_runs,
     streaming_sliding_stats,
     windows_of,
 )
-from reelpulse.scratch import materialize, store
+from reelpulse.scratch import materialize
 from reelpulse.settings import WATERMARK_DELAY_DAYS, AlertRule
 from reelpulse.sinks.parquet import AppendTable, KeyedTable
 from reelpulse.sources.feeds import Feed
@@ -143,21 +143,22 @@ def start_warnings(
     is_busy = F.col("rating_count") >= rule.min_count
 
     def write(rows: DataFrame, batch: str) -> None:
-        arrived = materialize(daily_totals(rows, F.max("delivery_no").alias("delivery_no")))
-        so_far.upsert(arrived, batch)
-        touched = store(
-            arrived.groupBy("movie_id").agg(
-                F.date_sub(F.min("day"), reach).alias("first"),
-                F.max("day").alias("last"),
+        so_far.upsert(daily_totals(rows), batch)
+        touched = materialize(
+            with_time_and(rows, "movie_id")
+            .groupBy("movie_id")
+            .agg(
+                F.date_sub(utc_day(F.min("event_time")), reach).alias("first"),
+                utc_day(F.max("event_time")).alias("last"),
                 F.max("delivery_no").alias("delivery_no"),
             )
         )
         is_near = F.col("day").between(F.col("first"), F.date_add("last", reach))
         is_touched = F.col("window_start").between(midnight("first"), midnight("last"))
-        days = lookup(so_far.read_parts(), touched, ["movie_id"]).where(is_near)
+        days = so_far.read_parts().join(touched, "movie_id").where(is_near)
         busy = windows_of(rolled_up_runs(days, [rule.window_days]).where(is_busy))
-        changed = lookup(busy, touched, ["movie_id"])
-        earlier = lookup(events.read(), touched.select("movie_id", "first", "last"), ["movie_id"])
+        changed = busy.join(touched, "movie_id")
+        earlier = events.read().join(touched.drop("delivery_no"), "movie_id")
         known = standing_warnings(earlier.where(is_touched)).select(*_WINDOW_AND_MOVIE, "confirmed")
         holds, held = meets(rule), F.col("confirmed")
         event = (

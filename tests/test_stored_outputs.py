@@ -5,11 +5,13 @@ import csv
 import pytest
 
 from reelpulse import schemas
+from reelpulse.jobs.upkeep import purge_users
+from reelpulse.operators.summary import window_totals
 from reelpulse.plans import alerts, application, catalog, feeds, serving, summaries
 from reelpulse.plans.workspace import Workspace
 from reelpulse.sources.tables import read_table, table_path
 from reelpulse.streaming import ingest
-from tests.builders import bag, tuples
+from tests.builders import bag, ratings, table, tuples
 
 
 @pytest.fixture
@@ -96,3 +98,29 @@ def test_the_archive_holds_each_record_once_across_a_restart(spark, odd_dir, wor
     assert bag(archive.drop("catalogued", "title")) == bag(parsed)
     entries = set(bag(archive.select("movie_id", "catalogued", "title")))
     assert {(1, True, "Hot"), (5, True, None), (13, False, None), (None, False, None)} <= entries
+
+
+def test_a_purge_leaves_a_fresh_summary_and_can_be_repeated(spark, tmp_path):
+    rows = [("1970-01-01", 1, "bad", 1), ("1970-01-01", 1, "good", 5), ("1970-01-01", 2, "bad", 1)]
+    rows += [(None, None, "bad", None), ("1970-01-01", 3, None, 4)]
+    work = Workspace(spark, str(tmp_path))
+    archive = work.append_table("archive", schemas.RATINGS)
+    served = work.keyed_table("serving", schemas.WINDOW_TOTALS)
+    archive.append(ratings(spark, rows))
+    served.upsert(window_totals(archive.read()))
+    banned = table(spark, "user_id string", [("bad",), (None,)])
+    assert sorted(tuples(purge_users(archive, served, banned))) == [
+        (0, 1, 1, 5, 1, 1, "corrected"),
+        (0, 2, 0, None, 0, 1, "deleted"),
+        (0, 3, 1, 4, 1, 0, "kept"),
+    ]
+    assert archive.read().count() == 2 and bag(served.read()) == bag(window_totals(archive.read()))
+    revisions = archive.revision, served.revision
+    assert bag(purge_users(archive, served, banned).select("action")) == {("kept",): 2}
+    assert (archive.revision, served.revision) == revisions
+
+
+def test_compaction_leaves_one_folder_and_one_receipt(spark, odd_dir, tmp_path):
+    serving.serving_table_compact(spark, odd_dir, str(tmp_path))
+    assert len(list(tmp_path.glob("serving/attempt=*"))) == 1
+    assert len(list(tmp_path.glob("serving/_commits/0*"))) == 2
