@@ -3,7 +3,8 @@
 E-mail addresses, IP addresses, card numbers and phone numbers are recognised by their form. They
 are the seeds: the words around them become patterns, patterns and identifiers score each other
 in turn, and trusted patterns reveal identifiers of forms that no rule describes. All of it is
-DataFrame operations.
+DataFrame operations. Aggregates are written before they are joined, since Spark splits a hot word
+or pattern only in a join of two plain shuffles.
 """
 
 from __future__ import annotations
@@ -67,7 +68,8 @@ def find_personal_data(
     kept, and copies add nothing to a pattern's support. No rows give no rows.
     """
     mentions = materialize(_mentions(docs))
-    trusted = _trusted_values(mentions, _cue_words(docs, mentions, bootstrap), bootstrap)
+    cues = materialize(_cue_words(docs, mentions, bootstrap))
+    trusted = _trusted_values(mentions, cues, bootstrap)
     discovered = mentions.where(~F.col("is_seed")).join(trusted, "value", "semi")
     found = mentions.where("is_seed").unionByName(discovered)
     earlier = Window.partitionBy("row").orderBy("start", "kind")
@@ -199,7 +201,6 @@ def _trusted_values(mentions: DataFrame, cues: DataFrame, bootstrap: Bootstrap)
             (F.col("support") >= bootstrap.min_support)
             & (F.col("confidence") >= bootstrap.min_confidence)
         )
-        # Written first, since Spark splits a hot pattern only in a join of two plain shuffles.
         offers = graph.join(materialize(accepted), "pattern")
         offers = offers.select("value", (F.col("confidence") * bootstrap.decay).alias("trust"))
         best = trusted.union(offers).groupBy("value").agg(F.max("trust").alias("trust"))
