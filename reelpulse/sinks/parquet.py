@@ -13,7 +13,8 @@ Folders from earlier runs are never removed; `superseded_folders` names them.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import islice
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
@@ -23,9 +24,11 @@ from pyspark.sql.types import StructType
 
 from reelpulse import storage
 
-# A snapshot supersedes all that came before it, and a digest all since the last snapshot.
-_CHANGES, _DIGEST, _SNAPSHOT = "changes", "digest", "snapshot"
+# A snapshot supersedes all that came before it, and a digest all from the revision in its name on.
+_CHANGES, _DIGEST, _SNAPSHOT = "changes", "digest-", "snapshot"
 _MAX_LIVE_BATCHES = 16
+# The names that `in_sequence` gives.
+_TURN = re.compile(r"(.*#)(-?\d+)")
 _WINDOW = "window_start"
 
 
@@ -43,10 +46,16 @@ class _Commit(NamedTuple):
     attempt: str
     batch: str
 
+    @property
+    def first_revision(self) -> int:
+        """The oldest revision that this commit stands for."""
+        firsts = {_SNAPSHOT: 0, _CHANGES: self.revision}
+        return int(firsts.get(self.kind, self.kind.removeprefix(_DIGEST)))
+
     def covers(self, batch: str) -> bool:
         """Whether this commit shows that the batch with this name has been stored."""
         own = unquote(self.batch)
-        turns = [re.fullmatch(r"(.*)#(-?\d+)", name) for name in (own, batch)]
+        turns = [_TURN.fullmatch(name) for name in (own, batch)]
         if all(turns) and turns[0][1] == turns[1][1]:
             return int(turns[0][2]) >= int(turns[1][2])
         return own == batch
@@ -64,11 +73,13 @@ class _BatchedTable:
     @property
     def revision(self) -> int:
         """The number of the newest stored batch, 0 for a new table."""
-        return _newest_revision(self._commits())
+        return _newest_revision(islice(self._newest_first(), 1))
 
     def replace(self, rows: DataFrame, batch: str | None = None) -> None:
         """Make these rows the whole table. Readers see either the old rows or the new."""
+        before = self._commits()
         self._write(rows, _SNAPSHOT, batch)
+        self._discard(before)
 
     def superseded_folders(self) -> list[str]:
         """The folders that a newer snapshot has made redundant."""
@@ -89,10 +100,12 @@ class _BatchedTable:
                 else:
                     self._own_folders[commit].remove(keep_markers=True)
 
+    def _newest_first(self, pattern: str = "*") -> Iterator[_Commit]:
+        for marker in storage.names_descending(self._spark, self._markers, pattern):
+            yield _Commit(*marker.split("_"))
+
     def _commits(self) -> list[_Commit]:
-        """All commits, newest first."""
-        markers = storage.names_descending(self._spark, self._markers)
-        return [_Commit(*marker.split("_")) for marker in markers]
+        return list(self._newest_first())
 
     def _live_commits(self) -> list[_Commit]:
         return _live(self._commits())
@@ -101,15 +114,16 @@ class _BatchedTable:
         return f"{self._path}/attempt={commit.attempt}"
 
     def _write(self, rows: DataFrame, kind: str, batch: str | None) -> None:
-        commits = self._commits()
-        if batch and any(commit.covers(batch) for commit in commits):
+        if batch and self._has_stored(batch):
             # A replayed micro-batch must still run, or the stream's state would not advance.
             rows.write.format("noop").mode("append").save()
-            return
-        label = quote(batch or "", safe="").replace("_", "%5F")
-        self._commit(rows, _newest_revision(commits) + 1, kind, label)
-        if kind == _SNAPSHOT:
-            self._discard(commits)
+        else:
+            self._commit(rows, self.revision + 1, kind, _label(batch))
+
+    def _has_stored(self, batch: str) -> bool:
+        turn = _TURN.fullmatch(batch)
+        kin = self._newest_first(f"*_{_label(turn[1])}*" if turn else f"*_{_label(batch)}")
+        return any(commit.covers(batch) for commit in islice(kin, 1))
 
     def _commit(self, rows: DataFrame, revision: int, kind: str, label: str = "") -> None:
         folder = storage.OwnFolder(self._spark, self._path, "attempt=")
@@ -218,15 +232,13 @@ class KeyedTable(_BatchedTable):
             self._commit(self._merged(commits), int(commits[-1].revision), _SNAPSHOT)
 
     def _merge_changes(self) -> None:
-        """Merge what came after the snapshot, and rewrite that only once it is the smaller part."""
+        """Merge the newer batches. One that outweighs all after it stays, so rows seldom move."""
         commits = self._live_commits()
-        first, *others = (
-            storage.size_in_bytes(self._spark, self._folder(each)) for each in commits
-        )
-        if commits[0].kind == _SNAPSHOT and first > sum(others):
-            self._commit(self._merged(commits[1:]), _newest_revision(commits), _DIGEST)
-        else:
-            self.compact()
+        sizes = [storage.size_in_bytes(self._spark, self._folder(commit)) for commit in commits]
+        stays = len(commits) // 2
+        stays = next((n for n in range(stays) if sizes[n] <= sum(sizes[n + 1 :])), stays)
+        kind = f"{_DIGEST}{commits[stays].first_revision}"
+        self._commit(self._merged(commits[stays:]), _newest_revision(commits), kind)
 
     def _merged(self, commits: Sequence[_Commit]) -> DataFrame:
         rows = self._scan(commits)
@@ -240,6 +252,10 @@ class KeyedTable(_BatchedTable):
         return merged.select("*", *(f"{name}.*" for name in structs))
 
 
+def _label(batch: str | None) -> str:
+    return quote(batch or "", safe="").replace("_", "%5F")
+
+
 def _newest_revision(commits: Iterable[_Commit]) -> int:
     return max((int(commit.revision) for commit in commits), default=0)
 
@@ -248,7 +264,7 @@ def _live(newest_first: Sequence[_Commit]) -> list[_Commit]:
     """The commits that no later one supersedes, oldest first."""
     live: list[_Commit] = []
     for commit in newest_first:
-        if not live or live[-1].kind == _CHANGES or commit.kind > live[-1].kind:
+        if not live or int(commit.revision) < live[-1].first_revision:
             live.append(commit)
     return live[::-1]
 
