@@ -3,7 +3,7 @@
 A notice is a tiny part of its document, so whole texts never resemble a template. Short
 overlapping windows do. Their bands retrieve a template and say where it would begin, and the
 passage there is then compared with the template exactly. All of it is DataFrame operations, and
-only retrieved passages are shuffled.
+only confirmed matches are shuffled.
 """
 
 from __future__ import annotations
@@ -51,7 +51,9 @@ def scan_licenses(
     are reported together. Templates of fewer than three words are ignored.
     """
     bands = bands_needed(miss_probability)
-    tables = (_template_table(docs.sparkSession, block) for block in _blocks(templates, block_chars))
+    tables = (
+        _template_table(docs.sparkSession, block) for block in _blocks(templates, block_chars)
+    )
     found = reduce(DataFrame.union, (_matches(docs, table, bands) for table in tables))
     best = F.max(F.struct("containment", "length", (-F.col("first_word")).alias("earliness")))
     per_license = found.where(F.col("containment") >= min_containment).groupBy("doc_id", "license")
@@ -87,7 +89,9 @@ def _words(text: str) -> Column:
 
 def _shingles(words: str) -> Column:
     pairs = F.greatest(F.size(words) - 1, F.lit(0))
-    return F.zip_with(F.slice(words, 1, pairs), F.slice(words, 2, pairs), lambda a, b: F.xxhash64(a, b))
+    return F.zip_with(
+        F.slice(words, 1, pairs), F.slice(words, 2, pairs), lambda a, b: F.xxhash64(a, b)
+    )
 
 
 def _template_table(spark: SparkSession, block: list[tuple[str, str]]) -> DataFrame:
@@ -130,11 +134,9 @@ def _matches(docs: DataFrame, templates: DataFrame, bands: int) -> DataFrame:
     first_word = F.col("start") - F.col("offset")
     slack = F.ceil(F.col("length") * _SLACK) + _WINDOW
     begin, end = F.greatest(first_word - slack, F.lit(0)), first_word + F.col("length") + slack
-    passage = F.slice("words", (begin + 1).cast("int"), (end - begin).cast("int"))
-    retrieved = windows.join(F.broadcast(index), "bucket").select(
-        "doc_id", "template", first_word.alias("first_word"), passage.alias("passage")
-    )
-    wanted = templates.select("template", "license", "length", F.array_distinct("shingles").alias("wanted"))
-    containment = F.size(F.array_intersect("wanted", _shingles("passage"))) / F.size("wanted")
-    checked = retrieved.distinct().join(F.broadcast(wanted), "template")
-    return checked.select("doc_id", "license", "length", "first_word", containment.alias("containment"))
+    passage = F.slice("shingles", (begin + 1).cast("int"), (end - begin - 1).cast("int"))
+    wanted = templates.select("template", "license", F.array_distinct("shingles").alias("wanted"))
+    retrieved = windows.join(F.broadcast(index), "bucket").join(F.broadcast(wanted), "template")
+    containment = F.size(F.array_intersect("wanted", passage)) / F.size("wanted")
+    measures = {"first_word": first_word, "containment": containment}
+    return retrieved.withColumns(measures).select("doc_id", "license", "length", *measures)
