@@ -9,6 +9,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
@@ -200,12 +201,13 @@ def _kneser_ney(counts: DataFrame, limit: int) -> pd.DataFrame:
     for length in reversed(range(1, _ORDER)):
         shorter = levels[-1].groupBy("lang", F.shiftrightunsigned("gram", _UNIT_BITS).alias("gram"))
         levels.append(shorter.count().withColumn("length", F.lit(length)))
-    grams = levels[0].union(levels[1]).union(levels[2]).union(levels[3])
+    grams = reduce(DataFrame.union, levels)
     # A context has at most one row for each character, so these windows are bounded.
     context = F.expr(f"gram & (shiftleft(1L, {_UNIT_BITS} * (length - 1)) - 1)")
     total = F.sum("count").over(Window.partitionBy("lang", "length", context))
     grams = materialize(grams.withColumns({"total": total, "step": F.floor(4 * F.log2("count"))}))
 
+    # A histogram of the counts, in quarter doublings, gives the cut and Ney's discounts.
     steps = grams.groupBy("lang", "length", "step").count().toArrow().to_pandas()
     kept = F.lit(True)
     for lang, rows in steps.sort_values("step", ascending=False).groupby("lang"):

@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from reelpulse.llm import arrays
@@ -32,15 +32,13 @@ _FIRST_STEP = 32
 
 def quantized(embedding: Column | str, scale: float = 256.0) -> Column:
     """`floor(scale * x)` of each component, or null if any is null or not finite."""
-    finite = F.forall(embedding, lambda x: F.abs(x) < float("inf"))
-    limit = F.lit(2.0**62)
-    return F.when(
-        finite,
-        F.transform(
-            embedding,
-            lambda x: F.floor(F.greatest(F.least(x.cast("double") * scale, limit), -limit)),
-        ),
-    )
+
+    def rounded(component: Column) -> Column:
+        scaled, limit = component.cast("double") * scale, F.lit(2.0**62)
+        return F.floor(F.greatest(F.least(scaled, limit), -limit))
+
+    finite = F.forall(embedding, lambda component: F.abs(component) < float("inf"))
+    return F.when(finite, F.transform(embedding, rounded))
 
 
 def top_k_search(
@@ -64,21 +62,25 @@ def top_k_search(
     """
     if k < 1 or n_pivots < 1:
         raise ValueError("at least one neighbour and one pivot are needed")
-    sides = [materialize(_usable(rows)) for rows in (queries, vectors)]
-    shapes = [rows.agg(F.count("*"), F.max(F.size("vector"))).first() for rows in sides]
-    width = max(longest or 1 for _, longest in shapes)
-    sample = sides[1].orderBy(F.xxhash64("vec_id")).limit(pivot_sample).toArrow()
+    queries, vectors = materialize(_usable(queries)), materialize(_usable(vectors))
+    (n_queries, query_width), (n_vectors, vector_width) = (
+        rows.agg(F.count("*"), F.max(F.size("vector"))).first() for rows in (queries, vectors)
+    )
+    width = max(query_width or 1, vector_width or 1)
+    sample = vectors.orderBy(F.xxhash64("vec_id")).limit(pivot_sample).toArrow()
     pivots = _far_apart(_matrix(sample["vector"], width), n_pivots)
+    blocks = {
+        "query_block": n_queries * width // block_values + 1,
+        "vector_block": n_vectors * width // block_values + 1,
+    }
 
-    blocks = [count * width // block_values + 1 for count, _ in shapes]
-    names, tiled = ("query_block", "vector_block"), []
-    for own, other in ((0, 1), (1, 0)):
-        rows = _with_distances(sides[own], pivots).withColumn(
-            names[own], spread(blocks[own], "vec_id")
-        )
+    def tiled(rows: DataFrame, own: str, other: str) -> GroupedData:
+        placed = _with_distances(rows, pivots).withColumn(own, spread(blocks[own], "vec_id"))
         every_block = F.sequence(F.lit(0).cast("long"), F.lit(blocks[other] - 1))
-        tiled.append(rows.withColumn(names[other], F.explode(every_block)).groupBy(*names))
-    found = tiled[0].cogroup(tiled[1]).applyInArrow(
+        return placed.withColumn(other, F.explode(every_block)).groupBy(*blocks)
+
+    asking = tiled(queries, "query_block", "vector_block")
+    found = asking.cogroup(tiled(vectors, "vector_block", "query_block")).applyInArrow(
         lambda asked, block: _search_tile(asked, block, width, k),
         "query_id long, vec_id long, score long",
     )
