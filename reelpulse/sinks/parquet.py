@@ -5,9 +5,9 @@ an empty marker file names it. The output of a failed attempt is thus never read
 offered twice is stored once, and a write costs as much as the batch, not as the table. Each table
 has one writing job at a time.
 
-A writer merges the batches of a keyed table as they pile up, and removes those of its own folders
-that were superseded before the latest merge, which leaves readers one merge's time to finish.
-Folders from earlier runs are never removed; `superseded_folders` names them.
+A writer merges a table's batches as they pile up, and removes those of its own folders that were
+superseded before the latest merge, which leaves readers one merge's time to finish. Folders from
+earlier runs are never removed; `superseded_folders` names them.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ from reelpulse import storage
 # A snapshot supersedes all that came before it, and a digest all from the revision in its name on.
 _CHANGES, _DIGEST, _SNAPSHOT = "changes", "digest-", "snapshot"
 _MAX_LIVE_BATCHES = 16
+_SETTLED_BYTES = 1 << 30
 # The names that `in_sequence` gives.
 _TURN = re.compile(r"(.*#)(-?\d+)")
 _WINDOW = "window_start"
@@ -147,16 +148,43 @@ class _BatchedTable:
 
 
 class AppendTable(_BatchedTable):
-    """A table without a key."""
+    """A table without a key.
+
+    Small batches are merged, so the number of folders follows the table's size and not its age. A
+    folder of `settled_bytes` or more is never rewritten; with 0, every batch stays as it came.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, settled_bytes: int = _SETTLED_BYTES
+    ) -> None:
+        super().__init__(spark, path, schema)
+        self._settled_bytes = settled_bytes
 
     def append(self, rows: DataFrame, batch: str | None = None) -> None:
         """Add rows, unless a batch of this name is already stored."""
+        newest = next(self._newest_first(), None)
+        if newest and newest.kind == _CHANGES and int(newest.revision) % _MAX_LIVE_BATCHES == 0:
+            self._merge_small_batches()
         self._write(rows, _CHANGES, batch)
 
     def read(self) -> DataFrame:
         """The rows as they are now. Later writes do not change the returned DataFrame."""
         return self._scan(self._live_commits()).drop("revision")
 
+    def _merge_small_batches(self) -> None:
+        """An earlier merge is taken in again only if that makes it grow by half."""
+        small, total = [], 0
+        for commit in reversed(self._live_commits()):
+            size = storage.size_in_bytes(self._spark, self._folder(commit))
+            if size >= self._settled_bytes or (commit.kind != _CHANGES and size > 2 * total):
+                break
+            small.append(commit)
+            total += size
+        if len(small) > 1:
+            self.discard_superseded()
+            kind = f"{_DIGEST}{small[-1].first_revision}"
+            self._commit(self._scan(small), _newest_revision(small), kind)
+
 
 class KeyedTable(_BatchedTable):
     """A table with one row per key, merged from its batches when it is read.

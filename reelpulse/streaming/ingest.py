@@ -64,8 +64,11 @@ def start_archive(
 
 
 def start_file_load(runner: StreamRunner, lines: DataFrame, table_path: str) -> StreamingQuery:
-    """Append the ratings of each new file of `stream_lines` to an `AppendTable`, exactly once."""
-    table = AppendTable(lines.sparkSession, table_path, FILE_RATINGS)
+    """Append the ratings of each new file of `stream_lines` to an `AppendTable`, exactly once.
+
+    Its batches are never merged, since a plain Parquet reader would see merged rows twice.
+    """
+    table = AppendTable(lines.sparkSession, table_path, FILE_RATINGS, settled_bytes=0)
 
     def write(rows: DataFrame, batch: str) -> None:
         table.append(typed_ratings(data_lines(rows)), batch)

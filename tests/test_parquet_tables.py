@@ -112,6 +112,24 @@ def test_a_writer_keeps_folders_and_markers_bounded_and_knows_old_batches(
     assert sums.read().count() == 5000 and str(base) not in sums.superseded_folders()
 
 
+def test_small_appends_are_merged_and_large_ones_stay(spark, tmp_path, rows, monkeypatch):
+    monkeypatch.setattr(parquet, "_MAX_LIVE_BATCHES", 3)
+    log = AppendTable(spark, str(tmp_path), SCHEMA, settled_bytes=20_000)
+    log.append(spark.range(-10_000, 0).withColumn("amount", F.xxhash64("id")))
+    (large,) = tmp_path.glob("attempt=*")
+    for number in range(15):
+        earlier_read = log.read()
+        log.append(rows((number, 1), (number, 1)), in_sequence("stream", number))
+    assert all(len(list(tmp_path.glob(names))) <= 8 for names in ("attempt=*", "_commits/0*"))
+    assert large.exists() and str(large) not in log.superseded_folders()
+    assert earlier_read.count() == 10_028
+
+    restarted = AppendTable(spark, str(tmp_path), SCHEMA)
+    for number in (0, 7, 14):
+        restarted.append(rows((number, 1)), in_sequence("stream", number))
+    assert bag(restarted.read().where("id >= 0")) == {(number, 1): 2 for number in range(15)}
+
+
 def test_replacing_keeps_only_the_previous_rows_for_their_readers(keyed, rows, tmp_path):
     for number in range(4):
         earlier_read = keyed.read()
