@@ -19,6 +19,8 @@ _DEFAULTS = {
     # Streams and iterations repeat the same plans. These let them reuse the compiled code.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # Noting the Python line behind each column expression takes several calls to the JVM.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
