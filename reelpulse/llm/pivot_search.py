@@ -4,6 +4,10 @@ By the triangle inequality, two vectors are at least as far apart as their dista
 differ. The largest such difference bounds their inner product from above. Candidates are scored in
 the order of that bound until none that is left can reach the k-th best score.
 
+The same bound spares shuffles. Vectors lie in the cell of their nearest pivot, and a cell is cut
+into blocks. A query first searches one block of its own cell. With the k-th score found there as
+its floor, it then travels only to the cells that could hold a vector as good.
+
 Bounds prune well on clustered vectors and hardly at all on evenly spread ones of many dimensions.
 The result is the same either way.
 """
@@ -15,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelpulse.llm import arrays
@@ -28,6 +32,7 @@ _LONG = np.iinfo(np.int64)
 # Distances are stored in single precision. Bounds are loosened by far more than that can cost.
 _ROUNDING = 1e-5
 _FIRST_STEP = 32
+_TILE, _ENTRY = ("cell", "block", "tile"), ("vec_id", "vector", "distances")
 
 
 def quantized(embedding: Column | str, scale: float = 256.0) -> Column:
@@ -69,25 +74,74 @@ def top_k_search(
     width = max(query_width or 1, vector_width or 1)
     sample = vectors.orderBy(F.xxhash64("vec_id")).limit(pivot_sample).toArrow()
     pivots = _far_apart(_matrix(sample["vector"], width), n_pivots)
-    blocks = {
-        "query_block": n_queries * width // block_values + 1,
-        "vector_block": n_vectors * width // block_values + 1,
-    }
-
-    def tiled(rows: DataFrame, own: str, other: str) -> GroupedData:
-        placed = _with_distances(rows, pivots).withColumn(own, spread(blocks[own], "vec_id"))
-        every_block = F.sequence(F.lit(0).cast("long"), F.lit(blocks[other] - 1))
-        return placed.withColumn(other, F.explode(every_block)).groupBy(*blocks)
-
-    asking = tiled(queries, "query_block", "vector_block")
-    found = asking.cogroup(tiled(vectors, "vector_block", "query_block")).applyInArrow(
-        lambda asked, block: _search_tile(asked, block, width, k),
-        "query_id long, vec_id long, score long",
-    )
+    block_rows = max(block_values // width, 1)
+
+    queries, vectors = (materialize(_with_distances(rows, pivots)) for rows in (queries, vectors))
+    # Tables with a row per cell are no longer than the list of pivots, so they can be broadcast.
+    cells = F.broadcast(materialize(_cells(vectors, len(pivots), block_rows)))
+    blocks = vectors.join(cells, "cell").withColumn("block", _own_block())
+
+    def search(visits: DataFrame) -> DataFrame:
+        """Divide each block's visitors into tiles, and give every tile a copy of the block."""
+        per_block = F.sum(F.size("wanted")) / F.max("blocks")
+        tiles = visits.groupBy("cell").agg(F.ceil(per_block / block_rows).alias("tiles"))
+        tiles = F.broadcast(materialize(tiles))
+        asked = visits.join(tiles, "cell").withColumn("tile", spread(F.col("tiles"), "vec_id"))
+        asked = asked.withColumn("block", F.explode("wanted")).select(*_TILE, *_ENTRY, "floor")
+        every_tile = F.explode(_below(F.col("tiles")))
+        copies = blocks.join(tiles, "cell").withColumn("tile", every_tile).select(*_TILE, *_ENTRY)
+        return asked.groupBy(*_TILE).cogroup(copies.groupBy(*_TILE)).applyInArrow(
+            lambda visitors, block: _search_tile(visitors, block, width, k),
+            "query_id long, vec_id long, score long",
+        )
+
+    at_home = {"wanted": F.array(_own_block()), "floor": F.lit(_LONG.min)}
+    first = materialize(search(queries.join(cells, "cell").withColumns(at_home)))
+    found = first.union(search(further_visits(queries, first, cells, k)))
     best = top_rows_per_group(found, "query_id", [F.desc("score"), "vec_id"], k)
     return best.select("query_id", F.col("position").alias("rank"), "vec_id", "score")
 
 
+def _own_block() -> Column:
+    """Blocks go by id, which also divides the copies of a vector."""
+    return spread(F.col("blocks"), "vec_id")
+
+
+def _cells(vectors: DataFrame, n_pivots: int, block_rows: int) -> DataFrame:
+    """Each cell's number of `blocks`, and the `rings` around the pivots in which it lies."""
+    distances = [F.col("distances")[pivot].cast("double") for pivot in range(n_pivots)]
+    rings = (F.struct(F.min(own).alias("inner"), F.max(own).alias("outer")) for own in distances)
+    blocks = F.ceil(F.count("*") / block_rows)
+    return vectors.groupBy("cell").agg(blocks.alias("blocks"), F.array(*rings).alias("rings"))
+
+
+def further_visits(queries: DataFrame, first: DataFrame, cells: DataFrame, k: int) -> DataFrame:
+    """A row for each query and cell whose unsearched blocks might reach the query's `floor`."""
+    floor = F.when(F.count("*") == k, F.min("score")).alias("floor")
+    floors = first.groupBy(F.col("query_id").alias("vec_id")).agg(floor)
+    asking = queries.withColumnRenamed("cell", "home").join(floors, "vec_id", "left")
+    asking = asking.withColumn("floor", F.coalesce("floor", F.lit(_LONG.min)))
+    visits = asking.withColumn("cell", F.explode(_below(F.size("distances")))).join(cells, "cell")
+
+    gaps = F.zip_with(
+        "distances",
+        "rings",
+        lambda own, ring: F.greatest(ring["inner"] - own, own - ring["outer"], F.lit(0.0)),
+    )
+    # The first pivot is the origin, so distances to it are lengths.
+    squares = F.col("distances")[0] ** 2 + F.col("rings")[0]["outer"] ** 2
+    slack = _ROUNDING * F.greatest(F.array_max("distances"), F.array_max("rings.outer")) ** 2
+    bound = F.greatest((squares - F.array_max(gaps) ** 2) / 2 + slack, F.lit(_LONG.min))
+    searched = F.when(F.col("cell") == F.col("home"), _own_block()).otherwise(-1)
+    wanted = F.array_remove(_below(F.col("blocks")), searched)
+    hopeful = visits.where(bound >= F.col("floor")).withColumn("wanted", wanted)
+    return hopeful.where(F.size("wanted") > 0)
+
+
+def _below(count: Column) -> Column:
+    return F.sequence(F.lit(0).cast("long"), count - 1)
+
+
 def _usable(rows: DataFrame) -> DataFrame:
     whole = rows.where(F.col("vec_id").isNotNull() & ~F.exists("vector", F.isnull))
     by_id = whole.groupBy(F.col("vec_id").cast("long").alias("vec_id"))
@@ -121,9 +175,11 @@ def _with_distances(rows: DataFrame, pivots: np.ndarray) -> DataFrame:
         for batch in batches:
             table = distances_to(pivots, _matrix(batch["vector"], pivots.shape[1]))
             offsets = np.arange(len(batch) + 1) * len(pivots)
-            yield batch.append_column("distances", as_lists(table.ravel(), offsets))
+            measured = batch.append_column("distances", as_lists(table.ravel(), offsets))
+            yield measured.append_column("cell", pa.array(table.argmin(axis=1), pa.int64()))
 
-    return rows.mapInArrow(measure, "vec_id long, vector array<long>, distances array<float>")
+    schema = "vec_id long, vector array<long>, distances array<float>, cell long"
+    return rows.mapInArrow(measure, schema)
 
 
 class PivotTable:
@@ -136,15 +192,15 @@ class PivotTable:
         self.scored = 0
 
     def search(
-        self, own_id: int, query: np.ndarray, distances: np.ndarray, k: int
+        self, own_id: int, query: np.ndarray, distances: np.ndarray, k: int, floor: int = _LONG.min
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and scores of the best `k` vectors other than `own_id`, best first."""
+        """The ids and scores of the best `k` other vectors that reach `floor`, best first."""
         square = np.square(query, dtype=np.float64).sum()
         apart = np.abs(self._distances - distances[:, None]).max(axis=0).astype(np.float64)
         slack = _ROUNDING * max(self._farthest, float(distances.max())) ** 2
         bounds = np.maximum((square + self._squares - apart**2) / 2 + slack, _LONG.min)
-        order = np.argsort(-bounds)
-        order = order[self._ids[order] != own_id]
+        order = np.flatnonzero((bounds >= floor) & (self._ids != own_id))
+        order = order[np.argsort(-bounds[order])]
         if square * self._longest >= 2.0**124:
             query = query.astype(object)
         ids = scores = np.zeros(0, np.int64)
@@ -152,7 +208,7 @@ class PivotTable:
         while done < len(order) and (len(ids) < k or bounds[order[done]] >= scores[-1]):
             rows = order[done : 2 * done + _FIRST_STEP]
             exact = np.clip(self._vectors[rows] @ query, _LONG.min, _LONG.max).astype(np.int64)
-            good = exact >= (scores[-1] if len(ids) == k else _LONG.min)
+            good = exact >= (scores[-1] if len(ids) == k else floor)
             ids, scores = np.append(ids, self._ids[rows[good]]), np.append(scores, exact[good])
             best = np.lexsort((ids, ~scores))[:k]
             ids, scores, done = ids[best], scores[best], done + len(rows)
@@ -168,6 +224,7 @@ def _search_tile(queries: pa.Table, block: pa.Table, width: int, k: int) -> pa.T
     if not len(queries) or not len(block):
         return pa.table(dict.fromkeys(("query_id", "vec_id", "score"), np.zeros(0, np.int64)))
     table = PivotTable(*unpacked(block))
-    ids, scores = zip(*(table.search(*query, k) for query in zip(*unpacked(queries))))
+    visitors = zip(*unpacked(queries), queries["floor"].to_pylist())
+    ids, scores = zip(*(table.search(*query, k, floor) for *query, floor in visitors))
     asked = queries["vec_id"].take(arrays.owners(arrays.offsets_of(list(map(len, ids)))))
     return pa.table({"query_id": asked, "vec_id": np.hstack(ids), "score": np.hstack(scores)})

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from reelpulse.llm import pivot_search
 from reelpulse.llm.pivot_search import PivotTable, distances_to, quantized, top_k_search
 
 
@@ -45,6 +46,30 @@ def test_bounds_spare_most_of_clustered_vectors():
     assert table.scored < 0.1 * 20 * 2000
 
 
+def test_queries_skip_the_cells_of_other_clusters(spark, without_broadcasts, monkeypatch):
+    generator = np.random.default_rng(2)
+    centres = generator.choice([-100, 100], (20, 32))
+    vectors = np.repeat(centres, 60, axis=0) + generator.integers(-5, 6, (1200, 32))
+    rows, plan_visits, planned = list(enumerate(vectors.tolist())), pivot_search.further_visits, []
+
+    def noted(*arguments):
+        planned.append(plan_visits(*arguments))
+        return planned[0]
+
+    monkeypatch.setattr(pivot_search, "further_visits", noted)
+    queries = rows[::10]
+    assert search(spark, rows, queries, block_values=32 * 20) == list(brute_force(rows, queries))
+    assert planned[0].count() < 0.1 * len(queries) * len(centres)
+
+
+def test_long_vectors_of_far_cells_are_still_found(spark):
+    generator = np.random.default_rng(3)
+    vectors = generator.integers(-3, 4, (500, 3)) * generator.choice([1, 10, 1000], (500, 1))
+    rows = list(enumerate(vectors.tolist()))
+    queries = [*rows[::5], (-1, [0, 0, 0]), (-2, [10**9, -1, 0])]
+    assert search(spark, rows, queries, block_values=90) == sorted(brute_force(rows, queries))
+
+
 def test_odd_rows(spark):
     usable = [(0, [1, 2]), (1, [3]), (2, []), (3, [2**62, 2**62, 7]), (4, [-(2**62), 5])]
     rows = [*usable, (0, [1, 2]), (1, [4]), (5, None), (6, [1, None]), (None, [9, 9])]
