@@ -15,6 +15,7 @@ The result is the same either way.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +32,10 @@ from reelpulse.scratch import materialize
 _LONG = np.iinfo(np.int64)
 # Distances are stored in single precision. Bounds are loosened by far more than that can cost.
 _ROUNDING = 1e-5
-_FIRST_STEP = 32
+_FIRST_STEP, _STEP_GROWTH = 32, 16
+# No partial sum of an inner product exceeds the product of the two lengths. Below each limit on
+# that, the type beside it is exact, and the earlier types are faster.
+_EXACT_BELOW = ((2.0**23, np.float32), (2.0**52, np.float64), (2.0**62, np.int64), (np.inf, object))
 _TILE, _ENTRY = ("cell", "block", "tile"), ("vec_id", "vector", "distances")
 
 
@@ -186,7 +190,9 @@ class PivotTable:
     """One block of vectors with their distances to the pivots. It counts what it has `scored`."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, distances: np.ndarray) -> None:
-        self._ids, self._vectors, self._distances = ids, vectors, distances.T.copy()
+        self._ids, self._vectors_as = ids, cache(vectors.astype)
+        self._distances = distances.T.copy()
+        self._gaps = np.empty_like(self._distances)
         self._squares = np.square(vectors, dtype=np.float64).sum(axis=1)
         self._longest, self._farthest = self._squares.max(), float(distances.max())
         self.scored = 0
@@ -196,25 +202,40 @@ class PivotTable:
     ) -> tuple[np.ndarray, np.ndarray]:
         """The ids and scores of the best `k` other vectors that reach `floor`, best first."""
         square = np.square(query, dtype=np.float64).sum()
-        apart = np.abs(self._distances - distances[:, None]).max(axis=0).astype(np.float64)
-        slack = _ROUNDING * max(self._farthest, float(distances.max())) ** 2
-        bounds = np.maximum((square + self._squares - apart**2) / 2 + slack, _LONG.min)
-        order = np.flatnonzero((bounds >= floor) & (self._ids != own_id))
-        order = order[np.argsort(-bounds[order])]
-        if square * self._longest >= 2.0**124:
-            query = query.astype(object)
+        bounds = self._bounds(square, distances)
+        waiting = np.flatnonzero((bounds >= floor) & (self._ids != own_id))
+        kind = next(kind for limit, kind in _EXACT_BELOW if square * self._longest < limit**2)
+        vectors, query = self._vectors_as(kind), query.astype(kind)
         ids = scores = np.zeros(0, np.int64)
-        done = 0
-        while done < len(order) and (len(ids) < k or bounds[order[done]] >= scores[-1]):
-            rows = order[done : 2 * done + _FIRST_STEP]
-            exact = np.clip(self._vectors[rows] @ query, _LONG.min, _LONG.max).astype(np.int64)
-            good = exact >= (scores[-1] if len(ids) == k else floor)
-            ids, scores = np.append(ids, self._ids[rows[good]]), np.append(scores, exact[good])
-            best = np.lexsort((ids, ~scores))[:k]
-            ids, scores, done = ids[best], scores[best], done + len(rows)
-        self.scored += done
+        step = _FIRST_STEP
+        while len(waiting):
+            if len(waiting) > step:
+                waiting = waiting[np.argpartition(-bounds[waiting], step)]
+            rows, waiting, step = waiting[:step], waiting[step:], step * _STEP_GROWTH
+            self.scored += len(rows)
+            exact = _as_longs(vectors.take(rows, axis=0) @ query)
+            if (good := exact >= floor).any():
+                ids, scores = np.append(ids, self._ids[rows[good]]), np.append(scores, exact[good])
+                best = np.lexsort((ids, ~scores))[:k]
+                ids, scores = ids[best], scores[best]
+                if len(ids) == k:
+                    floor = scores[-1]
+                    waiting = waiting[bounds[waiting] >= floor]
         return ids, scores
 
+    def _bounds(self, square: float, distances: np.ndarray) -> np.ndarray:
+        """What each vector can score at most with a query of this squared length."""
+        gaps = np.subtract(self._distances, distances[:, None], out=self._gaps)
+        apart = np.abs(gaps, out=gaps).max(axis=0).astype(np.float64)
+        slack = _ROUNDING * max(self._farthest, float(distances.max())) ** 2
+        return np.maximum((square + self._squares - apart**2) / 2 + slack, _LONG.min)
+
+
+def _as_longs(products: np.ndarray) -> np.ndarray:
+    if products.dtype == object:
+        products = np.clip(products, _LONG.min, _LONG.max)
+    return products.astype(np.int64)
+
 
 def _search_tile(queries: pa.Table, block: pa.Table, width: int, k: int) -> pa.Table:
     def unpacked(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -46,6 +46,17 @@ def test_bounds_spare_most_of_clustered_vectors():
     assert table.scored < 0.1 * 20 * 2000
 
 
+@pytest.mark.parametrize("bits", [10, 11, 12, 13, 24, 25, 26, 27, 29, 30, 31, 32])
+def test_scores_stay_exact_where_a_faster_number_type_would_round(bits):
+    vectors = 2**bits - np.random.default_rng(bits).integers(0, 9, (700, 3))
+    rows, distances = list(enumerate(vectors.tolist())), distances_to(np.zeros((1, 3)), vectors)
+    ids, scores = PivotTable(np.arange(700), vectors, distances).search(
+        0, vectors[0], distances[0], 40
+    )
+    expected = [found[2:] for found in brute_force(rows, rows[:1], 40)]
+    assert list(zip(ids.tolist(), scores.tolist())) == expected
+
+
 def test_queries_skip_the_cells_of_other_clusters(spark, without_broadcasts, monkeypatch):
     generator = np.random.default_rng(2)
     centres = generator.choice([-100, 100], (20, 32))
