@@ -57,3 +57,51 @@ SELECT movie_id, target AS window_start,
        count(*) FILTER (own_window = target) AS actual_count
 FROM r GROUP BY movie_id, target HAVING min(own_window) < target
 """
+
+
+def _club_lists(period: str, neighbours: int) -> str:
+    """Every member's ten best of all unrated movies, by the votes of each movie's neighbours."""
+    return f"""(
+    WITH seen AS (
+        SELECT *, count(*) OVER (PARTITION BY movie_id) AS audience
+        FROM (SELECT DISTINCT user_id, movie_id FROM club_ratings
+              WHERE movie_id IS NOT NULL AND user_id <> '' AND {period})),
+    links AS (
+        SELECT a.movie_id, b.movie_id AS other, count(*) * 1000000000 // (a.audience + 10) AS votes,
+               count(*) / (a.audience + b.audience - count(*)) AS similarity
+        FROM seen a JOIN seen b ON a.user_id = b.user_id AND a.movie_id <> b.movie_id
+        GROUP BY a.movie_id, b.movie_id, a.audience, b.audience HAVING count(*) >= 3),
+    nearest AS (
+        SELECT *, row_number() OVER (PARTITION BY movie_id ORDER BY similarity DESC, other) AS place
+        FROM links QUALIFY place <= {neighbours}),
+    totals AS (
+        SELECT user_id, other AS movie_id, sum(votes) AS votes
+        FROM seen JOIN nearest USING (movie_id) GROUP BY user_id, other),
+    chart AS (
+        SELECT movie_id, min(title) AS title, count(DISTINCT user_id) AS audience
+        FROM movies LEFT JOIN seen USING (movie_id) WHERE movie_id IS NOT NULL GROUP BY movie_id),
+    offers AS (
+        SELECT *, coalesce(votes, 0) / 1e9 AS score
+        FROM (SELECT * FROM (SELECT DISTINCT user_id FROM seen), chart)
+        LEFT JOIN totals USING (user_id, movie_id) ANTI JOIN seen USING (user_id, movie_id))
+    SELECT user_id,
+           row_number() OVER (
+               PARTITION BY user_id ORDER BY score DESC, audience DESC, movie_id
+           )::INTEGER AS position,
+           movie_id, title, score
+    FROM offers QUALIFY position <= 10)"""
+
+
+_BEFORE_TEST = "epoch(event_time) < epoch(TIMESTAMP '2023-11-01')"
+
+CLUB_RECOMMENDATIONS = f"SELECT * FROM {_club_lists('true', 20)}"
+
+RECOMMENDATION_BACKTEST = f"""
+SELECT method, count(DISTINCT user_id) AS user_count, count(*) AS pick_count,
+       count(is_hit) AS hit_count, count(DISTINCT movie_id) AS movie_count
+FROM (SELECT *, 'neighbours' AS method FROM {_club_lists(_BEFORE_TEST, 20)}
+      UNION ALL SELECT *, 'chart' FROM {_club_lists(_BEFORE_TEST, 0)})
+LEFT JOIN (SELECT DISTINCT user_id, movie_id, true AS is_hit FROM club_ratings
+           WHERE NOT {_BEFORE_TEST}) USING (user_id, movie_id)
+GROUP BY method
+"""

@@ -9,6 +9,7 @@ from reelpulse.storage import as_pattern, exists
 
 TABLE_SCHEMAS = {
     "ratings": f"{schemas.RATINGS}, delivery_no int",
+    "club_ratings": f"{schemas.RATINGS}, delivery_no int",
     "rating_records": schemas.FEED_RECORDS,
     "rating_lines": "file_name string, line_no bigint, line_text string",
     "movies": "movie_id bigint, release_year int, title string",

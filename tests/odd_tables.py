@@ -155,6 +155,7 @@ def write_odd_tables(folder: Path) -> str:
         ]
         + [(first_window + 86_400, "1", "Off the grid", 1, 1, 1)],
         alert_records=_records(dice, _ALERT_LINES),
+        club_ratings=_archive(dice),
     )
 
 
