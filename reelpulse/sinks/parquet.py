@@ -129,7 +129,7 @@ class _BatchedTable:
     def _commit(self, rows: DataFrame, revision: int, kind: str, label: str = "") -> None:
         folder = storage.OwnFolder(self._spark, self._path, "attempt=")
         typed = rows.select(self._schema.names).to(self._schema)
-        writer = typed.withColumn("revision", F.lit(revision)).write
+        writer = self._gathered(typed).withColumn("revision", F.lit(revision)).write
         writer.partitionBy(self._partitioning).parquet(folder.path)
         if kind != _CHANGES or storage.exists(self._spark, f"{folder.path}/revision={revision}"):
             commit = _Commit(f"{revision:012d}", kind, folder.token, label)
@@ -138,6 +138,16 @@ class _BatchedTable:
         else:
             folder.remove()
 
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """Bring each window's rows together, or every task would write a file for every window.
+
+        Only adaptive execution splits a large window again. Stateful streams run without it.
+        """
+        is_adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
+        if is_adaptive and _WINDOW in self._partitioning:
+            return rows.hint("rebalance", _WINDOW)
+        return rows
+
     def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
         """The stored rows of these commits, each with its `revision`."""
         schema = StructType(list(self._schema)).add("attempt", "string").add("revision", "long")

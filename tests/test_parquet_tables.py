@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from reelpulse.session import session_settings
 from reelpulse.sinks import in_sequence, parquet
 from reelpulse.sinks.parquet import AppendTable, KeyedTable
 from tests.builders import bag, physical_plan, table, tuples
@@ -146,3 +147,19 @@ def test_a_report_scans_only_the_newest_windows(spark, tmp_path):
     newest = serving.read_newest(2)
     assert sorted(tuples(newest)) == [(9, 1, 1), (10, 1, 2)]
     assert re.search(r"PartitionFilters: [^]]*window_start#\d+L >= 9", physical_plan(newest))
+
+
+def test_files_follow_the_sizes_of_windows_and_not_the_number_of_tasks(spark, tmp_path):
+    rows = spark.range(0, 60_000, numPartitions=8).selectExpr(
+        "if(id % 1000 < 2, id % 1000, 2) AS window_start", "xxhash64(id) AS movie_id"
+    )
+    stored = KeyedTable(spark, str(tmp_path), "window_start long, movie_id long", rows.columns)
+    small_tasks = {
+        "spark.sql.shuffle.partitions": "50",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "200k",
+    }
+    with session_settings(spark, small_tasks):
+        stored.upsert(rows)
+    files = [len(list(tmp_path.glob(f"**/window_start={n}/*.parquet"))) for n in range(3)]
+    assert files[:2] == [1, 1] and files[2] > 1
+    assert stored.read().count() == 60_000
