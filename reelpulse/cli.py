@@ -35,9 +35,8 @@ from reelpulse.sinks import UpsertTable
 from reelpulse.sinks.database import Database, DatabaseTable
 from reelpulse.sinks.parquet import KeyedTable
 from reelpulse.sources.feeds import Feed, FeedStart, FolderFeed, KafkaFeed, Order, check_start
-from reelpulse.sources.rating_files import stream_lines
 from reelpulse.streaming.application import Application
-from reelpulse.streaming.ingest import start_file_load, start_line_delivery
+from reelpulse.streaming.ingest import start_line_delivery, watch_folder
 from reelpulse.streaming.runner import StreamRunner, finish
 
 _PLAN_MODULES = (
@@ -126,8 +125,7 @@ def _publish(arguments: Namespace) -> None:
 
 def _load(arguments: Namespace) -> None:
     """Watch a folder of rating files, and append each file once to a typed Parquet table."""
-    lines = stream_lines(_session(), arguments.files)
-    finish(start_file_load(_runner(arguments), lines, arguments.output))
+    finish(watch_folder(_session(), _runner(arguments), arguments.files, arguments.output))
 
 
 def _report(arguments: Namespace) -> None:

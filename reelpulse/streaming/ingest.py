@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -17,7 +19,12 @@ from reelpulse.operators.records import (
     parse_records,
 )
 from reelpulse.sinks.parquet import AppendTable, KeyedTable
-from reelpulse.sources.rating_files import data_lines, typed_ratings
+from reelpulse.sources.rating_files import (
+    data_lines,
+    report_hidden_files,
+    stream_lines,
+    typed_ratings,
+)
 from reelpulse.streaming.runner import StreamRunner
 from reelpulse.streaming.summary import CatalogSource
 
@@ -76,6 +83,20 @@ def start_file_load(runner: StreamRunner, lines: DataFrame, table_path: str) ->
     return runner.for_each_batch("file-load", lines, "append", write)
 
 
+def watch_folder(
+    spark: SparkSession, runner: StreamRunner, folder: str, table_path: str
+) -> StreamingQuery:
+    """`start_file_load` for a folder. After each batch, files with hidden names are logged."""
+
+    def after_batch() -> None:
+        if runner.after_batch:
+            runner.after_batch()
+        report_hidden_files(spark, folder)
+
+    reporting = replace(runner, after_batch=after_batch)
+    return start_file_load(reporting, stream_lines(spark, folder), table_path)
+
+
 def start_line_delivery(runner: StreamRunner, records: DataFrame, path: str) -> StreamingQuery:
     """Deliver every record of a feed as a line of text to a Parquet table, exactly once."""
     lines = decode_records(records).select(*schemas.RECORD_POSITION, "value")

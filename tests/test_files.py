@@ -15,7 +15,7 @@ from reelpulse.sources.catalog_file import read_catalog
 from reelpulse.sources.feeds import FolderFeed
 from reelpulse.sources.rating_files import read_data_lines, stream_lines
 from reelpulse.sources.tables import read_table, table_path
-from reelpulse.streaming.ingest import start_file_load
+from reelpulse.streaming.ingest import start_file_load, watch_folder
 from reelpulse.streaming.runner import StreamRunner, finish
 from tests.builders import bag, physical_plan, tuples, utc
 from tests.comparison import data_folder
@@ -114,6 +114,15 @@ def test_a_watched_folder_loads_each_file_once_across_restarts(spark, folder, tm
     }
 
 
+def test_a_hidden_file_that_appears_in_a_watched_folder_is_logged(spark, folder, tmp_path, caplog):
+    def add_hidden_file():
+        (folder / "_late.csv").write_text("header\n2024-02-01,5,u5,5\n")
+
+    runner = StreamRunner(str(tmp_path / "checkpoints"), True, add_hidden_file)
+    finish(watch_folder(spark, runner, str(folder), str(tmp_path / "table")))
+    assert "until renamed: _late.csv" in caplog.text
+
+
 @pytest.mark.parametrize(
     ("full_titles", "titles"),
     [
