@@ -2,7 +2,9 @@
 
 Movies are hashed into blocks. A task receives the list of every user who rated a movie of its
 block, counts all overlaps of those movies, and passes on only their best neighbours. So pairs of
-movies are not shuffled. Three kinds of hot key get their own exact treatment:
+movies are not shuffled. The copies of the lists still add up to the squares of their lengths, so
+they are packed into a few bytes a movie, and the blocks are worked off in waves, each of which
+shuffles only a few times the input. Three kinds of hot key get their own exact treatment:
 
 * A movie with too many overlaps for one task is counted in slices of its audience, then added up.
 * A long list travels in pieces, so that no task expands all of a busy user.
@@ -12,19 +14,28 @@ movies are not shuffled. Three kinds of hot key get their own exact treatment:
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable
+from math import ceil
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelpulse.operators.lookup import lookup
 from reelpulse.operators.ranking import top_rows_per_group
 from reelpulse.operators.records import by_known_users
+from reelpulse.operators.sizing import in_waves, small_groups, task_count
 from reelpulse.scratch import materialize, store
 
 # A hub causes more than one in this many pairs, so the hubs always fit the bits of a long.
 _HUB_SHARE = 63
 _PAIR = ("movie_id", "other_movie_id", "both_audiences", "common_hubs")
+_MOVIE = ("movie_id", "audience", "hubs")
+# A wave takes this many pairs for each view, or this many blocks if that is more.
+_WAVE_PAIRS_PER_VIEW, _WAVE_BLOCKS = 5, 64
+_BLOCKS_PER_TASK = 4
 
 
 def similar_movies(
@@ -42,85 +53,166 @@ def similar_movies(
     """
     if min_shared < 1:
         raise ValueError("neighbours must share at least one user")
-    views = materialize(_described_views(ratings, limit, min_shared, piece_movies))
-    lengths = views.where("is_target").groupBy("user_id").agg(F.count("*").alias("length"))
-    views = materialize(lookup(views, lengths, ["user_id"]))
-    loads = store(views.groupBy("movie_id").agg(F.sum("length").alias("load")))
-    tasks = (loads.rows.agg(F.sum("load")).first()[0] or 0) // pairs_per_task + 1
-    tasks = max(tasks, ratings.sparkSession.sparkContext.defaultParallelism)
-
-    views = views.withColumn("pieces", F.ceil(F.col("length") / piece_movies))
-    anchors = lookup(views, loads, ["movie_id"])
-    is_hot = F.col("load") > pairs_per_task
-    whole = anchors.where(~is_hot).withColumn("block", F.pmod(F.xxhash64("movie_id"), 2 * tasks))
-    audience_slice = F.pmod(F.xxhash64("user_id"), F.ceil(2 * F.col("load") / pairs_per_task))
-    sliced = anchors.where(is_hot).withColumn("block", F.xxhash64("movie_id", audience_slice))
-    added_up = _overlaps(sliced, views, tasks).groupBy(*_PAIR).agg(
-        F.sum("counted").alias("counted")
+    tasks, cores = task_count(ratings), ratings.sparkSession.sparkContext.defaultParallelism
+    rows = by_known_users(ratings).select("user_id", "movie_id")
+    views = store(rows.repartition(tasks, "user_id", "movie_id").distinct())
+    wave_pairs = max(_WAVE_PAIRS_PER_VIEW * views.rows.count(), _WAVE_BLOCKS * pairs_per_task)
+    described, widths = _described_views(views.rows, limit, min_shared, piece_movies, tasks)
+    copies = _copies(described, tasks)
+    views.discard()
+
+    load = F.sum(F.length("others") / sum(widths)).alias("load")
+    loads = materialize(copies.groupBy("entry").agg(load))
+    pair_count = loads.agg(F.sum("load")).first()[0] or 1
+    waves = ceil(pair_count / wave_pairs)
+    blocks = max(ceil(pair_count / waves / pairs_per_task), cores)
+    slices = F.ceil(2 * F.col("load") / pairs_per_task).alias("slices")
+    hot = loads.where(F.col("load") > pairs_per_task).select("entry", slices)
+    place = F.xxhash64("entry", F.pmod(F.xxhash64("user_id", "piece"), "slices"))
+    placed = lookup(copies, hot, ["entry"], "left").select(
+        F.pmod(place, waves * blocks).cast("int").alias("block"),
+        F.col("slices").isNull().alias("is_whole"),
+        F.unhex("entry").alias("entry"),
+        "is_counted",
+        "others",
     )
-    best = _best(_overlaps(whole, views, tasks), ["block", "movie_id"], limit, min_shared)
-    return best.union(_best(added_up, ["movie_id"], limit, min_shared))
 
+    def overlaps(wave: int) -> DataFrame:
+        due = placed.where(F.floor(F.col("block") / blocks) == wave)
+        dealt = due.repartitionById(max(blocks // _BLOCKS_PER_TASK, cores), "block")
+        schema = ", ".join(f"{name} bigint" for name in (*_PAIR, "counted"))
+        return dealt.groupBy("block").applyInArrow(_counter(widths, limit, min_shared), schema)
 
-def _described_views(ratings: DataFrame, limit: int, min_shared: int, hub_movies: int) -> DataFrame:
-    """The distinct views that can matter, each with its movie's `audience` and mask of `hubs`.
+    by_pair = small_groups(in_waves(waves, overlaps), *_PAIR)
+    return _best(by_pair.agg(F.sum("counted").alias("counted")), limit, min_shared)
+
+
+def _described_views(
+    views: DataFrame, limit: int, min_shared: int, piece_movies: int, tasks: int
+) -> tuple[DataFrame, list[int]]:
+    """The views that can matter, each with its movie's `entry`, and the bytes of an entry's fields.
+
+    An entry is the movie's id, `audience` and mask of `hubs` in hexadecimal digits.
 
     Among movies with the same hubs, the smallest are the best neighbours for any movie with which
     they share no other user. So a hub need only offer `limit` of each mask as targets, and one
     more in case that is the movie itself.
     """
-    views = materialize(by_known_users(ratings).select("user_id", "movie_id").distinct())
-    users = views.groupBy("user_id").agg((F.count("*") ** 2).alias("pairs"))
-    least = max(hub_movies**2, (users.agg(F.sum("pairs")).first()[0] or 0) / _HUB_SHARE)
-    hubs = sorted(row.user_id for row in users.where(F.col("pairs") > least).collect())
+    by_user = small_groups(views, "user_id", tasks=tasks)
+    users, pairs = materialize(by_user.agg(F.count("*").alias("length"))), F.col("length") ** 2
+    least = max(piece_movies**2, (users.agg(F.sum(pairs)).first()[0] or 0) / _HUB_SHARE)
+    hubs = sorted(row.user_id for row in users.where(pairs > least).collect())
     views = views.withColumn(
         "hub", F.array_position(F.lit(hubs).cast("array<string>"), F.col("user_id"))
     )
     hub_bit = F.when(F.col("hub") > 0, F.expr("shiftleft(1L, int(hub))")).otherwise(0)
-    movies = views.groupBy("movie_id").agg(
-        F.count("*").alias("audience"), F.bit_or(hub_bit).alias("hubs")
-    )
+    measures = (F.count("*").alias("audience"), F.bit_or(hub_bit).alias("hubs"))
+    movies = materialize(views.groupBy("movie_id").agg(*measures))
     smallest = top_rows_per_group(movies, "hubs", ["audience", "movie_id"], limit + 1)
+    digits = movies.agg(*(F.max(F.length(F.hex(name))) for name in _MOVIE)).first()
+    widths = [ceil((count or 1) / 2) for count in digits]
+    entry = F.concat(*(F.lpad(F.hex(name), 2 * width, "0") for name, width in zip(_MOVIE, widths)))
     movies = movies.join(smallest.select("movie_id", "position"), "movie_id", "left")
-    described = lookup(views, movies.where(F.col("audience") >= min_shared), ["movie_id"])
+    movies = movies.where(F.col("audience") >= min_shared).select(
+        "movie_id",
+        entry.alias("entry"),
+        (F.bit_count("hubs") >= min_shared).alias("hubs_suffice"),
+        F.col("position").isNotNull().alias("is_offered"),
+    )
+    pieces = users.select("user_id", F.ceil(F.col("length") / piece_movies).alias("pieces"))
+    cut = lookup(views, pieces.where("pieces > 1"), ["user_id"], "left").fillna(1, ["pieces"])
     is_counted = F.col("hub") == 0
-    return described.where(is_counted | (F.bit_count("hubs") >= min_shared)).select(
+    described = lookup(cut, movies, ["movie_id"]).where(is_counted | F.col("hubs_suffice"))
+    return described.select(
         "user_id",
-        "movie_id",
-        "audience",
-        "hubs",
+        "entry",
+        "pieces",
+        F.pmod(F.xxhash64("movie_id"), "pieces").alias("piece"),
         is_counted.alias("is_counted"),
-        (is_counted | F.col("position").isNotNull()).alias("is_target"),
-    )
+        (is_counted | F.col("is_offered")).alias("is_target"),
+    ), widths
 
 
-def _overlaps(anchors: DataFrame, views: DataFrame, tasks: int) -> DataFrame:
-    """For each `block`, how many users other than hubs were `counted` for each `_PAIR`."""
-    movies = F.collect_list(F.struct("movie_id", "audience", "hubs"))
-    piece = F.pmod(F.xxhash64("movie_id"), "pieces").alias("piece")
-    targets = views.where("is_target").groupBy("user_id", piece).agg(movies.alias("others"))
-    lists = anchors.groupBy(
-        "user_id", "is_counted", "pieces", "block", piece
-    ).agg(movies.alias("own"))
+def _copies(views: DataFrame, tasks: int) -> DataFrame:
+    """Each view's `entry` beside each `piece` of its user's targets, whose entries are `others`.
+
+    Only the lists are stored. Their copies arise whenever the result is read.
+    """
+    targets = F.collect_list(F.when(F.col("is_target"), F.col("entry")))
+    lists = materialize(
+        small_groups(views, "user_id", "is_counted", "pieces", "piece", tasks=tasks).agg(
+            F.collect_list("entry").alias("own"), F.unhex(F.array_join(targets, "")).alias("others")
+        )
+    )
+    key, several = ["user_id", "piece"], lists.where("pieces > 1")
     every_piece = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("pieces") - 1))
-    met = lists.withColumn("piece", every_piece).join(targets, ["user_id", "piece"])
-    pairs = met.repartition(tasks, "block").withColumn("one", F.explode("own"))
-    pairs = pairs.withColumn("other", F.explode("others")).where("one.movie_id != other.movie_id")
-    return pairs.groupBy(
-        "block",
-        F.col("one.movie_id").alias("movie_id"),
-        F.col("other.movie_id").alias("other_movie_id"),
-        (F.col("one.audience") + F.col("other.audience")).alias("both_audiences"),
-        F.bit_count(F.col("one.hubs").bitwiseAND(F.col("other.hubs"))).alias("common_hubs"),
-    ).agg(F.count_if("is_counted").alias("counted"))
-
-
-def _best(overlaps: DataFrame, group: Sequence[str], limit: int, min_shared: int) -> DataFrame:
+    own = several.drop("others").withColumn("piece", every_piece).repartition(tasks, *key)
+    met = materialize(own.join(several.where(F.length("others") > 0).select(*key, "others"), key))
+    return lists.where("pieces = 1").unionByName(met).select(
+        *key, "is_counted", "others", F.explode("own").alias("entry")
+    )
+
+
+def _counter(widths: list[int], limit: int, min_shared: int) -> Callable[[pa.Table], pa.Table]:
+    """A task function that finds how many users other than hubs were `counted` for each `_PAIR`.
+
+    It returns all pairs of a movie that is counted in slices, and only the best of any other.
+    """
+    size = sum(widths)
+
+    def fields(entries: np.ndarray) -> list[np.ndarray]:
+        parts = np.split(entries, np.cumsum(widths)[:-1], axis=1)
+        padded = (np.pad(part, ((0, 0), (8 - part.shape[1], 0))) for part in parts)
+        return [part.ravel().view(">i8").astype(np.int64) for part in padded]
+
+    def numbered(lists: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct entries of the lists as rows of bytes, and the row of every entry."""
+        content = pa.py_buffer(b"".join(lists.to_numpy()))
+        entries = pa.Array.from_buffers(pa.binary(size), len(content) // size, [None, content])
+        encoded = entries.dictionary_encode()
+        known = encoded.dictionary
+        distinct = np.frombuffer(known.buffers()[1] or b"", np.uint8, len(known) * size)
+        return distinct.reshape(-1, size), encoded.indices.to_numpy().astype(np.int64)
+
+    def bit_count(masks: np.ndarray) -> np.ndarray:
+        return np.bitwise_count(masks.view(np.uint64)).astype(np.int64)
+
+    def count(rows: pa.Table) -> pa.Table:
+        (movies, own), (others, targets) = numbered(rows["entry"]), numbered(rows["others"])
+        movie, audience, hubs = fields(movies)
+        is_whole = np.bincount(own, rows["is_whole"].to_numpy()) > 0
+        lengths = pc.binary_length(rows["others"]).to_numpy() // size
+
+        # From its high bits down, a code holds the movie, the other one and whether it counts.
+        codes = np.repeat(own << 32 | rows["is_counted"].to_numpy(), lengths) | targets << 1
+        codes.sort()
+        ends = np.flatnonzero(np.diff(codes >> 1, append=-1))
+        counted, codes = np.diff(np.cumsum(codes & 1)[ends], prepend=0), codes[ends]
+        needed = np.where(is_whole, min_shared - bit_count(hubs), 0)
+        may_qualify = counted >= needed[codes >> 32]
+        counted, codes = counted[may_qualify], codes[may_qualify]
+
+        own = codes >> 32
+        other, other_audience, other_hubs = fields(others[codes % 2**32 >> 1])
+        both, common = audience[own] + other_audience, bit_count(hubs[own] & other_hubs)
+        shared = counted + common
+        is_useful = (other != movie[own]) & ((shared >= min_shared) | ~is_whole[own])
+        order = np.lexsort((other, -shared / (both - shared), own))
+        order = order[is_useful[order]]
+        ranked = own[order]
+        position = np.arange(len(ranked)) - np.searchsorted(ranked, ranked)
+        kept = order[(position < limit) | ~is_whole[ranked]]
+        columns = (movie[own], other, both, common, counted)
+        return pa.table([column[kept] for column in columns], [*_PAIR, "counted"])
+
+    return count
+
+
+def _best(overlaps: DataFrame, limit: int, min_shared: int) -> DataFrame:
     shared = F.col("counted") + F.col("common_hubs")
     neighbours = overlaps.where(shared >= min_shared).withColumns(
         {"shared_users": shared, "similarity": shared / (F.col("both_audiences") - shared)}
     )
-    in_order = Window.partitionBy(*group).orderBy(F.desc("similarity"), "other_movie_id")
-    ranked = neighbours.withColumn("position", F.row_number().over(in_order))
-    best = ranked.where(F.col("position") <= limit)
+    order = [F.desc("similarity"), "other_movie_id"]
+    best = top_rows_per_group(neighbours, "movie_id", order, limit)
     return best.select("movie_id", "position", "other_movie_id", "shared_users", "similarity")
