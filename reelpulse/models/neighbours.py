@@ -8,8 +8,12 @@ the number of neighbours, and never users times movies.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
+from math import ceil
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +22,7 @@ from reelpulse.operators.lookup import lookup
 from reelpulse.operators.ranking import numbered, top_rows_per_group
 from reelpulse.operators.records import by_known_users
 from reelpulse.operators.similarity import similar_movies
+from reelpulse.operators.sizing import in_waves, small_groups, task_count
 from reelpulse.scratch import materialize, store
 
 _VIEW = ["user_id", "movie_id"]
@@ -26,6 +31,9 @@ _FULL_VOTE = 10**9
 # Every audience counts as larger by this many users, which weakens the votes of small ones.
 _DAMPING = 10
 _PLACES_PER_PIECE = 4096
+_VOTES_PER_TASK = 1_000_000
+# A wave takes this many votes for each view, or this many tasks if that is more.
+_WAVE_VOTES_PER_VIEW, _WAVE_TASKS = 4, 32
 
 
 class AudienceRecommender:
@@ -41,35 +49,75 @@ class AudienceRecommender:
             raise ValueError("a list has at least one place")
         self._limit = limit
         self._views = materialize(_views(ratings))
+        by_user = small_groups(self._views, "user_id")
+        self._history_sizes = materialize(by_user.agg(F.count("*").alias("rated")))
         self._audiences = store(self._views.groupBy("movie_id").agg(F.count("*").alias("audience")))
         listed = titles(catalog).join(self._audiences.rows, "movie_id", "left")
         self._chart = store(numbered(listed, "place", [F.desc_nulls_last("audience"), "movie_id"]))
 
     def by_chart(self) -> DataFrame:
         """The movies with the largest audiences, all with the score 0."""
-        return self._lists(self._chart_offers(self._history_sizes()))
+        return self._lists(self._chart_offers(self._history_sizes))
 
     def by_neighbours(self, neighbours: int = 20) -> DataFrame:
         """The movies with the most votes. The chart fills the lists that votes leave short."""
-        votes = lookup(self._views, self._ballots(neighbours), ["movie_id"])
-        votes = votes.select("user_id", F.inline("ballot")).groupBy(_VIEW)
-        totals = votes.agg(F.min("place").alias("place"), F.sum("votes").alias("votes"))
-        picks = materialize(self._best(totals.join(self._views, _VIEW, "anti")))
+        picks = self._most_voted(neighbours)
         full = picks.where(F.col("position") == self._limit)
-        fillers = self._chart_offers(self._history_sizes().join(full, "user_id", "anti"))
-        return self._lists(picks.drop("position").unionByName(fillers.join(picks, _VIEW, "anti")))
+        fillers = self._chart_offers(self._history_sizes.join(full, "user_id", "anti"))
+        fillers = materialize(fillers.join(picks, ["user_id", "place"], "anti"))
+        return self._lists(picks.drop("position").unionByName(fillers))
+
+    def _most_voted(self, neighbours: int) -> DataFrame:
+        """Each user's best unrated places by their `votes`.
+
+        Ballots travel whole to their user's task, so that single votes are not shuffled, and users
+        take turns in waves. Only the votes of users too busy for one task are summed by a shuffle.
+        """
+        ballots = store(self._ballots(neighbours))
+        is_busy = F.col("rated") * (neighbours + 1) > _VOTES_PER_TASK
+        busy = store(self._history_sizes.where(is_busy).select("user_id"))
+        usual = lookup(self._views, busy, ["user_id"], "anti")
+        view_count = max(self._views.count(), 1)
+        vote_count = view_count * (neighbours + 1)
+        wave_votes = max(_WAVE_VOTES_PER_VIEW * view_count, _WAVE_TASKS * _VOTES_PER_TASK)
+        waves = ceil(vote_count / wave_votes)
+        cores = self._views.sparkSession.sparkContext.defaultParallelism
+        tasks = max(cores, ceil(vote_count / waves / _VOTES_PER_TASK))
+
+        def tally(wave: int) -> DataFrame:
+            turn = F.pmod(F.xxhash64("user_id"), waves * tasks).cast("int")
+            cast = lookup(usual.where(F.floor(turn / tasks) == wave), ballots, ["movie_id"])
+            dealt = cast.select("user_id", "place", "votes", turn.alias("turn"))
+            return dealt.repartitionById(tasks, "turn").groupBy("turn").applyInArrow(
+                _tally(self._limit), "user_id string, place bigint, votes bigint, position int"
+            )
+
+        picks = in_waves(waves, tally)
+        if busy.rows.isEmpty():
+            return picks
+        many = lookup(self._views, busy, ["user_id"], "semi").repartition(tasks, "movie_id")
+        votes = lookup(many, ballots, ["movie_id"]).select(
+            "user_id", F.inline(F.arrays_zip("place", "votes"))
+        )
+        totals = votes.groupBy("user_id", "place").agg(
+            F.sum("votes").alias("votes"), F.min("votes").alias("least")
+        )
+        return picks.union(materialize(self._best(totals.where("least > 0").drop("least"))))
 
     def _ballots(self, neighbours: int) -> DataFrame:
-        """Each movie's `ballot`: its votes for those of its neighbours that are listed."""
+        """Per movie, the lists `place` and `votes` of those of its neighbours that are listed.
+
+        Its own place is among them with 0 votes, which marks that place as rated.
+        """
         links = materialize(similar_movies(self._views, neighbours))
         places = self._chart.select(F.col("movie_id").alias("other_movie_id"), "place")
         links = lookup(lookup(links, places, ["other_movie_id"]), self._audiences, ["movie_id"])
         votes = F.expr(f"shared_users * {_FULL_VOTE} div (audience + {_DAMPING})")
-        entry = F.struct(F.col("other_movie_id").alias("movie_id"), "place", votes.alias("votes"))
-        return links.where(votes > 0).groupBy("movie_id").agg(F.collect_list(entry).alias("ballot"))
-
-    def _history_sizes(self) -> DataFrame:
-        return self._views.groupBy("user_id").agg(F.count("*").alias("rated"))
+        given = links.where(votes > 0).select("movie_id", "place", votes.cast("int").alias("votes"))
+        entries = given.union(self._chart.rows.select("movie_id", "place", F.lit(0)))
+        ballot = F.collect_list(F.struct("place", "votes")).alias("ballot")
+        ballots = entries.groupBy("movie_id").agg(ballot)
+        return ballots.select("movie_id", "ballot.place", "ballot.votes")
 
     def _chart_offers(self, users: DataFrame) -> DataFrame:
         """Enough of the chart's top to fill a list, even if the user rated only movies from there.
@@ -82,13 +130,15 @@ class AudienceRecommender:
         stretch = F.sequence("start", F.least(F.col("start") + _PLACES_PER_PIECE - 1, last))
         places = pieces.select("user_id", F.explode(stretch).alias("place"))
         offers = lookup(places, self._chart.select("place", "movie_id"), ["place"])
-        return offers.join(self._views, _VIEW, "anti").withColumn("votes", F.lit(0).cast("bigint"))
+        unrated = offers.join(self._views, _VIEW, "anti")
+        return unrated.select("user_id", "place", F.lit(0).cast("bigint").alias("votes"))
 
     def _best(self, offers: DataFrame) -> DataFrame:
         return top_rows_per_group(offers, "user_id", [F.desc("votes"), "place"], self._limit)
 
     def _lists(self, offers: DataFrame) -> DataFrame:
-        titled = lookup(self._best(offers), self._chart.select("place", "title"), ["place"])
+        movies = self._chart.select("place", "movie_id", "title")
+        titled = lookup(self._best(offers), movies, ["place"])
         score = (F.col("votes") / _FULL_VOTE).alias("score")
         return titled.select("user_id", "position", "movie_id", "title", score)
 
@@ -114,5 +164,37 @@ def backtest(
     )
 
 
+def _tally(limit: int) -> Callable[[pa.Table], pa.Table]:
+    """A task function that adds up its users' ballots and keeps the best unrated places of each."""
+
+    def tally(ballots: pa.Table) -> pa.Table:
+        users = ballots["user_id"].combine_chunks().dictionary_encode()
+        places, votes = (ballots[name].combine_chunks() for name in ("place", "votes"))
+        voter = np.repeat(users.indices.to_numpy(), places.value_lengths().to_numpy())
+        places, votes = places.flatten().to_numpy(), votes.flatten().to_numpy().astype(np.int64)
+        span = places.max() + 1
+        keys = voter * span + places
+        order = keys.argsort()
+        keys, votes = keys[order], votes[order]
+        starts = np.flatnonzero(np.diff(keys, prepend=-1))
+        is_unrated = np.minimum.reduceat(votes, starts) > 0
+        totals = np.add.reduceat(votes, starts)[is_unrated]
+        user, place = np.divmod(keys[starts][is_unrated], span)
+        position = np.arange(1, len(user) + 1) - np.searchsorted(user, user)
+        # The sort is stable, so equal totals stay in the order of the chart.
+        best = np.lexsort((-totals, user))[position <= limit]
+        return pa.table(
+            {
+                "user_id": users.dictionary.take(user[best]),
+                "place": place[best],
+                "votes": totals[best],
+                "position": position[position <= limit].astype(np.int32),
+            }
+        )
+
+    return tally
+
+
 def _views(ratings: DataFrame) -> DataFrame:
-    return by_known_users(ratings).select(_VIEW).distinct()
+    rows = by_known_users(ratings).select(_VIEW)
+    return rows.repartition(task_count(ratings), *_VIEW).distinct()
