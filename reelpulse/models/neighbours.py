@@ -23,7 +23,7 @@ from reelpulse.operators.ranking import numbered, top_rows_per_group
 from reelpulse.operators.records import by_known_users
 from reelpulse.operators.similarity import similar_movies
 from reelpulse.operators.sizing import in_waves, small_groups, task_count
-from reelpulse.scratch import materialize, store
+from reelpulse.scratch import ScratchTable, materialize, store
 
 _VIEW = ["user_id", "movie_id"]
 # Votes are whole numbers, so that sums and ties do not depend on the order of adding.
@@ -54,18 +54,22 @@ class AudienceRecommender:
         self._audiences = store(self._views.groupBy("movie_id").agg(F.count("*").alias("audience")))
         listed = titles(catalog).join(self._audiences.rows, "movie_id", "left")
         self._chart = store(numbered(listed, "place", [F.desc_nulls_last("audience"), "movie_id"]))
+        # No stretch reaches further, so this part can usually be broadcast whatever the catalog.
+        longest = self._history_sizes.agg(F.max("rated")).first()[0] or 0
+        self._chart_top = store(self._chart.rows.where(F.col("place") < longest + limit))
 
     def by_chart(self) -> DataFrame:
         """The movies with the largest audiences, all with the score 0."""
-        return self._lists(self._chart_offers(self._history_sizes))
+        return self._lists(self._chart_offers(self._history_sizes), self._chart_top)
 
     def by_neighbours(self, neighbours: int = 20) -> DataFrame:
         """The movies with the most votes. The chart fills the lists that votes leave short."""
         picks = self._most_voted(neighbours)
         full = picks.where(F.col("position") == self._limit)
-        fillers = self._chart_offers(self._history_sizes.join(full, "user_id", "anti"))
-        fillers = materialize(fillers.join(picks, ["user_id", "place"], "anti"))
-        return self._lists(picks.drop("position").unionByName(fillers))
+        short = store(self._history_sizes.join(full, "user_id", "anti"))
+        taken = lookup(picks, short.select("user_id"), ["user_id"], "semi")
+        fillers = self._chart_offers(short.rows, taken)
+        return self._lists(picks, self._chart).union(self._lists(fillers, self._chart_top))
 
     def _most_voted(self, neighbours: int) -> DataFrame:
         """Each user's best unrated places by their `votes`.
@@ -119,26 +123,38 @@ class AudienceRecommender:
         ballots = entries.groupBy("movie_id").agg(ballot)
         return ballots.select("movie_id", "ballot.place", "ballot.votes")
 
-    def _chart_offers(self, users: DataFrame) -> DataFrame:
-        """Enough of the chart's top to fill a list, even if the user rated only movies from there.
+    def _chart_offers(self, users: DataFrame, picks: DataFrame | None = None) -> DataFrame:
+        """The first unrated places of the chart, at the positions that the `picks` leave free.
 
-        The stretch is dealt out in pieces, so that no task expands all of a busy user's.
+        A stretch of the chart's top fills a list even if the user rated only movies from there. It
+        is dealt out in pieces, so that no task expands all of a busy user's.
         """
         last = F.col("rated") + self._limit - 1
         starts = F.sequence(F.lit(0).cast("bigint"), last, F.lit(_PLACES_PER_PIECE))
-        pieces = users.withColumn("start", F.explode(starts)).repartition("user_id", "start")
+        pieces = users.withColumn("start", F.explode(starts))
+        rated = lookup(self._views, self._chart_top.select("movie_id", "place"), ["movie_id"])
+        barred = rated.select("user_id", "place")
+        if picks is not None:
+            barred = barred.union(picks.select("user_id", "place"))
+        key, tasks = ["user_id", "start"], task_count(self._views)
+        barred = barred.withColumn("start", F.col("place") - F.col("place") % _PLACES_PER_PIECE)
+        by_piece = small_groups(barred, *key, tasks=tasks)
+        barred = by_piece.agg(F.collect_list("place").alias("barred"))
         stretch = F.sequence("start", F.least(F.col("start") + _PLACES_PER_PIECE - 1, last))
-        places = pieces.select("user_id", F.explode(stretch).alias("place"))
-        offers = lookup(places, self._chart.select("place", "movie_id"), ["place"])
-        unrated = offers.join(self._views, _VIEW, "anti")
-        return unrated.select("user_id", "place", F.lit(0).cast("bigint").alias("votes"))
+        free = F.slice(F.coalesce(F.array_except(stretch, "barred"), stretch), 1, self._limit)
+        offers = pieces.repartition(tasks, *key).join(barred, key, "left").select(
+            "user_id", F.explode(free).alias("place"), F.lit(0).cast("bigint").alias("votes")
+        )
+        offers = offers.where(F.col("place") < self._chart_top.rows.count())
+        if picks is not None:
+            offers = offers.unionByName(picks.drop("position"))
+        return self._best(offers.repartition(tasks, "user_id")).where("votes = 0")
 
     def _best(self, offers: DataFrame) -> DataFrame:
         return top_rows_per_group(offers, "user_id", [F.desc("votes"), "place"], self._limit)
 
-    def _lists(self, offers: DataFrame) -> DataFrame:
-        movies = self._chart.select("place", "movie_id", "title")
-        titled = lookup(self._best(offers), movies, ["place"])
+    def _lists(self, picks: DataFrame, chart: ScratchTable) -> DataFrame:
+        titled = lookup(picks, chart.select("place", "movie_id", "title"), ["place"])
         score = (F.col("votes") / _FULL_VOTE).alias("score")
         return titled.select("user_id", "position", "movie_id", "title", score)
 
