@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from reelpulse.models import HeldOutError
 from reelpulse.models.factors import fit_factors, usable_ratings
 from reelpulse.operators.lookup import lookup
+from reelpulse.operators.sizing import small_groups
 from reelpulse.scratch import materialize
 from reelpulse.settings import STARS
 
@@ -25,10 +26,8 @@ def predict_later_ratings(
     rows = usable_ratings(ratings)
     training = rows.where(F.col("event_time") < F.lit(cutoff))
     model = fit_factors(training, sweeps=sweeps, taste_count=taste_count)
-    tests = (
-        rows.where(F.col("event_time") >= F.lit(cutoff))
-        .groupBy("user_id", "movie_id")
-        .agg(
+    tests = materialize(
+        small_groups(rows.where(F.col("event_time") >= F.lit(cutoff)), "user_id", "movie_id").agg(
             F.count("*").alias("test_count"),
             F.avg("rating").alias("actual_mean"),
             F.var_pop("rating").alias("actual_variance"),
