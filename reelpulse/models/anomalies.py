@@ -15,6 +15,7 @@ from reelpulse.operators.audience import star_counts
 from reelpulse.operators.lookup import lookup
 from reelpulse.operators.ranking import numbered
 from reelpulse.operators.records import with_time_and
+from reelpulse.operators.sizing import small_groups, task_count
 from reelpulse.scratch import materialize, store
 from reelpulse.settings import STARS
 
@@ -54,6 +55,7 @@ def anomaly_scores(ratings: DataFrame) -> DataFrame:
     usual_count = F.least(count, expected + _OUTLIER_DEVIATIONS * F.sqrt(expected) + 1)
     day_share = F.col("activity") / F.sum("activity").over(whole_movie)
     fitted = lookup(daily, days.select("day", "activity"), ["day"])
+    fitted = fitted.repartition(task_count(daily), "movie_id")
     for learned_from in (count, *[usual_count] * _REFITS):
         total = F.sum(learned_from).over(whole_movie)
         fitted = fitted.withColumn("expected_count", total * day_share)
@@ -88,16 +90,17 @@ def anomaly_scores(ratings: DataFrame) -> DataFrame:
 
 def _days_of_life(ratings: DataFrame) -> DataFrame:
     """A movie's counts on each day of its life, zeros included, and their mean as `plain_rate`."""
-    rated = materialize(
-        with_time_and(ratings, "movie_id")
-        .groupBy(utc_day("event_time").alias("day"), "movie_id")
-        .agg(F.count("*").alias("rating_count"), *star_counts())
-    )
+    dated = with_time_and(ratings, "movie_id").withColumn("day", utc_day("event_time"))
+    by_day = small_groups(dated, "day", "movie_id")
+    rated = materialize(by_day.agg(F.count("*").alias("rating_count"), *star_counts()))
     calendar = store(numbered(rated.select("day").distinct(), "day_no", ["day"]))
-    end_of_life = F.least(F.col("day_no") + _DAYS_AFTER_LAST + 1, F.lit(calendar.rows.count()))
+    day_count = calendar.rows.count()
+    tasks = task_count(rated.select("movie_id").distinct(), expansion=day_count)
+    end_of_life = F.least(F.col("day_no") + _DAYS_AFTER_LAST + 1, F.lit(day_count))
     following = F.lead("day_no").over(Window.partitionBy("movie_id").orderBy("day_no"))
     until = F.coalesce(following, end_of_life) - 1
-    runs = lookup(rated, calendar, ["day"]).withColumn("days", F.sequence("day_no", until))
+    by_movie = lookup(rated, calendar, ["day"]).repartition(tasks, "movie_id")
+    runs = by_movie.withColumn("days", F.sequence("day_no", until))
     every_day = runs.select(*rated.columns[1:], F.posexplode("days").alias("idle", "day_no"))
     zeroed = {name: F.col(name) * (F.col("idle") == 0).cast("int") for name in rated.columns[2:]}
     rate = F.avg("rating_count").over(Window.partitionBy("movie_id"))
