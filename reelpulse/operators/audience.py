@@ -12,6 +12,7 @@ from reelpulse.functions.fields import non_empty
 from reelpulse.functions.measures import mean_of_totals, summed_totals, totals
 from reelpulse.operators.catalog import with_title
 from reelpulse.operators.records import by_known_users, with_time_and
+from reelpulse.operators.sizing import small_groups, task_count
 from reelpulse.settings import STARS
 
 
@@ -39,21 +40,23 @@ def monthly_audience(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
 def user_profiles(ratings: DataFrame) -> DataFrame:
     """How much, how often and how harshly each user rates."""
     rows = by_known_users(with_time_and(ratings, "movie_id"))
+    tasks = task_count(ratings)
     is_extreme = F.col("rating").isin(STARS[0], STARS[-1])
-    activity = (
-        rows.groupBy("user_id", utc_day("event_time").alias("day"))
-        .agg(*totals(), F.count_if(is_extreme).alias("extreme_count"))
-        .groupBy("user_id")
-        .agg(
-            F.count("*").alias("day_count"),
-            F.min("day").alias("first_day"),
-            F.max("day").alias("last_day"),
-            F.max("rating_count").alias("peak_day_count"),
-            F.sum("extreme_count").alias("extreme_count"),
-            *summed_totals(),
-        )
+    dated = rows.withColumn("day", utc_day("event_time"))
+    days = small_groups(dated, "user_id", "day", tasks=tasks).agg(
+        *totals(), F.count_if(is_extreme).alias("extreme_count")
+    )
+    # From here on, a user has at most one row per day, or one per movie.
+    activity = small_groups(days, "user_id", tasks=tasks).agg(
+        F.count("*").alias("day_count"),
+        F.min("day").alias("first_day"),
+        F.max("day").alias("last_day"),
+        F.max("rating_count").alias("peak_day_count"),
+        F.sum("extreme_count").alias("extreme_count"),
+        *summed_totals(),
     )
-    breadth = rows.groupBy("user_id").agg(F.count_distinct("movie_id").alias("movie_count"))
+    views = rows.select("user_id", "movie_id").repartition(tasks, "user_id", "movie_id").distinct()
+    breadth = small_groups(views, "user_id", tasks=tasks).agg(F.count("*").alias("movie_count"))
     return activity.join(breadth, "user_id").select(
         "user_id",
         "rating_count",
