@@ -11,6 +11,7 @@ from reelpulse.functions.days import midnight, utc_day
 from reelpulse.functions.measures import mean_of_totals, meets, summed_totals
 from reelpulse.operators.lookup import lookup
 from reelpulse.operators.records import RATING_COLUMNS, with_time_and
+from reelpulse.operators.sizing import small_groups
 from reelpulse.operators.sliding import daily_totals, rolled_up_runs, window_runs, windows_of
 from reelpulse.scratch import store
 from reelpulse.settings import AlertRule
@@ -30,7 +31,7 @@ def alerts_from_daily_totals(daily: DataFrame, rule: AlertRule) -> DataFrame:
 def user_bursts(daily: DataFrame, min_count: int) -> DataFrame:
     """The users and days with at least `min_count` rows, from totals per day, user and movie."""
     key = ["day", "user_id"]
-    counted = daily.where(F.col("user_id") != "").groupBy(*key).agg(*summed_totals())
+    counted = small_groups(daily.where(F.col("user_id") != ""), *key).agg(*summed_totals())
     bursts = store(counted.where(F.col("rating_count") >= min_count))
     # Bursts are rare, so only their rows pay for the distinct count.
     movies = (

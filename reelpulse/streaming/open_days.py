@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reelpulse.functions.days import utc_day
 from reelpulse.functions.measures import summed_totals, totals
+from reelpulse.operators.sizing import small_groups
 from reelpulse.sinks.parquet import AppendTable
 from reelpulse.streaming.runner import BatchWriter, StreamRunner, report_late_input
 
@@ -41,7 +42,8 @@ def start_from_daily_totals(
     """
 
     def daily(rows: DataFrame, batch: str = "") -> DataFrame:
-        grouped = rows.groupBy(utc_day("event_time").alias("day"), *keys).agg(*totals())
+        with_day = rows.withColumn("day", utc_day("event_time"))
+        grouped = small_groups(with_day, "day", *keys).agg(*totals())
         return grouped.withColumns({"judged_until": F.lit(None).cast("int"), "batch": F.lit(batch)})
 
     dated = ratings.where(F.col("event_time").isNotNull()).select("event_time", *keys, "rating")

@@ -22,6 +22,7 @@ def one_file_dir(spark, tmp_path_factory):
         "rating_prediction",
         "learned_anomaly_scores",
         "user_rating_profile",
+        "user_burst_alerts",
     ],
 )
 def test_no_task_sorts_or_groups_a_whole_file(spark, one_file_dir, name):
