@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 from reelpulse.functions.days import midnight, utc_day
 from reelpulse.functions.measures import TOTALS, mean_of_totals, totals
 from reelpulse.operators.records import with_time_and
+from reelpulse.operators.sizing import small_groups, task_count
 
 
-def daily_totals(ratings: DataFrame) -> DataFrame:
+def daily_totals(ratings: DataFrame, tasks: int | None = None) -> DataFrame:
     """The additive totals per UTC `day` and movie."""
-    dated = with_time_and(ratings, "movie_id")
-    return dated.groupBy(utc_day("event_time").alias("day"), "movie_id").agg(*totals())
+    dated = with_time_and(ratings, "movie_id").withColumn("day", utc_day("event_time"))
+    return small_groups(dated, "day", "movie_id", tasks=tasks).agg(*totals())
 
 
 def window_runs(ratings: DataFrame, lengths: Sequence[int]) -> DataFrame:
@@ -32,21 +33,22 @@ def window_runs(ratings: DataFrame, lengths: Sequence[int]) -> DataFrame:
     """
     if not lengths or min(lengths) < 1:
         raise ValueError(f"windows must be at least one day long, not {lengths}")
-    daily, longer = daily_totals(ratings), sorted(set(lengths) - {1})
+    tasks = task_count(ratings)
+    daily, longer = daily_totals(ratings, tasks), sorted(set(lengths) - {1})
     if not longer:
         return _single_days(daily)
     # Both branches read this one shuffle, so the ratings are scanned once.
-    by_movie = daily.repartition("movie_id")
-    runs = rolled_up_runs(by_movie, longer)
+    by_movie = daily.repartition(tasks, "movie_id")
+    runs = rolled_up_runs(by_movie, longer, tasks)
     return runs.unionByName(_single_days(by_movie)) if 1 in lengths else runs
 
 
-def rolled_up_runs(daily: DataFrame, lengths: Sequence[int]) -> DataFrame:
+def rolled_up_runs(daily: DataFrame, lengths: Sequence[int], tasks: int | None = None) -> DataFrame:
     """`window_runs` from daily totals, of which a movie and day may have several parts."""
     enters = F.struct(F.date_sub("day", F.col("window_days") - 1).alias("start"), _sign(1))
     leaves = F.struct(F.date_add("day", 1).alias("start"), _sign(-1))
     changes = (
-        daily.repartition("movie_id")
+        daily.repartition(tasks or task_count(daily), "movie_id")
         .withColumn("window_days", F.explode(F.lit(list(lengths))))
         .select("*", F.inline(F.array(enters, leaves)))
     )
