@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reelpulse.functions.fields import non_empty
 from reelpulse.operators.records import with_time_and
+from reelpulse.operators.sizing import task_count
 from reelpulse.settings import WATERMARK_DELAY_DAYS
 from reelpulse.sinks.parquet import AppendTable
 from reelpulse.streaming.runner import StreamRunner, unless_empty
@@ -31,14 +32,15 @@ def start_sessions(
 
     A session ends `quiet_days` after its last rating, unless another comes by then. Tasks merge
     their own part of a session before the shuffle, so a busy user arrives as a few partial ones,
-    each with a set of movies that is at most as large as the catalog.
+    each with a set of movies that is at most as large as the catalog. That merge sorts a task's
+    rows, so they are first dealt out evenly, however many of them one input split holds.
     """
     named = ratings.withColumn("user_id", non_empty("user_id"))
+    known = with_time_and(with_watermark(named, delay_days), "user_id")
+    dealt = known.repartition(task_count(known), "user_id", "event_time")
     # Hours, because Spark would count days in the session's time zone.
     session = F.session_window("event_time", f"{24 * quiet_days} hours")
-    grouped = with_time_and(
-        with_watermark(named, delay_days), "user_id"
-    ).groupBy("user_id", session)
+    grouped = dealt.groupBy("user_id", session)
     sessions = grouped.agg(
         F.count("*").alias("rating_count"),
         F.size(F.collect_set("movie_id")).alias("movie_count"),

@@ -24,6 +24,7 @@ def one_file_dir(spark, tmp_path_factory):
         "user_rating_profile",
         "user_burst_alerts",
         "alert_backfill",
+        "user_rating_sessions",
     ],
 )
 def test_no_task_sorts_or_groups_a_whole_file(spark, one_file_dir, name):
