@@ -56,8 +56,10 @@ def similar_movies(
     tasks, cores = task_count(ratings), ratings.sparkSession.sparkContext.defaultParallelism
     rows = by_known_users(ratings).select("user_id", "movie_id")
     views = store(rows.repartition(tasks, "user_id", "movie_id").distinct())
-    wave_pairs = max(_WAVE_PAIRS_PER_VIEW * views.rows.count(), _WAVE_BLOCKS * pairs_per_task)
-    described, widths = _described_views(views.rows, limit, min_shared, piece_movies, tasks)
+    described, widths, view_count = _described_views(
+        views.rows, limit, min_shared, piece_movies, tasks
+    )
+    wave_pairs = max(_WAVE_PAIRS_PER_VIEW * view_count, _WAVE_BLOCKS * pairs_per_task)
     copies = _copies(described, tasks)
     views.discard()
 
@@ -89,25 +91,28 @@ def similar_movies(
 
 def _described_views(
     views: DataFrame, limit: int, min_shared: int, piece_movies: int, tasks: int
-) -> tuple[DataFrame, list[int]]:
-    """The views that can matter, each with its movie's `entry`, and the bytes of an entry's fields.
+) -> tuple[DataFrame, list[int], int]:
+    """The views that can matter, the bytes of an entry's fields, and the number of all views.
 
-    An entry is the movie's id, `audience` and mask of `hubs` in hexadecimal digits.
+    A view's `entry` is its movie's id, `audience` and mask of `hubs` in hexadecimal digits.
 
     Among movies with the same hubs, the smallest are the best neighbours for any movie with which
     they share no other user. So a hub need only offer `limit` of each mask as targets, and one
     more in case that is the movie itself.
     """
+    length, pairs = F.col("length"), F.col("length") ** 2
     by_user = small_groups(views, "user_id", tasks=tasks)
-    users, pairs = materialize(by_user.agg(F.count("*").alias("length"))), F.col("length") ** 2
-    least = max(piece_movies**2, (users.agg(F.sum(pairs)).first()[0] or 0) / _HUB_SHARE)
-    hubs = sorted(row.user_id for row in users.where(pairs > least).collect())
+    users = materialize(by_user.agg(F.count("*").alias("length")))
+    view_count, pair_count = users.agg(F.sum(length), F.sum(pairs)).fillna(0).first()
+    busy = store(users.where(length > piece_movies))
+    hubs = sorted(row.user_id for row in busy.rows.where(pairs > pair_count / _HUB_SHARE).collect())
     views = views.withColumn(
         "hub", F.array_position(F.lit(hubs).cast("array<string>"), F.col("user_id"))
     )
     hub_bit = F.when(F.col("hub") > 0, F.expr("shiftleft(1L, int(hub))")).otherwise(0)
     measures = (F.count("*").alias("audience"), F.bit_or(hub_bit).alias("hubs"))
     movies = materialize(views.groupBy("movie_id").agg(*measures))
+    audiences = movies.select("movie_id", "audience")
     smallest = top_rows_per_group(movies, "hubs", ["audience", "movie_id"], limit + 1)
     digits = movies.agg(*(F.max(F.length(F.hex(name))) for name in _MOVIE)).first()
     widths = [ceil((count or 1) / 2) for count in digits]
@@ -119,29 +124,33 @@ def _described_views(
         (F.bit_count("hubs") >= min_shared).alias("hubs_suffice"),
         F.col("position").isNotNull().alias("is_offered"),
     )
-    pieces = users.select("user_id", F.ceil(F.col("length") / piece_movies).alias("pieces"))
-    cut = lookup(views, pieces.where("pieces > 1"), ["user_id"], "left").fillna(1, ["pieces"])
+    pieces = busy.select("user_id", F.ceil(length / piece_movies).alias("pieces"))
+    cut = lookup(views, pieces, ["user_id"], "left", sizes=users).fillna(1, ["pieces"])
     is_counted = F.col("hub") == 0
-    described = lookup(cut, movies, ["movie_id"]).where(is_counted | F.col("hubs_suffice"))
-    return described.select(
+    described = lookup(cut, movies, ["movie_id"], sizes=audiences)
+    described = described.where(is_counted | F.col("hubs_suffice")).select(
         "user_id",
         "entry",
         "pieces",
         F.pmod(F.xxhash64("movie_id"), "pieces").alias("piece"),
         is_counted.alias("is_counted"),
-        (is_counted | F.col("is_offered")).alias("is_target"),
-    ), widths
+        (~is_counted & F.col("is_offered")).alias("is_offered"),
+    )
+    return described, widths, view_count
 
 
 def _copies(views: DataFrame, tasks: int) -> DataFrame:
     """Each view's `entry` beside each `piece` of its user's targets, whose entries are `others`.
 
+    A hub's targets are the movies it offers. Anyone else's are their own, which are collected once.
     Only the lists are stored. Their copies arise whenever the result is read.
     """
-    targets = F.collect_list(F.when(F.col("is_target"), F.col("entry")))
+    entries = F.collect_list("entry")
+    offered = F.collect_list(F.when(F.col("is_offered"), F.col("entry")))
+    targets = F.when(F.col("is_counted"), entries).otherwise(offered)
     lists = materialize(
         small_groups(views, "user_id", "is_counted", "pieces", "piece", tasks=tasks).agg(
-            F.collect_list("entry").alias("own"), F.unhex(F.array_join(targets, "")).alias("others")
+            entries.alias("own"), F.unhex(F.array_join(targets, "")).alias("others")
         )
     )
     key, several = ["user_id", "piece"], lists.where("pieces > 1")

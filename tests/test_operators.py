@@ -18,6 +18,7 @@ from reelpulse.operators.sliding import sliding_stats
 from reelpulse.scratch import store
 from reelpulse.session import session_settings
 from tests.builders import bag, physical_plan, ratings, table, tuples, utc
+from tests.work import stages_run
 
 
 @pytest.fixture
@@ -42,6 +43,18 @@ def test_a_salted_lookup_spreads_hot_and_null_keys(spark, lopsided, without_broa
     assert max(rows_per_task.values()) < 8000 * 0.15
 
 
+def test_known_sizes_spread_hot_keys_without_counting_again(spark, lopsided, without_broadcasts):
+    fixed = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "20"}
+    sizes, names = store(lopsided.groupBy("key").count()), store(spark.range(10).toDF("key"))
+    with session_settings(spark, fixed):
+        with stages_run(spark) as stages:
+            joined = lookup(lopsided, names, ["key"], "left", sizes.rows)
+        rows_per_task = bag(joined.select(F.spark_partition_id()))
+    assert sum(stage.input_rows for stage in stages) < 8000
+    assert max(rows_per_task.values()) < 8000 * 0.15
+    assert bag(joined) == bag(lopsided)
+
+
 @pytest.mark.parametrize(("rows", "width"), [(10_000_000, 0), (20, 1_000_000)])
 def test_a_well_compressed_table_is_not_mistaken_for_a_small_one(spark, lopsided, rows, width):
     key, day = F.floor(F.col("id") / 365).alias("key"), (F.col("id") % 365).alias("day")

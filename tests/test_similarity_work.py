@@ -1,5 +1,7 @@
 """Similar movies are found in waves whose shuffles stay small."""
 
+import pytest
+
 from reelpulse.operators.similarity import similar_movies
 from tests.builders import bag, ratings
 from tests.work import scattered_ratings, stages_run
@@ -14,6 +16,28 @@ def test_no_shuffle_holds_all_copies_of_the_users_lists(spark):
     assert in_small_waves == bag(similar_movies(rows))
 
 
+def test_views_are_not_read_again_for_counts_that_are_known(spark, without_broadcasts):
+    rows = scattered_ratings(spark, users=1000, each=10, movies=300)
+    view_count = rows.select("user_id", "movie_id").distinct().count()
+    with stages_run(spark) as stages:
+        similar_movies(rows)
+    # The views are counted by user, counted by movie and gathered into lists.
+    assert [stage.input_rows for stage in stages].count(view_count) == 3
+
+
+@pytest.mark.parametrize("piece_movies", [1, 2])
+def test_nameless_and_repeated_rows_join_no_audience(spark, without_broadcasts, piece_movies):
+    views = [(movie, user) for movie in (1, 2, None) for user in ("a", "b", "b ", "", None)]
+    rows = ratings(spark, [(None, movie, user, None) for movie, user in [*views, *views, (1, "c")]])
+    assert bag(similar_movies(rows, piece_movies=piece_movies)) == bag(
+        [(1, 1, 2, 3, 0.75), (2, 1, 1, 3, 0.75)]
+    )
+
+
+def test_ratings_without_users_give_no_neighbours(spark, without_broadcasts):
+    assert not bag(similar_movies(ratings(spark, [(None, 1, None, 5), (None, 2, "", 5)])))
+
+
 def test_ids_of_any_size_survive_packing(spark):
     low, high = -(2**63), 2**63 - 1
     rows = ratings(spark, [(None, movie, user, 1) for movie in (low, 0, high) for user in "abc"])
