banned_user_purge: sum removed and remaining ratings in one pass

Symptom: banned_user_purge read 74.0 million rows for 7 million ratings.
Evidence: the archive was joined to the banned users three times before it was rewritten: to count removed ratings, to find hot movies, and to shuffle 6.7 million remaining ratings one by one to the affected keys.
Fix: mark banned ratings with one join, and take the removed count and the remaining totals of the served windows from one aggregation, which merges hot movies before the shuffle. Search the archive for further banned rows only if no served row changed.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1069 -> 850 s, shuffle 2.68 -> 2.56 GB, spill 0.00 -> 0.00 GB, read 5.55 -> 3.56 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 692 -> 436 MB; at 6 GB of input CPU 9243 -> 6156 s, shuffle 55.17 -> 36.73 GB, spill 0.00 -> 0.00 GB, read 36.30 -> 24.24 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 993 -> 834 s, shuffle 2.67 -> 2.48 GB, spill 0.00 -> 0.00 GB, read 5.14 -> 3.30 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 579 -> 411 MB.

@@ -11,7 +11,7 @@ from reelpulse.operators.catalog import compare_editions, one_row_per_movie, tit
 from reelpulse.operators.lookup import Lookup, lookup
 from reelpulse.operators.serving import append_outcomes
 from reelpulse.operators.sliding import daily_totals
-from reelpulse.operators.summary import per_movie_and_window, window_totals
+from reelpulse.operators.summary import window_totals
 from reelpulse.schemas import DAILY_TOTALS, SUMMARY_KEY, SUMMARY_MEASURES
 from reelpulse.scratch import materialize, store
 from reelpulse.sinks import UpsertTable
@@ -66,27 +66,39 @@ def purge_users(archive: AppendTable, serving: KeyedTable, users: DataFrame) ->
     """Remove all ratings of `users` from the archive and from the totals that are served.
 
     Returns every serving row with what is left of it, its `removed_count` and an `action`. Only
-    affected rows are summed up again. The archive changes last, so a purge that was interrupted
-    can simply be repeated, and a finished one then changes nothing.
+    affected rows get new totals. The archive changes last, so a purge that was interrupted can
+    simply be repeated, and a finished one then changes nothing.
     """
-    key, banned = list(SUMMARY_KEY), store(users.select("user_id").distinct())
+    served, banned = serving.read(), store(users.select("user_id").distinct())
     by_user = Lookup(archive.read(), ["user_id"])
-    removed_count = F.count("*").alias("removed_count")
-    removed = store(per_movie_and_window(by_user.join(banned, "semi"), removed_count))
-    remaining = by_user.join(banned, "anti")
-    placed = remaining.withColumn("window_start", window_start("event_time"))
-    fresh = window_totals(lookup(placed, removed, key, "semi"))
-    fresh = fresh.select(*key, F.struct(*SUMMARY_MEASURES).alias("fresh"))
-    is_kept = F.col("removed_count").isNull()
-    action = F.when(is_kept, "kept").when(F.col("fresh").isNull(), "deleted").otherwise("corrected")
-    left = {
-        name: F.when(is_kept, F.col(name)).otherwise(fresh.fresh[name]) for name in SUMMARY_MEASURES
-    }
-    compared = serving.read().join(removed.rows, key, "left").join(fresh, key, "left")
+    marked = by_user.join(banned.select("user_id", F.lit(True).alias("banned")), "left")
+    placed = marked.withColumn("window_start", window_start("event_time"))
+    covered = lookup(placed, served.select("window_start").distinct(), ["window_start"], "semi")
+    is_kept, fresh = F.col("removed_count").isNull(), F.col("fresh")
+    is_emptied = fresh["rating_count"] == 0
+    action = F.when(is_kept, "kept").when(is_emptied, "deleted").otherwise("corrected")
+    left = {name: F.when(is_kept, F.col(name)).otherwise(fresh[name]) for name in SUMMARY_MEASURES}
+    compared = served.join(_affected_totals(covered), list(SUMMARY_KEY), "left")
     counts = ["rating_count", "unique_rating_count", "removed_count"]
     judged = compared.withColumns({**left, "action": action}).drop("fresh")
     outcome = materialize(judged.fillna(0, counts))
-    if not by_user.join(banned, "semi").isEmpty():
+    any_changed = not outcome.where("removed_count > 0").isEmpty()
+    # The users may also have ratings that count in no served row.
+    if any_changed or not by_user.join(banned, "semi").isEmpty():
         serving.replace(outcome.where(F.col("action") != "deleted"))
-        archive.replace(remaining)
+        archive.replace(by_user.join(banned, "anti"))
     return outcome
+
+
+def _affected_totals(ratings: DataFrame) -> DataFrame:
+    """Per movie and window with `banned` ratings, their `removed_count` and the `fresh` totals.
+
+    One pass gives both: without its stars, a banned rating adds only to the number of rows.
+    """
+    unrated = ratings.withColumn("rating", F.when(F.col("banned").isNull(), F.col("rating")))
+    totals = window_totals(unrated, F.count("banned").alias("removed_count"))
+    return (
+        totals.where("removed_count > 0")
+        .withColumn("rating_count", F.col("rating_count") - F.col("removed_count"))
+        .select(*SUMMARY_KEY, "removed_count", F.struct(*SUMMARY_MEASURES).alias("fresh"))
+    )
